@@ -9,12 +9,19 @@ Catalyst can push their date filters down to the Parquet scans.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockroom.operators import bronze, history as hist, sales as sl
+from stockroom.operators import approx, availability as av, bronze, extract, identity, kpis, models, quality
+from stockroom.operators import history as hist, reports, sales as sl
 from stockroom.sources.staged import read_staged
 from stockroom.sources.store import Warehouse
 
+# Site root used to turn relative product links into addresses.
+DEFAULT_BASE_URL = "https://shop.example.com"
+
 
 # ----------------------------------------------------------------------------- inputs
 
@@ -101,3 +108,340 @@ def revenue_by_size_day(spark: SparkSession, root: str) -> DataFrame:
     """Units and revenue by size and day; replace the gold table."""
     df = sl.revenue_by_size_day(sales_of(spark, root))
     return Warehouse.for_input(spark, root).replace("revenue_by_size_day", df)
+
+
+# ----------------------------------------------------------------------------- parameters
+
+
+def _days_before_latest(history: DataFrame, days: int) -> dt.date:
+    return hist.latest_date(history) - dt.timedelta(days=days)
+
+
+def most_listed_name(history: DataFrame) -> str | None:
+    """The name with the most rows in the newest snapshot (smallest on ties): a product worth inspecting."""
+    latest = hist.latest_snapshot(history).filter(F.col("name").isNotNull())
+    row = latest.groupBy("name").count().orderBy(F.desc("count"), "name").first()
+    return row["name"] if row else None
+
+
+def most_listed_size(history: DataFrame, name: str) -> str | None:
+    rows = history.filter((F.col("name") == F.lit(name)) & F.col("size").isNotNull() & F.col("price").isNotNull())
+    row = rows.groupBy("size").count().orderBy(F.desc("count"), "size").first()
+    return row["size"] if row else None
+
+
+# ----------------------------------------------------------------------------- availability
+
+
+def unavailable_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every history row whose status does not say in stock; replace the unavailable table."""
+    return Warehouse.for_input(spark, root).replace("unavailable", av.unavailable(history_of(spark, root)))
+
+
+def compare_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Newest snapshot against the snapshot exactly three days earlier."""
+    return av.compare_snapshots(history_of(spark, root))
+
+
+def restocked(spark: SparkSession, root: str) -> DataFrame:
+    """Variants back in stock against three days earlier; replace the restocked table."""
+    return Warehouse.for_input(spark, root).replace("restocked", av.restocked(history_of(spark, root)))
+
+
+def sold_out(spark: SparkSession, root: str) -> DataFrame:
+    """Variants that went out of stock against three days earlier; replace the table."""
+    return Warehouse.for_input(spark, root).replace("sold_out", av.sold_out(history_of(spark, root)))
+
+
+def new_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Variants in stock now with no status three days earlier; replace the table."""
+    return Warehouse.for_input(spark, root).replace("new_arrivals", av.new_arrivals(history_of(spark, root)))
+
+
+def availability_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Restocked, sold-out and new variants in one labelled report."""
+    return av.availability_changes(history_of(spark, root))
+
+
+def compare_with_nearest_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Newest snapshot against the newest snapshot at least three days older."""
+    return av.compare_with_nearest_baseline(history_of(spark, root))
+
+
+def stockout_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of unavailable days per product size, and whether each came back."""
+    return av.stockout_episodes(history_of(spark, root))
+
+
+def returning_options(spark: SparkSession, root: str) -> DataFrame:
+    """Statuses promising a return among the newest unavailable rows."""
+    return av.returning_options(av.unavailable(history_of(spark, root)))
+
+
+def returning_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Newest unavailable variants with the first returning status (by code point)."""
+    unavail = av.unavailable(history_of(spark, root))
+    first = av.returning_options(unavail).first()
+    status = first["status"] if first else ""
+    return av.returning_variants(unavail, status)
+
+
+# ----------------------------------------------------------------------------- snapshots
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """History rows of the newest snapshot date."""
+    return hist.latest_snapshot(history_of(spark, root))
+
+
+def snapshot_on_date(spark: SparkSession, root: str) -> DataFrame:
+    """History rows of the date one week before the newest snapshot."""
+    h = history_of(spark, root)
+    return hist.snapshot_on(h, _days_before_latest(h, 7))
+
+
+def snapshot_preview(spark: SparkSession, root: str) -> DataFrame:
+    """First twenty rows, in a fixed order, of the date one week before the newest snapshot."""
+    h = history_of(spark, root)
+    return hist.snapshot_preview(h, _days_before_latest(h, 7), 20)
+
+
+def snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The inventory as it stood twelve days before the newest snapshot."""
+    h = history_of(spark, root)
+    return hist.snapshot_as_of(h, _days_before_latest(h, 12))
+
+
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Keys inserted, deleted or updated over the last week of snapshots."""
+    h = history_of(spark, root)
+    end = hist.latest_date(h)
+    return hist.snapshot_changes(h, end - dt.timedelta(days=7), end)
+
+
+# ----------------------------------------------------------------------------- reports
+
+
+def catalog_search(spark: SparkSession, root: str) -> DataFrame:
+    """Newest snapshot within the default price and stock ranges."""
+    return reports.catalog_search(history_of(spark, root))
+
+
+def price_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return reports.price_bounds(history_of(spark, root))
+
+
+def category_options(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_options(history_of(spark, root))
+
+
+def status_options(spark: SparkSession, root: str) -> DataFrame:
+    return reports.status_options(history_of(spark, root))
+
+
+def product_names(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_names(history_of(spark, root), "latest")
+
+
+def product_image(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_image(history_of(spark, root), "latest")
+
+
+def product_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Variants of the most-listed product of the newest snapshot."""
+    h = history_of(spark, root)
+    return reports.product_detail(h, most_listed_name(h))
+
+
+def size_options(spark: SparkSession, root: str) -> DataFrame:
+    """Sizes offered for the most-listed product of the newest snapshot."""
+    h = history_of(spark, root)
+    return reports.size_options(h, most_listed_name(h))
+
+
+def variant_series(spark: SparkSession, root: str) -> DataFrame:
+    """Price and stock series of the most-listed product in its most-listed size."""
+    h = history_of(spark, root)
+    name = most_listed_name(h)
+    return reports.variant_series(h, name, most_listed_size(h, name) or "")
+
+
+# ----------------------------------------------------------------------------- sales reports
+
+
+def revenue_on_day(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue by category on the newest day with sales."""
+    s = sales_of(spark, root)
+    day = hist.latest_date(s)
+    return sl.revenue_on_day(sl.revenue_by_category_day(s), "category", day)
+
+
+def revenue_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return sl.revenue_share(sales_of(spark, root), "category", None)
+
+
+def revenue_share_by_size(spark: SparkSession, root: str) -> DataFrame:
+    return sl.revenue_share(sales_of(spark, root), "size", None)
+
+
+def revenue_rollup_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    return sl.revenue_rollup_all_levels(sales_of(spark, root))
+
+
+def top_variants_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return sl.top_variants_by_revenue(sales_of(spark, root), 10)
+
+
+def price_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return sl.price_change_log(history_of(spark, root))
+
+
+def status_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return sl.status_transition_matrix(history_of(spark, root))
+
+
+# ----------------------------------------------------------------------------- indicators
+
+
+def days_of_cover(spark: SparkSession, root: str) -> DataFrame:
+    h = history_of(spark, root)
+    return kpis.days_of_cover(h, sl.inferred_sales(h))
+
+
+def sell_through_by_category_month(spark: SparkSession, root: str) -> DataFrame:
+    h = history_of(spark, root)
+    return kpis.sell_through_by_category_month(h, sl.inferred_sales(h))
+
+
+def category_stock_summary(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.category_stock_summary(history_of(spark, root))
+
+
+def daily_catalog_kpis(spark: SparkSession, root: str) -> DataFrame:
+    h = history_of(spark, root)
+    return kpis.daily_catalog_kpis(h, sl.inferred_sales(h))
+
+
+def catalog_churn(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.catalog_churn(history_of(spark, root))
+
+
+def delisted_variants(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.delisted_variants(history_of(spark, root))
+
+
+# ----------------------------------------------------------------------------- quality
+
+
+def _staged_all(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {n: staged(spark, root, n) for n in ("product_snap", "variant_snap", "stock_snap")}
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_keys(_staged_all(spark, root))
+
+
+def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_rows(*bronze_tables(spark, root))
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.load_audit(_staged_all(spark, root))
+
+
+def quarantine_bad_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Variant rows failing validation; write the quarantine table."""
+    p, v, _ = bronze_tables(spark, root)
+    ddl = "variant_id string, snapshot_date date, reason string, size_label string, price_text string, status string"
+    return Warehouse.for_input(spark, root).replace("quarantine", quality.quarantine_bad_variants(p, v), ddl)
+
+
+def snapshot_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.snapshot_quality_report(*bronze_tables(spark, root))
+
+
+def repeated_names_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.repeated_names_report(bronze_tables(spark, root)[0])
+
+
+def probe_targets(spark: SparkSession, root: str) -> DataFrame:
+    p, v, _ = bronze_tables(spark, root)
+    return quality.probe_targets(p, v)
+
+
+def product_urls(spark: SparkSession, root: str) -> DataFrame:
+    return quality.product_urls(bronze_tables(spark, root)[0], DEFAULT_BASE_URL)
+
+
+def format_size_label(spark: SparkSession, root: str) -> DataFrame:
+    return quality.size_labels(staged(spark, root, "variant_snap"))
+
+
+# ----------------------------------------------------------------------------- collection
+
+
+def collect_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product rows from the stored listing pages; write the staged product table."""
+    df = extract.collect_products(staged(spark, root, "listing_pages"))
+    ddl = (
+        "page_id bigint, tile_no int, product_id string, name string, category string, link string, "
+        "image_link string, product_ts timestamp_ntz, snapshot_date date"
+    )
+    return Warehouse.for_input(spark, root).replace("collected_product", df, ddl)
+
+
+COLLECTED_VARIANT = (
+    "page_id bigint, variant_id string, product_id string, name string, size string, height decimal(10,2), "
+    "width decimal(10,2), price decimal(10,2), status string, variant_ts timestamp_ntz, snapshot_date date, "
+    "size_label string, price_text string"
+)
+
+
+def collect_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Variant rows from the stored option pages; write the staged variant table (raw text kept)."""
+    df = extract.collect_variants(staged(spark, root, "variant_pages"))
+    stored = Warehouse.for_input(spark, root).replace("collected_variant", df, COLLECTED_VARIANT)
+    return stored.drop("size_label", "price_text")
+
+
+def collect_stock_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stock counts resolved from recorded cart probes; write the staged stock table."""
+    df = extract.collect_stock_counts(staged(spark, root, "cart_pages"))
+    ddl = "variant_id string, stock_id string, stock_count int, probe_failed boolean, attempts int, snapshot_date date"
+    return Warehouse.for_input(spark, root).replace("collected_stock", df, ddl)
+
+
+def probe_failure_report(spark: SparkSession, root: str) -> DataFrame:
+    return extract.probe_failure_report(staged(spark, root, "cart_pages"))
+
+
+# ----------------------------------------------------------------------------- summaries and models
+
+
+def approx_distinct_keys_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_keys_per_day(bronze_tables(spark, root)[1])
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_price_quantiles_by_category(history_of(spark, root))
+
+
+def approx_top_selling_names(spark: SparkSession, root: str) -> DataFrame:
+    return approx.top_selling_names(sales_of(spark, root))
+
+
+def stratified_audit_sample(spark: SparkSession, root: str) -> DataFrame:
+    return approx.stratified_audit_sample(bronze_tables(spark, root)[1], 0.01, 42)
+
+
+def product_identity_links(spark: SparkSession, root: str) -> DataFrame:
+    return identity.product_identity_links(bronze_tables(spark, root)[0])
+
+
+def sellout_risk_score(spark: SparkSession, root: str) -> DataFrame:
+    return models.sellout_risk_score(history_of(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    h = history_of(spark, root)
+    return models.demand_forecast(sl.inferred_sales(h), h)

@@ -93,13 +93,15 @@ def snapshot_changes(history: DataFrame, start: dt.date | str, end: dt.date | st
             F.first("stock_count").alias(f"stock_{tag}"),
         )
 
-    a, b = side(start, "before"), side(end, "after")
-    cond = a["name"].eqNullSafe(b["name"]) & a["size"].eqNullSafe(b["size"])
+    a = side(start, "before")
+    b = side(end, "after").withColumnsRenamed({"name": "_name_after", "size": "_size_after"})
+    cond = a["name"].eqNullSafe(b["_name_after"]) & a["size"].eqNullSafe(b["_size_after"])
+    in_start = F.col("n_before").isNotNull()
     j = a.join(b, cond, "full_outer").select(
-        F.coalesce(a["name"], b["name"]).alias("name"),
-        F.when(a["n_before"].isNotNull(), a["size"]).otherwise(b["size"]).alias("size"),
-        *[a[c] for c in ("n_before", "price_before", "status_before", "stock_before")],
-        *[b[c] for c in ("n_after", "price_after", "status_after", "stock_after")],
+        F.when(in_start, F.col("name")).otherwise(F.col("_name_after")).alias("name"),
+        F.when(in_start, F.col("size")).otherwise(F.col("_size_after")).alias("size"),
+        "n_before", "price_before", "status_before", "stock_before",
+        "n_after", "price_after", "status_after", "stock_after",
     )
     ambiguous = (F.col("n_before") > 1) | (F.col("n_after") > 1)
     differs = (
