@@ -445,3 +445,141 @@ def sellout_risk_score(spark: SparkSession, root: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     h = history_of(spark, root)
     return models.demand_forecast(sl.inferred_sales(h), h)
+
+
+# ----------------------------------------------------------------------------- DuckDB oracle
+# Statements giving what the jobs above return with their default parameters, for
+# the tests to compare against.  Each starts from the staged tables.
+
+_LATEST = hist.HISTORY_CTES + (
+    ", cur AS (SELECT max(snapshot_date) AS d FROM history),\n"
+    "latest AS (SELECT * FROM history WHERE snapshot_date = (SELECT d FROM cur))\n"
+)
+
+SNAPSHOT_ON_DATE_SQL = hist.HISTORY_CTES + (
+    "SELECT * FROM history WHERE snapshot_date = (SELECT max(snapshot_date) - INTERVAL 7 DAY FROM history)"
+)
+
+SNAPSHOT_PREVIEW_SQL = hist.HISTORY_CTES + """
+SELECT * FROM history WHERE snapshot_date = (SELECT max(snapshot_date) - INTERVAL 7 DAY FROM history)
+ORDER BY name COLLATE "C" NULLS FIRST, size COLLATE "C" NULLS FIRST, product_id COLLATE "C" NULLS FIRST,
+  variant_id COLLATE "C" NULLS FIRST
+LIMIT 20
+"""
+
+SNAPSHOT_AS_OF_SQL = hist.HISTORY_CTES + """
+SELECT * FROM history WHERE snapshot_date = (
+  SELECT max(snapshot_date) FROM history
+  WHERE snapshot_date <= (SELECT max(snapshot_date) - INTERVAL 12 DAY FROM history))
+"""
+
+SNAPSHOT_CHANGES_SQL = hist.HISTORY_CTES + """, cur AS (SELECT max(snapshot_date) AS d FROM history),
+a AS (SELECT name, size, count(*) AS n, any_value(price) AS price, any_value(status) AS status,
+        any_value(stock_count) AS stock FROM history
+      WHERE snapshot_date = (SELECT d - INTERVAL 7 DAY FROM cur) GROUP BY name, size),
+b AS (SELECT name, size, count(*) AS n, any_value(price) AS price, any_value(status) AS status,
+        any_value(stock_count) AS stock FROM history
+      WHERE snapshot_date = (SELECT d FROM cur) GROUP BY name, size),
+j AS (
+  SELECT CASE WHEN a.n IS NOT NULL THEN a.name ELSE b.name END AS name,
+         CASE WHEN a.n IS NOT NULL THEN a.size ELSE b.size END AS size,
+         a.n AS na, b.n AS nb, a.price AS pa, b.price AS pb, a.status AS sa, b.status AS sb, a.stock AS ka, b.stock AS kb
+  FROM a FULL OUTER JOIN b ON a.name IS NOT DISTINCT FROM b.name AND a.size IS NOT DISTINCT FROM b.size
+)
+SELECT name, size,
+  CASE WHEN na IS NULL THEN 'inserted' WHEN nb IS NULL THEN 'deleted'
+       WHEN na > 1 OR nb > 1 THEN 'ambiguous'
+       WHEN pa IS DISTINCT FROM pb OR sa IS DISTINCT FROM sb OR ka IS DISTINCT FROM kb THEN 'updated'
+       ELSE 'unchanged' END AS change_type,
+  CASE WHEN coalesce(na > 1 OR nb > 1, false) THEN NULL ELSE pa END AS price_before,
+  CASE WHEN coalesce(na > 1 OR nb > 1, false) THEN NULL ELSE pb END AS price_after,
+  CASE WHEN coalesce(na > 1 OR nb > 1, false) THEN NULL ELSE sa END AS status_before,
+  CASE WHEN coalesce(na > 1 OR nb > 1, false) THEN NULL ELSE sb END AS status_after,
+  CASE WHEN coalesce(na > 1 OR nb > 1, false) THEN NULL ELSE ka END AS stock_before,
+  CASE WHEN coalesce(na > 1 OR nb > 1, false) THEN NULL ELSE kb END AS stock_after
+FROM j
+"""
+
+_PICK = _LATEST + """, pick AS (
+  SELECT name FROM latest WHERE name IS NOT NULL GROUP BY name ORDER BY count(*) DESC, name COLLATE "C" LIMIT 1
+)
+"""
+
+PRODUCT_DETAIL_SQL = _PICK + """
+SELECT product_id, variant_id, size, price, coalesce(stock_count, 0) AS stock_count, status, category, height, width
+FROM latest WHERE name = (SELECT name FROM pick)
+"""
+
+SIZE_OPTIONS_SQL = _PICK + """
+SELECT DISTINCT upper(size[1:1]) || lower(size[2:]) AS size_option FROM history
+WHERE name = (SELECT name FROM pick) AND price IS NOT NULL AND size IS NOT NULL
+ORDER BY size_option COLLATE "C"
+"""
+
+VARIANT_SERIES_SQL = _PICK + """, pick_size AS (
+  SELECT size FROM history WHERE name = (SELECT name FROM pick) AND size IS NOT NULL AND price IS NOT NULL
+  GROUP BY size ORDER BY count(*) DESC, size COLLATE "C" LIMIT 1
+)
+SELECT snapshot_date, variant_id, size, price, coalesce(stock_count, 0) AS stock_count FROM history
+WHERE name = (SELECT name FROM pick) AND size = upper((SELECT size FROM pick_size)) AND price IS NOT NULL
+ORDER BY snapshot_date, variant_id COLLATE "C"
+"""
+
+RETURNING_VARIANTS_SQL = hist.HISTORY_CTES + """, unavail AS (
+  SELECT * FROM history WHERE status IS NOT NULL AND NOT contains(lower(status), 'in stock')
+), latest AS (SELECT * FROM unavail WHERE snapshot_date = (SELECT max(snapshot_date) FROM unavail)),
+first_status AS (SELECT min(status COLLATE "C") AS s FROM latest WHERE status <> 'Out of stock')
+SELECT variant_id, name, category, size, height, width, status FROM latest WHERE status = (SELECT s FROM first_status)
+"""
+
+REVENUE_ON_DAY_SQL = sl.SALES_CTES + """
+SELECT category AS group_value, CAST(sum(units_sold) AS BIGINT) AS total_units,
+  CAST(sum(revenue) AS DECIMAL(31,0)) AS total_revenue
+FROM sales WHERE snapshot_date = (SELECT max(snapshot_date) FROM sales) GROUP BY category
+"""
+
+
+def _share_sql(by: str) -> str:
+    return sl.SALES_CTES + f""", g AS (
+  SELECT {by}, CAST(sum(units_sold) AS BIGINT) AS total_units, CAST(sum(revenue) AS DECIMAL(31,0)) AS total_revenue
+  FROM sales GROUP BY {by}
+)
+SELECT {by}, total_units, total_revenue,
+  CAST(total_revenue AS DOUBLE) / nullif(CAST((SELECT sum(total_revenue) FROM g) AS DOUBLE), 0) AS revenue_share,
+  CAST(total_units AS DOUBLE) / nullif(CAST((SELECT sum(total_units) FROM g) AS DOUBLE), 0) AS units_share
+FROM g
+"""
+
+
+REVENUE_SHARE_BY_CATEGORY_SQL = _share_sql("category")
+REVENUE_SHARE_BY_SIZE_SQL = _share_sql("size")
+
+
+def _levels_sql() -> str:
+    parts = []
+    for dim in sl.DIMENSIONS:
+        parts.append(
+            f"SELECT '{dim}' AS dimension, 'day' AS level, {dim} AS value, year(snapshot_date) AS year, "
+            f"month(snapshot_date) AS month, day(snapshot_date) AS day, sum(units_sold) AS u, sum(revenue) AS r "
+            f"FROM sales GROUP BY {dim}, snapshot_date"
+        )
+        parts.append(
+            f"SELECT '{dim}', 'month', {dim}, year(snapshot_date), month(snapshot_date), NULL, sum(units_sold), "
+            f"sum(revenue) FROM sales GROUP BY {dim}, year(snapshot_date), month(snapshot_date)"
+        )
+        parts.append(f"SELECT '{dim}', 'total', NULL, NULL, NULL, NULL, sum(units_sold), sum(revenue) FROM sales")
+    body = "\nUNION ALL\n".join(parts)
+    return sl.SALES_CTES + f""", levels AS (
+{body}
+)
+SELECT dimension, level, value, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+  CAST(day AS INTEGER) AS day, CAST(u AS BIGINT) AS total_units, CAST(r AS DECIMAL(31,0)) AS total_revenue
+FROM levels
+"""
+
+
+REVENUE_ROLLUP_ALL_LEVELS_SQL = _levels_sql()
+
+PRODUCT_URLS_SQL = bronze.BRONZE_CTES + (
+    f"SELECT product_id, snapshot_date, '{DEFAULT_BASE_URL}' || link AS url FROM bronze_product"
+)

@@ -23,13 +23,9 @@ def latest_load(staged: DataFrame) -> DataFrame:
     staged rows, and the final ``distinct`` hashes whole rows, which spreads a hot
     name or repeated batch evenly.
     """
-    last = staged.groupBy("snapshot_date").agg(F.max("loaded_at").alias("_last_load"))
-    kept = staged.join(
-        F.broadcast(last),
-        (staged["snapshot_date"] == last["snapshot_date"]) & (staged["loaded_at"] == last["_last_load"]),
-        "left_semi",
-    )
-    return kept
+    last = staged.groupBy(F.col("snapshot_date").alias("_load_date")).agg(F.max("loaded_at").alias("_last_load"))
+    cond = (F.col("snapshot_date") == F.col("_load_date")) & (F.col("loaded_at") == F.col("_last_load"))
+    return staged.join(F.broadcast(last), cond, "left_semi")
 
 
 def bronze_product(product_snap: DataFrame) -> DataFrame:

@@ -159,14 +159,14 @@ def delisted_variants(history: DataFrame, as_of=None) -> DataFrame:
 
 # ----------------------------------------------------------------------------- DuckDB oracle
 
-_ASOF = ", asof AS (SELECT max(snapshot_date) AS d FROM history)\n"
+_ASOF = ", cur AS (SELECT max(snapshot_date) AS d FROM history)\n"
 
 DAYS_OF_COVER_SQL = SALES_CTES + _ASOF + """, oh AS (
   SELECT name, size, CAST(sum(coalesce(stock_count, 0)) AS BIGINT) AS on_hand FROM history
-  WHERE snapshot_date = (SELECT d FROM asof) GROUP BY name, size
+  WHERE snapshot_date = (SELECT d FROM cur) GROUP BY name, size
 ), u AS (
   SELECT name, size, CAST(sum(units_sold) AS BIGINT) AS units_window FROM sales
-  WHERE snapshot_date > (SELECT d - INTERVAL 7 DAY FROM asof) AND snapshot_date <= (SELECT d FROM asof)
+  WHERE snapshot_date > (SELECT d - INTERVAL 7 DAY FROM cur) AND snapshot_date <= (SELECT d FROM cur)
   GROUP BY name, size
 )
 SELECT oh.name, oh.size, oh.on_hand, coalesce(u.units_window, 0) AS units_window,
@@ -198,7 +198,7 @@ SELECT category, count(variant_id) AS variants,
   count(CASE WHEN variant_id IS NOT NULL AND contains(lower(status), 'in stock') THEN 1 END) AS in_stock,
   CAST(sum(coalesce(stock_count, 0)) AS BIGINT) AS units_on_hand,
   CAST(coalesce(sum(CASE WHEN stock_count IS NOT NULL AND price IS NOT NULL THEN stock_count * price END), 0) AS DECIMAL(31,0)) AS stock_value
-FROM history WHERE snapshot_date = (SELECT d FROM asof) GROUP BY category
+FROM history WHERE snapshot_date = (SELECT d FROM cur) GROUP BY category
 """
 
 DAILY_CATALOG_KPIS_SQL = SALES_CTES + """, d AS (
@@ -232,5 +232,5 @@ DELISTED_VARIANTS_SQL = HISTORY_CTES + _ASOF + """, last AS (
   FROM history GROUP BY name, size
 )
 SELECT name, size, l.d AS last_seen, l.s AS last_status, l.p AS last_price
-FROM last WHERE l.d < (SELECT d FROM asof)
+FROM last WHERE l.d < (SELECT d FROM cur)
 """
