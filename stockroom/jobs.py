@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from stockroom.operators import approx, availability as av, bronze, extract, identity, kpis, models, quality
 from stockroom.operators import history as hist, reports, sales as sl
 from stockroom.sources.staged import read_staged
-from stockroom.sources.store import Warehouse
+from stockroom.plans import warehouse as warehouse_plan
+from stockroom.sources.store import Warehouse, scratch_dir
 
 # Site root used to turn relative product links into addresses.
 DEFAULT_BASE_URL = "https://shop.example.com"
@@ -447,6 +448,34 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.demand_forecast(sl.inferred_sales(h), h)
 
 
+
+# ----------------------------------------------------------------------------- whole-warehouse jobs
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load bronze, rebuild silver and gold; one row per table written with its row count."""
+    return warehouse_plan.refresh_warehouse(spark, root, Warehouse.for_input(spark, root))
+
+
+def export_daily_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the newest day's bronze rows of each entity as dated CSV folders in the warehouse."""
+    p, v, s = bronze_tables(spark, root)
+    out = Warehouse.for_input(spark, root).path("exports")
+    return warehouse_plan.export_daily_csv(spark, {"product": p, "variant": v, "stock": s}, out)
+
+
+def staging_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Replace a staging table in an embedded database with the newest variant batch; read it back.
+
+    The embedded database lives in the session's checkpoint folder and is seen
+    only by this process; a deployment points ``url`` at its shared server.
+    """
+    batch = warehouse_plan.latest_variant_batch(staged(spark, root, "variant_snap"))
+    folder = scratch_dir(spark, "staging").removeprefix("file:")
+    url = f"jdbc:derby:{folder}/staging;create=true"
+    return warehouse_plan.staging_round_trip(spark, batch, url, "variant_staging", 4)
+
+
 # ----------------------------------------------------------------------------- DuckDB oracle
 # Statements giving what the jobs above return with their default parameters, for
 # the tests to compare against.  Each starts from the staged tables.
@@ -583,3 +612,33 @@ REVENUE_ROLLUP_ALL_LEVELS_SQL = _levels_sql()
 PRODUCT_URLS_SQL = bronze.BRONZE_CTES + (
     f"SELECT product_id, snapshot_date, '{DEFAULT_BASE_URL}' || link AS url FROM bronze_product"
 )
+
+EXPORT_DAILY_CSV_SQL = bronze.BRONZE_CTES + """, d AS (SELECT max(snapshot_date) AS d FROM bronze_product)
+SELECT 'product' AS entity, (SELECT d FROM d) AS snapshot_date, count(*) AS rows FROM bronze_product WHERE snapshot_date = (SELECT d FROM d)
+UNION ALL SELECT 'variant', (SELECT d FROM d), count(*) FROM bronze_variant WHERE snapshot_date = (SELECT d FROM d)
+UNION ALL SELECT 'stock', (SELECT d FROM d), count(*) FROM bronze_stock WHERE snapshot_date = (SELECT d FROM d)
+"""
+
+REFRESH_WAREHOUSE_SQL = sl.SALES_CTES + """, cur AS (SELECT max(snapshot_date) AS d FROM history),
+cmp AS (
+  SELECT t1.status AS status_now, t2.status AS status_before
+  FROM history t1
+  LEFT JOIN (SELECT * FROM history WHERE snapshot_date = (SELECT d - INTERVAL 3 DAY FROM cur)) t2
+    ON t2.name = t1.name AND t2.size = t1.size
+  WHERE t1.snapshot_date = (SELECT d FROM cur)
+)
+SELECT 'bronze_product' AS table_name, count(*) AS rows FROM bronze_product
+UNION ALL SELECT 'bronze_variant', count(*) FROM bronze_variant
+UNION ALL SELECT 'bronze_stock', count(*) FROM bronze_stock
+UNION ALL SELECT 'history', count(*) FROM history
+UNION ALL SELECT 'sales', count(*) FROM sales
+UNION ALL SELECT 'unavailable', count(*) FROM history WHERE status IS NOT NULL AND NOT contains(lower(status), 'in stock')
+UNION ALL SELECT 'restocked', count(*) FROM cmp WHERE contains(lower(status_now), 'in stock') AND status_before IS NOT NULL
+  AND NOT contains(lower(status_before), 'in stock')
+UNION ALL SELECT 'sold_out', count(*) FROM cmp WHERE NOT contains(lower(status_now), 'in stock') AND contains(lower(status_before), 'in stock')
+UNION ALL SELECT 'new_arrivals', count(*) FROM cmp WHERE contains(lower(status_now), 'in stock') AND status_before IS NULL
+UNION ALL SELECT 'revenue_by_category_month', count(*) FROM (SELECT DISTINCT category, year(snapshot_date), month(snapshot_date) FROM sales)
+UNION ALL SELECT 'revenue_by_category_day', count(*) FROM (SELECT DISTINCT category, snapshot_date FROM sales)
+UNION ALL SELECT 'revenue_by_size_month', count(*) FROM (SELECT DISTINCT size, year(snapshot_date), month(snapshot_date) FROM sales)
+UNION ALL SELECT 'revenue_by_size_day', count(*) FROM (SELECT DISTINCT size, snapshot_date FROM sales)
+"""
