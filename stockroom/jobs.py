@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from stockroom.operators import approx, availability as av, bronze, extract, identity, kpis, models, quality
 from stockroom.operators import history as hist, reports, sales as sl
 from stockroom.sources.staged import read_staged
-from stockroom.plans import warehouse as warehouse_plan
+from stockroom.streaming import listing as stream_listing, probes as stream_probes
+from stockroom.streaming import snapshots as stream_snapshots, sources as stream_sources
+from stockroom.plans import incremental, warehouse as warehouse_plan
 from stockroom.sources.store import Warehouse, scratch_dir
 
 # Site root used to turn relative product links into addresses.
@@ -476,6 +478,61 @@ def staging_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_plan.staging_round_trip(spark, batch, url, "variant_staging", 4)
 
 
+
+def late_snapshot_sales_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the staged loads in arrival order, two weeks of arrivals at a time, keeping sales current."""
+    tables = {e: staged(spark, root, f"{e}_snap") for e in incremental.ENTITIES}
+    wh = Warehouse(spark, Warehouse.for_input(spark, root).path("incremental"))
+    return incremental.replay_sales(spark, tables, wh, days=14)
+
+
+
+# ----------------------------------------------------------------------------- streams
+# Each stream job keeps its tables and checkpoints in its own folder of the
+# input's warehouse, so running it again resumes from where it stopped.
+
+
+def _stream_area(spark: SparkSession, root: str, name: str) -> tuple[Warehouse, str]:
+    area = Warehouse(spark, Warehouse.for_input(spark, root).path(name))
+    return area, area.path("_checkpoints")
+
+
+def _snapshot_streams(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {e: stream_sources.staged_stream(spark, root, f"{e}_snap") for e in incremental.ENTITIES}
+
+
+def ingest_new_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Load the staged batches into bronze as a restartable stream; per table and date, rows and winning load."""
+    area, ck = _stream_area(spark, root, "stream_ingest")
+    return stream_snapshots.ingest_new_snapshots(spark, _snapshot_streams(spark, root), area, ck)
+
+
+def stream_running_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue by category kept current while snapshot batches stream in."""
+    area, ck = _stream_area(spark, root, "stream_revenue")
+    return stream_snapshots.stream_running_revenue(spark, _snapshot_streams(spark, root), area, ck)
+
+
+def stream_availability_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Availability alerts kept current while snapshot batches stream in."""
+    area, ck = _stream_area(spark, root, "stream_alerts")
+    return stream_snapshots.stream_availability_alerts(spark, _snapshot_streams(spark, root), area, ck)
+
+
+def stream_stock_probes(spark: SparkSession, root: str) -> DataFrame:
+    """Stock counts resolved while cart probe attempts stream in."""
+    area, ck = _stream_area(spark, root, "stream_probes")
+    attempts = stream_sources.staged_stream(spark, root, "cart_pages")
+    return stream_probes.stream_stock_probes(spark, attempts, area, ck)
+
+
+def stream_listing_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """Product rows extracted while listing pages are stored."""
+    area, ck = _stream_area(spark, root, "stream_listing")
+    pages = stream_sources.staged_stream(spark, root, "listing_pages")
+    return stream_listing.stream_listing_extraction(spark, pages, area, ck)
+
+
 # ----------------------------------------------------------------------------- DuckDB oracle
 # Statements giving what the jobs above return with their default parameters, for
 # the tests to compare against.  Each starts from the staged tables.

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom import schemas
@@ -66,7 +67,9 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name, ddl or _ddl_of(df))
 
-    def append_snapshots(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
+    def append_snapshots(
+        self, name: str, df: DataFrame, sort_by: list[str] | None = None, read_back: bool = True
+    ) -> DataFrame | None:
         """Write ``df`` into a date-partitioned table, replacing only the dates it holds.
 
         Rows are sorted by date (and ``sort_by``) within each task, so every task
@@ -80,13 +83,15 @@ class Warehouse:
             .partitionBy("snapshot_date")
             .parquet(self.path(name))
         )
-        return self.read(name)
+        return self.read(name) if read_back else None
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(conf).exists(p)
+        """Whether a table has been written (its folder holds a readable dataset)."""
+        try:
+            self.spark.read.parquet(self.path(name)).schema
+            return True
+        except AnalysisException:
+            return False
 
 
 def _ddl_of(df: DataFrame) -> str:
