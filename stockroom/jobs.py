@@ -58,19 +58,19 @@ def sales_of(spark: SparkSession, root: str) -> DataFrame:
 def load_bronze_product(spark: SparkSession, root: str) -> DataFrame:
     """Append the staged product batches to bronze, one snapshot per date."""
     wh = Warehouse.for_input(spark, root)
-    return wh.append_snapshots("bronze_product", bronze_tables(spark, root)[0], sort_by=["name"])
+    return wh.append_snapshots("bronze_product", bronze_tables(spark, root)[0], sort_by=["name", "product_id"])
 
 
 def load_bronze_variant(spark: SparkSession, root: str) -> DataFrame:
     """Append the staged variant batches to bronze with parsed, rounded measures."""
     wh = Warehouse.for_input(spark, root)
-    return wh.append_snapshots("bronze_variant", bronze_tables(spark, root)[1], sort_by=["name"])
+    return wh.append_snapshots("bronze_variant", bronze_tables(spark, root)[1], sort_by=["name", "variant_id"])
 
 
 def load_bronze_stock(spark: SparkSession, root: str) -> DataFrame:
     """Append the staged stock counts to bronze; a date's latest load wins."""
     wh = Warehouse.for_input(spark, root)
-    return wh.append_snapshots("bronze_stock", bronze_tables(spark, root)[2], sort_by=["variant_id"])
+    return wh.append_snapshots("bronze_stock", bronze_tables(spark, root)[2], sort_by=["variant_id", "stock_id"])
 
 
 # ----------------------------------------------------------------------------- silver

@@ -29,9 +29,9 @@ from stockroom.sources.store import Warehouse
 
 # Bronze transform and table of each staged entity.
 ENTITIES = {
-    "product": (bronze.bronze_product, "bronze_product", ["name"]),
-    "variant": (bronze.bronze_variant, "bronze_variant", ["name"]),
-    "stock": (bronze.bronze_stock, "bronze_stock", ["variant_id"]),
+    "product": (bronze.bronze_product, "bronze_product", ["name", "product_id"]),
+    "variant": (bronze.bronze_variant, "bronze_variant", ["name", "variant_id"]),
+    "stock": (bronze.bronze_stock, "bronze_stock", ["variant_id", "stock_id"]),
 }
 REGISTER = "load_register"
 REGISTER_DDL = "table_name string, snapshot_date date, loaded_at timestamp_ntz"

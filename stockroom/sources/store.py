@@ -72,11 +72,15 @@ class Warehouse:
     ) -> DataFrame | None:
         """Write ``df`` into a date-partitioned table, replacing only the dates it holds.
 
-        Rows are sorted by date (and ``sort_by``) within each task, so every task
-        keeps one file open at a time and files cluster by name for row-group skipping.
+        Rows are range-partitioned by date, then ``sort_by`` (a boundary may fall
+        inside one name, since the sort keys end with a unique column), so each
+        task writes the files of one or a few dates and a large date spreads over
+        many tasks.  Sorting within tasks clusters files by name for row-group
+        skipping and keeps one open file per task.
         """
         ddl = schemas.TABLES[name]
-        out = df.select(*schemas.column_names(ddl)).sortWithinPartitions("snapshot_date", *(sort_by or []))
+        keys = ["snapshot_date", *(sort_by or [])]
+        out = df.select(*schemas.column_names(ddl)).repartitionByRange(*keys).sortWithinPartitions(*keys)
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
