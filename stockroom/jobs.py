@@ -19,7 +19,7 @@ from stockroom.operators import history as hist, reports, sales as sl
 from stockroom.sources.staged import read_staged
 from stockroom.streaming import listing as stream_listing, probes as stream_probes
 from stockroom.streaming import snapshots as stream_snapshots, sources as stream_sources
-from stockroom.plans import incremental, warehouse as warehouse_plan
+from stockroom.plans import daily as daily_plan, incremental, warehouse as warehouse_plan
 from stockroom.sources.store import Warehouse, scratch_dir
 
 # Site root used to turn relative product links into addresses.
@@ -487,6 +487,15 @@ def late_snapshot_sales_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+def daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """Collect the stored pages' run, stage it after the earlier batches, and refresh the warehouse."""
+    pages = {n: staged(spark, root, n) for n in ("listing_pages", "variant_pages", "cart_pages")}
+    earlier = {n: staged(spark, root, n) for n in ("product_snap", "variant_snap", "stock_snap")}
+    wh = Warehouse(spark, Warehouse.for_input(spark, root).path("daily_run"))
+    return daily_plan.daily_run(spark, pages, earlier, wh)
+
+
 # ----------------------------------------------------------------------------- streams
 # Each stream job keeps its tables and checkpoints in its own folder of the
 # input's warehouse, so running it again resumes from where it stopped.

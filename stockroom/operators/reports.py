@@ -127,6 +127,22 @@ def variant_series(history: DataFrame, name: str, size: str) -> DataFrame:
     ).orderBy("snapshot_date", "variant_id")
 
 
+def with_business_date(df: DataFrame, ts_col: str = "product_ts", offset_hours: int = -5, name: str = "business_date") -> DataFrame:
+    """Add the shop's calendar date of a UTC wall-clock timestamp (a fixed offset from UTC)."""
+    shifted = F.col(ts_col) + F.make_dt_interval(F.lit(0), F.lit(offset_hours))
+    return df.withColumn(name, F.to_date(shifted))
+
+
+def fill_stock_count(df: DataFrame) -> DataFrame:
+    """Show an unknown stock count as 0, as the catalogue views do before filtering."""
+    return df.withColumn("stock_count", F.coalesce(F.col("stock_count"), F.lit(0)))
+
+
+def project_columns(df: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """Select columns in the given order under display labels ({column: label})."""
+    return df.select(*[F.col(c).alias(label) for c, label in labels.items()])
+
+
 # ----------------------------------------------------------------------------- DuckDB oracle
 
 _LATEST = HISTORY_CTES + ", latest AS (SELECT * FROM history WHERE snapshot_date = (SELECT max(snapshot_date) FROM history))\n"

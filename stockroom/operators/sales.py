@@ -20,6 +20,11 @@ from stockroom.operators.series import history_series_previous
 DIMENSIONS = ("category", "size")
 
 
+def previous_stock(history: DataFrame) -> DataFrame:
+    """Each history row with the stock count of the previous observation of its (name, size)."""
+    return history_series_previous(history, ["stock_count"]).drop("has_prev")
+
+
 def inferred_sales(history: DataFrame) -> DataFrame:
     """One row per history row whose stock count fell since the previous observation.
 

@@ -73,3 +73,16 @@ def test_in_stock(spark):
 def test_entities(spark):
     text = "Dogs &amp; Cats &quot;x&quot; &#233;t&#xE9; &amp;lt;"
     assert _one(spark, html.decode_entities("s"), text) == 'Dogs & Cats "x" été &lt;'
+
+
+def test_report_helpers(spark):
+    from stockroom.operators import reports
+    from stockroom.sources.sql import query_tables
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 29, 3, 10), None)], "product_ts timestamp_ntz, stock_count int")
+    row = reports.fill_stock_count(reports.with_business_date(df)).first()
+    assert (row["business_date"], row["stock_count"]) == (dt.date(2024, 1, 28), 0)
+    out = reports.project_columns(df, {"stock_count": "Stock", "product_ts": "Seen"})
+    assert out.columns == ["Stock", "Seen"]
+    got = query_tables(spark, {"t": df}, "SELECT count(*) AS n FROM t WHERE product_ts < :cut", {"cut": dt.datetime(2024, 2, 1)})
+    assert got.first()["n"] == 1
