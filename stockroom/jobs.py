@@ -295,6 +295,11 @@ def top_variants_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     return sl.top_variants_by_revenue(sales_of(spark, root), 10)
 
 
+def restock_units_by_category_day(spark: SparkSession, root: str) -> DataFrame:
+    """Units returned to stock per category and day, the supply-side mirror of inferred sales."""
+    return sl.restock_units_by_category_day(history_of(spark, root))
+
+
 def price_change_log(spark: SparkSession, root: str) -> DataFrame:
     return sl.price_change_log(history_of(spark, root))
 
