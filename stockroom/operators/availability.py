@@ -112,20 +112,32 @@ def new_arrivals(history: DataFrame, as_of=None, days: int = 3) -> DataFrame:
     return _change_rows(history, is_new_arrival(), as_of, days)
 
 
+def labelled_changes(history: DataFrame, as_of: dt.date, days: int = 3) -> DataFrame:
+    """Counted comparison rows that changed, labelled 'restocked', 'sold_out' or 'new'.
+
+    The three kinds are disjoint, so one comparison serves all three reports.
+    """
+    counted = _compare_counted(history, as_of, as_of - dt.timedelta(days=days))
+    change = (
+        F.when(is_restock(), F.lit("restocked"))
+        .when(is_sell_out(), F.lit("sold_out"))
+        .when(is_new_arrival(), F.lit("new"))
+    )
+    return counted.withColumn("change", change).filter(F.col("change").isNotNull())
+
+
+def change_rows(labelled: DataFrame, change: str) -> DataFrame:
+    """Rows of one kind of change from :func:`labelled_changes`, repeats expanded."""
+    return _expand(labelled.filter(F.col("change") == F.lit(change)), schemas.column_names(schemas.CHANGES))
+
+
 def availability_changes(history: DataFrame, as_of=None, days: int = 3) -> DataFrame:
     """Restocked, sold-out and new rows in one report, labelled by kind of change."""
     day = resolve_as_of(history, as_of)
     cols = ["change", "name", "size", "price", "category"]
     if day is None:
         return history.limit(0).select([F.lit(None).alias(c) for c in cols])
-    counted = _compare_counted(history, day, day - dt.timedelta(days=days))
-    change = (
-        F.when(is_restock(), F.lit("restocked"))
-        .when(is_sell_out(), F.lit("sold_out"))
-        .when(is_new_arrival(), F.lit("new"))
-    )
-    labelled = counted.withColumn("change", change).filter(F.col("change").isNotNull())
-    return _expand(labelled, cols)
+    return _expand(labelled_changes(history, day, days), cols)
 
 
 def compare_with_nearest_baseline(history: DataFrame, as_of=None, days: int = 3) -> DataFrame:
