@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.operators.bronze import BRONZE_CTES
+
 def name_link_edges(product: DataFrame) -> DataFrame:
     """Distinct (name, link) pairs of rows that carry both."""
     return product.filter(F.col("name").isNotNull() & F.col("link").isNotNull()).select("name", "link").distinct()
@@ -60,3 +62,26 @@ def product_identity_links(product: DataFrame) -> DataFrame:
         F.coalesce("links", F.lit(0)).cast("bigint").alias("links"),
         F.coalesce("names", F.lit(1)).cast("bigint").alias("names"),
     )
+
+
+# DuckDB oracle: reachability over the undirected name-link graph by a recursive
+# union (duplicates removed, so it stops), then the least link and the counts of
+# names and links reachable from each name.
+PRODUCT_IDENTITY_LINKS_SQL = BRONZE_CTES.replace("WITH ", "WITH RECURSIVE ", 1) + """, e AS (
+  SELECT DISTINCT name, link FROM bronze_product WHERE name IS NOT NULL AND link IS NOT NULL
+), arcs AS (
+  SELECT 'n' || name AS a, 'l' || link AS b FROM e
+  UNION SELECT 'l' || link, 'n' || name FROM e
+), nodes AS (
+  SELECT DISTINCT 'n' || name AS v FROM bronze_product WHERE name IS NOT NULL
+), reach(src, dst) AS (
+  SELECT v, v FROM nodes
+  UNION
+  SELECT r.src, arcs.b FROM reach r JOIN arcs ON arcs.a = r.dst
+)
+SELECT substr(src, 2) AS name,
+  min(CASE WHEN dst[1] = 'l' THEN substr(dst, 2) END COLLATE "C") AS identity,
+  CAST(count(DISTINCT CASE WHEN dst[1] = 'l' THEN dst END) AS BIGINT) AS links,
+  CAST(count(DISTINCT CASE WHEN dst[1] = 'n' THEN dst END) AS BIGINT) AS names
+FROM reach GROUP BY src
+"""

@@ -185,7 +185,15 @@ class SeriesMaintainer:
         dates = sorted({d for p in plans.values() for d in p})
         if not dates:
             return []
-        before = self.store.keys_on(dates).checkpoint()
+        # Keys on the changed dates before the change are stored first, so that a
+        # run stopped between the bronze write and the table write still reworks
+        # them when it is applied again.
+        pending = self.table + "_pending_keys"
+        before = self.store.keys_on(dates)
+        if self.store._exists(pending):
+            before = before.unionByName(self.store.warehouse.read(pending, KEY_DDL))
+        before = self.store.warehouse.replace(pending, before.distinct().checkpoint(), KEY_DDL)
+        self.store._written.add(pending)
         for entity, rows in arrivals.items():
             self.store.apply(entity, rows, plans[entity])
         keys = before.unionByName(self.store.keys_on(dates)).distinct()
@@ -194,6 +202,7 @@ class SeriesMaintainer:
         updated = kept.unionByName(reworked.select(*kept.columns)).checkpoint()
         self.store.warehouse.replace(self.table, updated, self.ddl)
         self.store._written.add(self.table)
+        self.store.warehouse.replace(pending, self.spark.createDataFrame([], KEY_DDL), KEY_DDL)
         return dates
 
 
