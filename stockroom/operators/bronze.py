@@ -17,15 +17,16 @@ from stockroom.functions import parsing
 def latest_load(staged: DataFrame) -> DataFrame:
     """Rows of each snapshot date's latest load, exact repeats removed.
 
-    The latest load time is found by a per-date aggregate, one row per calendar
-    date, so the broadcast side is bounded by the number of days of history, not
-    by the data volume.  The semi-join then filters without a shuffle of the
-    staged rows, and the final ``distinct`` hashes whole rows, which spreads a hot
-    name or repeated batch evenly.
+    The latest load time is found by a per-date aggregate (one row per calendar
+    date).  No broadcast is forced: adaptive execution measures that aggregate
+    at run time and broadcasts it when it is under the broadcast threshold (it
+    always is, being bounded by the days of history), falling back to a shuffle
+    join otherwise.  The caller's ``distinct`` hashes whole rows, which spreads
+    a hot name or a repeated batch evenly.
     """
     last = staged.groupBy(F.col("snapshot_date").alias("_load_date")).agg(F.max("loaded_at").alias("_last_load"))
     cond = (F.col("snapshot_date") == F.col("_load_date")) & (F.col("loaded_at") == F.col("_last_load"))
-    return staged.join(F.broadcast(last), cond, "left_semi")
+    return staged.join(last, cond, "left_semi")
 
 
 def bronze_product(product_snap: DataFrame) -> DataFrame:

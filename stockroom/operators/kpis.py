@@ -45,7 +45,7 @@ def sell_through_by_category_month(history: DataFrame, sales: DataFrame) -> Data
     """Units sold in a month against units sold plus units on hand at the month's last snapshot."""
     ym = [F.year("snapshot_date").alias("year"), F.month("snapshot_date").alias("month")]
     month_end = history.groupBy(*ym).agg(F.max("snapshot_date").alias("_end"))
-    at_end = history.join(F.broadcast(month_end), history["snapshot_date"] == month_end["_end"], "inner")
+    at_end = history.join(month_end, history["snapshot_date"] == month_end["_end"], "inner")
     on_hand = at_end.groupBy("category", "year", "month").agg(
         F.sum(F.coalesce("stock_count", F.lit(0))).cast("bigint").alias("on_hand")
     )
@@ -108,8 +108,9 @@ def daily_catalog_kpis(history: DataFrame, sales: DataFrame) -> DataFrame:
 def catalog_churn(history: DataFrame) -> DataFrame:
     """Per snapshot date: keys listed, keys seen for the first time, keys gone since the previous snapshot.
 
-    The per-date table of snapshot dates (one row per calendar day at most) is
-    broadcast; the per-key windows run over one row per key and date.
+    The table of snapshot dates (one row per calendar day at most) is joined
+    back, broadcast by adaptive execution when small; the per-key windows run
+    over one row per key and date.
     """
     listed = history.select("name", "size", "snapshot_date").distinct()
     dates = listed.select("snapshot_date").distinct()
@@ -119,7 +120,7 @@ def catalog_churn(history: DataFrame) -> DataFrame:
     by_key = Window.partitionBy("name", "size").orderBy("snapshot_date")
     keyed = listed.withColumns(
         {"_key_next": F.lead("snapshot_date").over(by_key), "_key_first": F.min("snapshot_date").over(Window.partitionBy("name", "size"))}
-    ).join(F.broadcast(next_date), "snapshot_date")
+    ).join(next_date, "snapshot_date")
     dropped = (
         keyed.filter(
             F.col("_next_snapshot").isNotNull()

@@ -74,19 +74,26 @@ def previous_in_series(
     return out.filter(F.col(_IS_ROW) == 1).drop(_IS_ROW, _PRESENT, *bucket_names)
 
 
-def history_series_previous(history: DataFrame, values: list[str], prefix: str = "prev_") -> DataFrame:
+# Leading characters of an id that cut a day of one series into groups; with
+# uuid-shaped (hexadecimal) ids, three characters give up to 4,096 groups.
+ID_PREFIX_CHARS = 3
+
+
+def history_series_previous(
+    history: DataFrame, values: list[str], prefix: str = "prev_", id_prefix_chars: int = ID_PREFIX_CHARS
+) -> DataFrame:
     """Previous observation of each inventory row in its (name, size) series.
 
     Series order is snapshot date, listing capture time, variant id (nulls
     first), then product id and stock count so that ties resolve the same way
-    every run.  Groups are cut per day, capture time and a three-character prefix
-    of the variant id (of the product id for rows without a variant), which
-    splits a hot series into up to 8,192 groups per day.
+    every run.  Groups are cut per day, capture time and a short prefix of the
+    variant id (of the product id for rows without a variant).  Ids whose
+    leading characters barely vary (sequential numbers) want a longer prefix.
     """
     vid = F.col("variant_id")
     buckets = {
         "__has_variant": vid.isNotNull(),
-        "__id_prefix": F.substring(F.coalesce(vid, F.col("product_id")), 1, 3),
+        "__id_prefix": F.substring(F.coalesce(vid, F.col("product_id")), 1, id_prefix_chars),
     }
     return previous_in_series(
         history,
