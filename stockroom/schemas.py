@@ -67,8 +67,11 @@ TABLES = {
     "revenue_by_size_day": rollup_schema("size", True),
 }
 
-# Tables stored partitioned by snapshot date, so a reload replaces one date only.
+# Bronze tables: stored partitioned by snapshot date, so a reload replaces one date only.
 PARTITIONED_BY_DATE = {"bronze_product", "bronze_variant", "bronze_stock"}
+# Derived tables replaced in full but stored partitioned by snapshot date, so that
+# reports on a few dates read only those dates.
+DERIVED_BY_DATE = {"history": ["name", "size"], "unavailable": ["name", "size"]}
 
 
 def struct_of(ddl: str) -> StructType:

@@ -55,16 +55,31 @@ class Warehouse:
         """Scan a stored table with its schema, so that an empty table reads back too."""
         ddl = ddl or schemas.TABLES[name]
         reader = self.spark.read.schema(schemas.struct_of(ddl))
-        if name in schemas.PARTITIONED_BY_DATE:
+        if name in schemas.PARTITIONED_BY_DATE or name in schemas.DERIVED_BY_DATE:
             reader = reader.option("basePath", self.path(name))
         return reader.parquet(self.path(name)).select(*schemas.column_names(ddl))
 
     def replace(self, name: str, df: DataFrame, ddl: str | None = None) -> DataFrame:
-        """Overwrite a derived table with ``df``, even when it has no rows; return the stored table."""
+        """Overwrite a derived table with ``df``, even when it has no rows; return the stored table.
+
+        Tables listed in ``schemas.DERIVED_BY_DATE`` are stored partitioned by
+        date (all partitions replaced), range-partitioned so that a large date
+        spreads over many tasks.
+        """
         ddl = ddl or schemas.TABLES.get(name)
         if ddl is not None:
             df = df.select(*[df[c].cast(f.dataType) for c, f in zip(schemas.column_names(ddl), schemas.struct_of(ddl).fields)])
-        df.write.mode("overwrite").parquet(self.path(name))
+        if name in schemas.DERIVED_BY_DATE:
+            keys = ["snapshot_date", *schemas.DERIVED_BY_DATE[name]]
+            (
+                df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .partitionBy("snapshot_date")
+                .parquet(self.path(name))
+            )
+        else:
+            df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name, ddl or _ddl_of(df))
 
     def append_snapshots(

@@ -38,3 +38,15 @@ def test_no_python_evaluation_in_core_queries(spark, sf001):
         df = df if df is not None else (jobs.sales_of(spark, sf001) if name == "inferred_sales" else jobs.availability_changes(spark, sf001))
         plan = _plan(df)
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_stored_history_comparison_reads_two_dates(spark, sf001):
+    from stockroom.operators import availability as av
+
+    jobs.inventory_history(spark, sf001)
+    h = Warehouse.for_input(spark, sf001).read("history")
+    scans = [line for line in _plan(av.restocked(h)).split("\n") if "FileScan" in line]
+    assert len(scans) == 2
+    filters = [re.search(r"PartitionFilters: \[([^\]]*)\]", line).group(1) for line in scans]
+    found = {d for f in filters for d in re.findall(r"= (\d{4}-\d{2}-\d{2})\)", f)}
+    assert found == {"2024-02-10", "2024-02-13"}
