@@ -47,6 +47,15 @@ def history_of(spark: SparkSession, root: str) -> DataFrame:
     return hist.inventory_history(*bronze_tables(spark, root))
 
 
+def materialized_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history computed once and checkpointed, for jobs that read it in several branches.
+
+    The checkpoint goes to the session's shared checkpoint folder and cuts the
+    lineage, so the three-way join and the bronze clean-up run once per job.
+    """
+    return history_of(spark, root).checkpoint()
+
+
 def sales_of(spark: SparkSession, root: str) -> DataFrame:
     """Lazy inferred sales over the whole history of ``root``."""
     return sl.inferred_sales(history_of(spark, root))
@@ -312,12 +321,12 @@ def status_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def days_of_cover(spark: SparkSession, root: str) -> DataFrame:
-    h = history_of(spark, root)
+    h = materialized_history(spark, root)
     return kpis.days_of_cover(h, sl.inferred_sales(h))
 
 
 def sell_through_by_category_month(spark: SparkSession, root: str) -> DataFrame:
-    h = history_of(spark, root)
+    h = materialized_history(spark, root)
     return kpis.sell_through_by_category_month(h, sl.inferred_sales(h))
 
 
@@ -326,7 +335,7 @@ def category_stock_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_catalog_kpis(spark: SparkSession, root: str) -> DataFrame:
-    h = history_of(spark, root)
+    h = materialized_history(spark, root)
     return kpis.daily_catalog_kpis(h, sl.inferred_sales(h))
 
 
@@ -447,11 +456,11 @@ def product_identity_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sellout_risk_score(spark: SparkSession, root: str) -> DataFrame:
-    return models.sellout_risk_score(history_of(spark, root))
+    return models.sellout_risk_score(materialized_history(spark, root))
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    h = history_of(spark, root)
+    h = materialized_history(spark, root)
     return models.demand_forecast(sl.inferred_sales(h), h)
 
 

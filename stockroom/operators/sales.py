@@ -168,12 +168,13 @@ def revenue_share(sales: DataFrame, by: str, period=None) -> DataFrame:
 def revenue_rollup_all_levels(sales: DataFrame) -> DataFrame:
     """Daily, monthly and grand-total rows for both category and size in one pass.
 
-    Sales are aggregated once to (category, size, date); every level is rolled up
-    from that small result, whose shuffle Spark reuses across the six branches.
+    Sales are aggregated once to (category, size, date) and that small result
+    (one row per category, size and day) is checkpointed, so the six branches
+    read it instead of each recomputing the sales.
     """
     base = sales.groupBy("category", "size", "snapshot_date").agg(
         F.sum("units_sold").alias("u"), F.sum("revenue").alias("r")
-    )
+    ).checkpoint()
     parts = []
     for dim in DIMENSIONS:
         daily = base.groupBy(dim, "snapshot_date").agg(F.sum("u").alias("u"), F.sum("r").alias("r"))
