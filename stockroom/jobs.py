@@ -33,18 +33,44 @@ def staged(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_staged(spark, root, name)
 
 
-def bronze_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Lazy bronze product, variant and stock rows derived from the staged batches."""
+def _on_dates(df: DataFrame, dates) -> DataFrame:
+    if dates is None:
+        return df
+    return df.filter(F.col("snapshot_date").isin([d for d in dates if d is not None]))
+
+
+def bronze_tables(spark: SparkSession, root: str, dates=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Lazy bronze product, variant and stock rows derived from the staged batches.
+
+    With ``dates``, only those snapshot dates are read.  Every bronze rule
+    works within one date, so this equals filtering the full result, but the
+    filter applies to every staged scan, the load-time aggregates included.
+    """
     return (
-        bronze.bronze_product(staged(spark, root, "product_snap")),
-        bronze.bronze_variant(staged(spark, root, "variant_snap")),
-        bronze.bronze_stock(staged(spark, root, "stock_snap")),
+        bronze.bronze_product(_on_dates(staged(spark, root, "product_snap"), dates)),
+        bronze.bronze_variant(_on_dates(staged(spark, root, "variant_snap"), dates)),
+        bronze.bronze_stock(_on_dates(staged(spark, root, "stock_snap"), dates)),
     )
 
 
-def history_of(spark: SparkSession, root: str) -> DataFrame:
-    """Lazy inventory history over the bronze rows of ``root``."""
-    return hist.inventory_history(*bronze_tables(spark, root))
+def history_of(spark: SparkSession, root: str, dates=None) -> DataFrame:
+    """Lazy inventory history over the bronze rows of ``root`` (of ``dates`` only, if given)."""
+    return hist.inventory_history(*bronze_tables(spark, root, dates))
+
+
+def staged_latest_date(spark: SparkSession, root: str, upto=None) -> dt.date | None:
+    """Newest snapshot date of the staged products (on or before ``upto``): the history's newest date."""
+    products = staged(spark, root, "product_snap").select("snapshot_date")
+    if upto is not None:
+        products = products.filter(F.col("snapshot_date") <= F.lit(upto))
+    return hist.latest_date(products)
+
+
+def latest_history(spark: SparkSession, root: str, extra_days_back: tuple[int, ...] = ()) -> tuple[DataFrame, dt.date]:
+    """History of the newest snapshot date (and of dates ``extra_days_back`` earlier) only."""
+    day = staged_latest_date(spark, root)
+    dates = [day] + [day - dt.timedelta(days=k) for k in extra_days_back] if day else []
+    return history_of(spark, root, dates), day
 
 
 def materialized_history(spark: SparkSession, root: str) -> DataFrame:
@@ -152,27 +178,32 @@ def unavailable_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Newest snapshot against the snapshot exactly three days earlier."""
-    return av.compare_snapshots(history_of(spark, root))
+    h, day = latest_history(spark, root, (3,))
+    return av.compare_snapshots(h, day)
 
 
 def restocked(spark: SparkSession, root: str) -> DataFrame:
     """Variants back in stock against three days earlier; replace the restocked table."""
-    return Warehouse.for_input(spark, root).replace("restocked", av.restocked(history_of(spark, root)))
+    h, day = latest_history(spark, root, (3,))
+    return Warehouse.for_input(spark, root).replace("restocked", av.restocked(h, day))
 
 
 def sold_out(spark: SparkSession, root: str) -> DataFrame:
     """Variants that went out of stock against three days earlier; replace the table."""
-    return Warehouse.for_input(spark, root).replace("sold_out", av.sold_out(history_of(spark, root)))
+    h, day = latest_history(spark, root, (3,))
+    return Warehouse.for_input(spark, root).replace("sold_out", av.sold_out(h, day))
 
 
 def new_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Variants in stock now with no status three days earlier; replace the table."""
-    return Warehouse.for_input(spark, root).replace("new_arrivals", av.new_arrivals(history_of(spark, root)))
+    h, day = latest_history(spark, root, (3,))
+    return Warehouse.for_input(spark, root).replace("new_arrivals", av.new_arrivals(h, day))
 
 
 def availability_changes(spark: SparkSession, root: str) -> DataFrame:
     """Restocked, sold-out and new variants in one labelled report."""
-    return av.availability_changes(history_of(spark, root))
+    h, day = latest_history(spark, root, (3,))
+    return av.availability_changes(h, day)
 
 
 def compare_with_nearest_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -203,25 +234,26 @@ def returning_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """History rows of the newest snapshot date."""
-    return hist.latest_snapshot(history_of(spark, root))
+    return latest_history(spark, root)[0]
 
 
 def snapshot_on_date(spark: SparkSession, root: str) -> DataFrame:
     """History rows of the date one week before the newest snapshot."""
-    h = history_of(spark, root)
-    return hist.snapshot_on(h, _days_before_latest(h, 7))
+    day = staged_latest_date(spark, root) - dt.timedelta(days=7)
+    return hist.snapshot_on(history_of(spark, root, [day]), day)
 
 
 def snapshot_preview(spark: SparkSession, root: str) -> DataFrame:
     """First twenty rows, in a fixed order, of the date one week before the newest snapshot."""
-    h = history_of(spark, root)
-    return hist.snapshot_preview(h, _days_before_latest(h, 7), 20)
+    day = staged_latest_date(spark, root) - dt.timedelta(days=7)
+    return hist.snapshot_preview(history_of(spark, root, [day]), day, 20)
 
 
 def snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
     """The inventory as it stood twelve days before the newest snapshot."""
-    h = history_of(spark, root)
-    return hist.snapshot_as_of(h, _days_before_latest(h, 12))
+    day = staged_latest_date(spark, root) - dt.timedelta(days=12)
+    snapshot = staged_latest_date(spark, root, upto=day)
+    return hist.snapshot_on(history_of(spark, root, [snapshot]), snapshot)
 
 
 def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -236,32 +268,32 @@ def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_search(spark: SparkSession, root: str) -> DataFrame:
     """Newest snapshot within the default price and stock ranges."""
-    return reports.catalog_search(history_of(spark, root))
+    return reports.catalog_search(latest_history(spark, root)[0])
 
 
 def price_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return reports.price_bounds(history_of(spark, root))
+    return reports.price_bounds(latest_history(spark, root)[0])
 
 
 def category_options(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_options(history_of(spark, root))
+    return reports.category_options(latest_history(spark, root)[0])
 
 
 def status_options(spark: SparkSession, root: str) -> DataFrame:
-    return reports.status_options(history_of(spark, root))
+    return reports.status_options(latest_history(spark, root)[0])
 
 
 def product_names(spark: SparkSession, root: str) -> DataFrame:
-    return reports.product_names(history_of(spark, root), "latest")
+    return reports.product_names(latest_history(spark, root)[0], "latest")
 
 
 def product_image(spark: SparkSession, root: str) -> DataFrame:
-    return reports.product_image(history_of(spark, root), "latest")
+    return reports.product_image(latest_history(spark, root)[0], "latest")
 
 
 def product_detail(spark: SparkSession, root: str) -> DataFrame:
     """Variants of the most-listed product of the newest snapshot."""
-    h = history_of(spark, root)
+    h = latest_history(spark, root)[0]
     return reports.product_detail(h, most_listed_name(h))
 
 
@@ -331,7 +363,8 @@ def sell_through_by_category_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_stock_summary(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.category_stock_summary(history_of(spark, root))
+    h, day = latest_history(spark, root)
+    return kpis.category_stock_summary(h, day)
 
 
 def daily_catalog_kpis(spark: SparkSession, root: str) -> DataFrame:

@@ -26,10 +26,9 @@ def test_latest_snapshot_prunes_stored_partitions(spark, sf001):
 
 def test_staged_scans_get_the_date_filter(spark, sf001):
     scans = [line for line in _plan(jobs.latest_snapshot(spark, sf001)).split("\n") if "FileScan" in line]
-    full_row = [line for line in scans if not re.search(r"FileScan parquet \[snapshot_date#\d+,loaded_at#\d+\]", line)]
-    assert len(full_row) == 3
-    for line in full_row:
-        assert "= 2024-02-13)" in line.split("DataFilters:")[1].split("Format:")[0], line
+    assert len(scans) == 6
+    for line in scans:
+        assert "2024-02-13" in line.split("DataFilters:")[1].split("Format:")[0], line
 
 
 def test_no_python_evaluation_in_core_queries(spark, sf001):
