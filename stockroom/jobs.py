@@ -208,7 +208,9 @@ def availability_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_with_nearest_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Newest snapshot against the newest snapshot at least three days older."""
-    return av.compare_with_nearest_baseline(history_of(spark, root))
+    day = staged_latest_date(spark, root)
+    baseline = staged_latest_date(spark, root, upto=day - dt.timedelta(days=3)) if day else None
+    return av.compare_with_nearest_baseline(history_of(spark, root, [day, baseline]), day, 3)
 
 
 def stockout_episodes(spark: SparkSession, root: str) -> DataFrame:
