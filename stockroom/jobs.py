@@ -151,10 +151,6 @@ def revenue_by_size_day(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------------------- parameters
 
 
-def _days_before_latest(history: DataFrame, days: int) -> dt.date:
-    return hist.latest_date(history) - dt.timedelta(days=days)
-
-
 def most_listed_name(history: DataFrame) -> str | None:
     """The name with the most rows in the newest snapshot (smallest on ties): a product worth inspecting."""
     latest = hist.latest_snapshot(history).filter(F.col("name").isNotNull())

@@ -23,6 +23,15 @@ COMPARISON_COLUMNS = [
     "name", "product_ts", "category", "status_before", "status_now", "link", "image_link",
     "price", "size", "height", "width",
 ]
+COMPARISON = (
+    "name string, product_ts timestamp_ntz, category string, status_before string, status_now string, "
+    "link string, image_link string, price decimal(10,0), size string, height decimal(10,0), width decimal(10,0)"
+)
+
+
+def _empty(history: DataFrame, ddl: str) -> DataFrame:
+    """A typed result without rows, for a history without any snapshot."""
+    return history.sparkSession.createDataFrame([], ddl)
 
 
 def unavailable(history: DataFrame) -> DataFrame:
@@ -68,7 +77,7 @@ def compare_snapshots(history: DataFrame, as_of=None, days: int = 3) -> DataFram
     """
     day = resolve_as_of(history, as_of)
     if day is None:
-        return history.limit(0).select([F.lit(None).alias(c) for c in COMPARISON_COLUMNS])
+        return _empty(history, COMPARISON)
     counted = _compare_counted(history, day, day - dt.timedelta(days=days))
     return _expand(counted, COMPARISON_COLUMNS)
 
@@ -77,7 +86,7 @@ def _change_rows(history: DataFrame, cond, as_of=None, days: int = 3) -> DataFra
     day = resolve_as_of(history, as_of)
     cols = schemas.column_names(schemas.CHANGES)
     if day is None:
-        return history.limit(0).select([F.lit(None).alias(c) for c in cols])
+        return _empty(history, schemas.CHANGES)
     counted = _compare_counted(history, day, day - dt.timedelta(days=days))
     return _expand(counted.filter(cond), cols)
 
@@ -136,7 +145,7 @@ def availability_changes(history: DataFrame, as_of=None, days: int = 3) -> DataF
     day = resolve_as_of(history, as_of)
     cols = ["change", "name", "size", "price", "category"]
     if day is None:
-        return history.limit(0).select([F.lit(None).alias(c) for c in cols])
+        return _empty(history, "change string, name string, size string, price decimal(10,0), category string")
     return _expand(labelled_changes(history, day, days), cols)
 
 
@@ -145,7 +154,7 @@ def compare_with_nearest_baseline(history: DataFrame, as_of=None, days: int = 3)
     day = resolve_as_of(history, as_of)
     cols = COMPARISON_COLUMNS + ["baseline_date"]
     if day is None:
-        return history.limit(0).select([F.lit(None).alias(c) for c in cols])
+        return _empty(history, COMPARISON + ", baseline_date date")
     limit = day - dt.timedelta(days=days)
     baseline = latest_date(history.filter(F.col("snapshot_date") <= F.lit(limit)))
     counted = _compare_counted(history, day, baseline)

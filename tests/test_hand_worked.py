@@ -85,3 +85,11 @@ def test_stockout_episodes(spark):
         ("Bay Crab", "SMALL", dt.date(2023, 12, 30), dt.date(2023, 12, 31), 2, True),
         ("Dune Fox", "SMALL", dt.date(2024, 1, 2), dt.date(2024, 1, 2), 1, False),
     ])
+
+
+def test_empty_history_gives_typed_empty_results(spark):
+    empty = _history(spark).limit(0)
+    for df in (av.compare_snapshots(empty), av.restocked(empty), av.availability_changes(empty),
+               av.compare_with_nearest_baseline(empty)):
+        assert df.count() == 0
+        assert "void" not in df.schema.simpleString()
