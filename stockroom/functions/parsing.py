@@ -102,6 +102,15 @@ def local_date(utc_ts: Column | str) -> Column:
     return F.to_date(_col(utc_ts) + F.make_dt_interval(F.lit(0), F.lit(LOCAL_OFFSET_HOURS)))
 
 
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal holding exactly this wall-clock time.
+
+    Built from text, so neither the session's nor the machine's time zone
+    shifts it (a plain ``lit`` of a datetime is an instant in the machine's zone).
+    """
+    return F.to_timestamp_ntz(F.lit(value.isoformat(sep=" ")))
+
+
 def parse_local_clock(text: Column | str, fmt: str = "yyyy/MM/dd HH:mm:ss") -> Column:
     """Read a local wall-clock string such as '2024/02/14 11:09:28' as timestamp_ntz.
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom import schemas
+from stockroom.functions.parsing import wall_clock
 from stockroom.operators import extract
 from stockroom.plans.warehouse import refresh_warehouse
 from stockroom.sources.store import Warehouse
@@ -39,7 +40,7 @@ def staged_products(listing_pages: DataFrame, loaded_at: dt.datetime) -> DataFra
     position = (F.col("_page_rank") * TILES_PER_PAGE_SLOT + F.col("tile_no")).cast("int")
     return with_rank.select(
         "product_id", "name", "category", "link", "image_link", "product_ts",
-        position.alias("position"), "snapshot_date", F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        position.alias("position"), "snapshot_date", wall_clock(loaded_at).alias("loaded_at"),
     )
 
 
@@ -58,7 +59,7 @@ def staged_variants(variant_pages: DataFrame, products: DataFrame, loaded_at: dt
         "variant_id",
         F.coalesce("_collected_id", "product_id").alias("product_id"),
         "name", "size_label", "price_text", "status", "variant_ts", "snapshot_date",
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        wall_clock(loaded_at).alias("loaded_at"),
     )
 
 
@@ -67,7 +68,7 @@ def staged_stock(cart_pages: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     counts = extract.collect_stock_counts(cart_pages)
     return counts.select(
         "stock_id", "variant_id", "stock_count", "snapshot_date",
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        wall_clock(loaded_at).alias("loaded_at"),
     )
 
 

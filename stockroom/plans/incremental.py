@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom import schemas
+from stockroom.functions.parsing import wall_clock
 from stockroom.operators import availability as av
 from stockroom.operators import bronze
 from stockroom.operators import history as hist
@@ -248,7 +249,7 @@ def replay_sales(spark: SparkSession, staged: dict[str, DataFrame], warehouse: W
         for entity in ENTITIES:
             times = [at for e, at in group if e == entity]
             if times:
-                arrivals[entity] = staged[entity].filter(F.col("loaded_at").isin(times))
+                arrivals[entity] = staged[entity].filter(F.col("loaded_at").isin([wall_clock(t) for t in times]))
         maintainer.apply(arrivals)
         applied += group
         warehouse.replace("applied_loads", spark.createDataFrame(applied, log_ddl), log_ddl)
