@@ -33,7 +33,7 @@ def test_scores_every_in_stock_key(spark, sf001):
     assert out and all(0.0 <= r["risk"] <= 1.0 for r in out)
 
 
-def test_forecast_beats_flat_last_week_mean_or_matches(spark, sf001):
+def test_forecast_beats_a_zero_forecast_on_held_out_week(spark, sf001):
     h = jobs.history_of(spark, sf001)
     s = sl.inferred_sales(h)
     end = hist.latest_date(h)
