@@ -256,9 +256,9 @@ def snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """Keys inserted, deleted or updated over the last week of snapshots."""
-    h = history_of(spark, root)
-    end = hist.latest_date(h)
-    return hist.snapshot_changes(h, end - dt.timedelta(days=7), end)
+    end = staged_latest_date(spark, root)
+    start = end - dt.timedelta(days=7)
+    return hist.snapshot_changes(history_of(spark, root, [start, end]), start, end)
 
 
 # ----------------------------------------------------------------------------- reports
