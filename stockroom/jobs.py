@@ -297,14 +297,14 @@ def product_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def size_options(spark: SparkSession, root: str) -> DataFrame:
     """Sizes offered for the most-listed product of the newest snapshot."""
-    h = history_of(spark, root)
-    return reports.size_options(h, most_listed_name(h))
+    name = most_listed_name(latest_history(spark, root)[0])
+    return reports.size_options(history_of(spark, root), name)
 
 
 def variant_series(spark: SparkSession, root: str) -> DataFrame:
     """Price and stock series of the most-listed product in its most-listed size."""
+    name = most_listed_name(latest_history(spark, root)[0])
     h = history_of(spark, root)
-    name = most_listed_name(h)
     return reports.variant_series(h, name, most_listed_size(h, name) or "")
 
 
