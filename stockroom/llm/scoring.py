@@ -163,7 +163,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """How often each token occurs in all texts: ``word`` and ``count``. Summed per task before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 6 << 20):
             codes, distinct, _ = with_ends(batch.column("text"))
             yield pa.RecordBatch.from_arrays([distinct, pa.array(np.bincount(codes, minlength=len(distinct)))], ["word", "count"])
 
@@ -205,7 +205,7 @@ def score_texts(docs: DataFrame, training: DataFrame, own_classes: int = 31, sam
     known_count = np.array([c for c, _ in top] + [0], np.float64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 12 << 20):
+        for batch in slices(batches, "text", 6 << 20):
             codes, distinct, offsets = with_ends(batch.column("text"))
             own = classes.of(distinct)
             at = pc.fill_null(pc.index_in(distinct, known), len(known)).to_numpy(zero_copy_only=False)
