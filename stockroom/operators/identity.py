@@ -1,12 +1,6 @@
 """Stable product identities: connected components of names and links.
 
-Names and links that ever appear on the same product row belong to one
-identity.  Components are found by iterative minimum-label propagation on the
-bipartite name-link graph: each round is two joins and two grouped minimums,
-and the loop ends when no label changes.  Labels are checkpointed to the
-cluster's checkpoint folder every round, so lineage stays one round long and a
-lost executor costs at most one round; the round count is not capped, the loop
-stops only at convergence.
+Names and links that ever appear on the same product row belong to one identity.
 """
 
 from __future__ import annotations
@@ -15,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.operators.bronze import BRONZE_CTES
+from stockroom.operators.components import connected_components
+
 
 def name_link_edges(product: DataFrame) -> DataFrame:
     """Distinct (name, link) pairs of rows that carry both."""
@@ -27,25 +23,11 @@ def link_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(name_labels, link_labels)`` with columns (name, label) and
     (link, label).
     """
-    edges = edges.checkpoint()
-    name_label = edges.groupBy("name").agg(F.min("link").alias("label")).checkpoint()
-    while True:
-        link_label = (
-            edges.join(name_label, "name").groupBy("link").agg(F.min("label").alias("label"))
-        )
-        new_name_label = edges.join(link_label, "link").groupBy("name").agg(F.min("label").alias("label"))
-        new_name_label = new_name_label.checkpoint()
-        changed = (
-            new_name_label.join(name_label.withColumnRenamed("label", "_old"), "name")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        name_label = new_name_label
-        if changed == 0:
-            break
-    link_label = edges.join(name_label, "name").groupBy("link").agg(F.min("label").alias("label"))
-    return name_label, link_label
+    # links sort before names, so the least node of a component is its least link
+    nodes = edges.select(F.concat(F.lit("0"), "link").alias("a"), F.concat(F.lit("1"), "name").alias("b"))
+    labels = connected_components(nodes).select("node", F.substring("component", 2, 2**31 - 1).alias("label"))
+    of = lambda kind, column: labels.filter(F.col("node").startswith(kind)).select(F.substring("node", 2, 2**31 - 1).alias(column), "label")
+    return of("1", "name"), of("0", "link")
 
 
 def product_identity_links(product: DataFrame) -> DataFrame:
