@@ -3,7 +3,7 @@
 The per-variant state is kept by Spark's streaming aggregation in update mode.
 Every aggregate is insensitive to repeated or reordered attempt rows: the
 lowest successful attempt's count (``min_by``), whether any attempt succeeded
-(``max``), the set of attempt numbers seen (a bit mask, ``bit_or``) and the
+(``max``), the set of attempt numbers seen (``collect_set``) and the
 first probe time (``min``), so no separate de-duplication state is needed.
 Each micro-batch's updated rows are stored under their batch id (rewritten
 whole on a replay); the current value of a variant is its row of the latest
@@ -22,8 +22,6 @@ from stockroom.sources.store import Warehouse
 from stockroom.streaming.sources import run_available
 
 UPDATES = "probe_updates"
-# Attempt numbers recorded in the bit mask: 0 to 62 fit in a signed 64-bit value.
-MAX_TRACKED_ATTEMPT = 62
 
 
 def probe_state(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -31,17 +29,15 @@ def probe_state(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFr
     count_text = html.first_text("html", "span", "cart-count")
     ok = F.col("html").isNotNull() & count_text.rlike(r"^[0-9]+$")
     usable = ok & (F.col("attempt") >= 1) & (F.col("attempt") <= max_attempts)
-    tracked = F.col("attempt").between(0, MAX_TRACKED_ATTEMPT)
     rows = attempts.select(
         "variant_id", "attempt", "probed_at",
         F.when(usable, count_text.try_cast("int")).alias("_count"),
         F.when(usable, F.col("attempt")).alias("_ok_attempt"),
-        F.when(tracked, F.expr("shiftleft(1L, attempt)")).otherwise(F.lit(0).cast("long")).alias("_bit"),
     )
     return rows.groupBy("variant_id").agg(
         F.min_by("_count", "_ok_attempt").alias("first_count"),
         F.max(F.col("_ok_attempt").isNotNull()).alias("ok"),
-        F.bit_or("_bit").alias("attempt_mask"),
+        F.collect_set("attempt").alias("attempt_numbers"),
         F.min("probed_at").alias("first_probe"),
     )
 
@@ -54,7 +50,7 @@ def resolve_state(state: DataFrame, fallback: int = FAILED_PROBE_COUNT) -> DataF
         run_scoped_id(snapshot_date, F.col("variant_id")).alias("stock_id"),
         F.when(F.col("ok"), F.col("first_count")).otherwise(F.lit(fallback)).cast("int").alias("stock_count"),
         (~F.coalesce(F.col("ok"), F.lit(False))).alias("probe_failed"),
-        F.bit_count("attempt_mask").cast("int").alias("attempts"),
+        F.size("attempt_numbers").alias("attempts"),
         snapshot_date.alias("snapshot_date"),
     )
 
@@ -70,9 +66,9 @@ def stream_stock_probes(
 
     run_available(probe_state(attempts), store, checkpoint, output_mode="update")
     if not warehouse.exists(UPDATES):
-        return resolve_state(spark.createDataFrame([], "variant_id string, first_count int, ok boolean, attempt_mask long, first_probe timestamp_ntz"))
+        return resolve_state(spark.createDataFrame([], "variant_id string, first_count int, ok boolean, attempt_numbers array<int>, first_probe timestamp_ntz"))
     updates = spark.read.parquet(path)
     latest = updates.groupBy("variant_id").agg(
-        F.max_by(F.struct("first_count", "ok", "attempt_mask", "first_probe"), "batch_id").alias("s")
+        F.max_by(F.struct("first_count", "ok", "attempt_numbers", "first_probe"), "batch_id").alias("s")
     )
     return resolve_state(latest.select("variant_id", "s.*"))
