@@ -9,7 +9,9 @@ extraction assigns, so a variant is linked to its collected product through
 the snapshot date and the listed name where that name is unique in the run;
 variants of repeated names keep their page's id and surface as orphans in the
 load checks.  Cart probes name the run's variant ids, which the option pages
-do not carry, so their counts are staged as they are.
+do not carry, so their counts are staged as they are.  A date on which no count
+links to a variant enters the history but not the sales: missing counts would
+read as sold-out stock.
 """
 
 from __future__ import annotations
@@ -25,20 +27,17 @@ from stockroom.operators import extract
 from stockroom.plans.warehouse import refresh_warehouse
 from stockroom.sources.store import Warehouse
 
-# Listing position of a tile: its page's rank in the run times this, plus its tile number.
-TILES_PER_PAGE_SLOT = 1000
-
 
 def staged_products(listing_pages: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Collected products in the staged product layout."""
     products = extract.collect_products(listing_pages)
-    page_rank = (
-        products.select("snapshot_date", "page_id").distinct()
-        .withColumn("_page_rank", F.dense_rank().over(Window.partitionBy("snapshot_date").orderBy("page_id")))
-    )
-    with_rank = products.join(page_rank, ["snapshot_date", "page_id"])
-    position = (F.col("_page_rank") * TILES_PER_PAGE_SLOT + F.col("tile_no")).cast("int")
-    return with_rank.select(
+    # A tile's position follows the tiles of all earlier pages; the window sees one row per page.
+    pages = products.groupBy("snapshot_date", "page_id").agg(F.max("tile_no").alias("_tiles"))
+    earlier = Window.partitionBy("snapshot_date").orderBy("page_id")
+    pages = pages.withColumn("_before", F.sum("_tiles").over(earlier) - F.col("_tiles"))
+    placed = products.join(pages, ["snapshot_date", "page_id"])
+    position = (F.col("_before") + F.col("tile_no")).cast("int")
+    return placed.select(
         "product_id", "name", "category", "link", "image_link", "product_ts",
         position.alias("position"), "snapshot_date", wall_clock(loaded_at).alias("loaded_at"),
     )
@@ -72,6 +71,13 @@ def staged_stock(cart_pages: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     )
 
 
+def dates_without_counts(variants: DataFrame, stock: DataFrame) -> list[dt.date]:
+    """Dates of the run's variants on which no stock count links to a variant."""
+    counted = stock.select("snapshot_date", "variant_id", F.lit(1).alias("_counted")).distinct()
+    linked = variants.join(counted, ["snapshot_date", "variant_id"], "left").groupBy("snapshot_date").agg(F.count("_counted").alias("n"))
+    return sorted(r["snapshot_date"] for r in linked.filter("n = 0").collect())
+
+
 def daily_run(
     spark: SparkSession,
     pages: dict[str, DataFrame],
@@ -81,6 +87,9 @@ def daily_run(
 ) -> DataFrame:
     """Collect, stage and refresh; returns the refresh summary (table and row count).
 
+    Dates held back from the sales are named in it, as ``sales_held_back <date>``
+    with the counts that link to no variant.
+
     ``pages`` maps 'listing_pages', 'variant_pages' and 'cart_pages' to the run's
     stored pages; ``earlier`` maps the staged table names to earlier batches.
     """
@@ -96,4 +105,8 @@ def daily_run(
     )
     run = {"product_snap": products, "variant_snap": variants, "stock_snap": stock}
     staged = {name: earlier[name].unionByName(run[name]) for name in run}
-    return refresh_warehouse(spark, staged, warehouse)
+    held = dates_without_counts(variants, stock)
+    summary = refresh_warehouse(spark, staged, warehouse, sales_without=tuple(held))
+    counts = {r["snapshot_date"]: r["count"] for r in stock.groupBy("snapshot_date").count().collect()}
+    rows = [(f"sales_held_back {day.isoformat()}", counts.get(day, 0)) for day in held]
+    return summary.unionByName(spark.createDataFrame(rows, "table_name string, rows bigint"))

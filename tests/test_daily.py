@@ -5,6 +5,7 @@ import os
 
 import oracle
 from stockroom.operators import bronze, extract
+from stockroom.operators import sales as inferred
 from stockroom.plans import daily
 from stockroom.sources.staged import read_staged
 from stockroom.sources.store import Warehouse
@@ -26,3 +27,15 @@ def test_daily_run_adds_the_collected_run(spark, data_dir, scratch):
     assert {dt.date(2024, 2, 14), dt.date(2024, 2, 15)} <= dates
     linked = wh.read("history").filter("snapshot_date >= date'2024-02-14' AND variant_id IS NOT NULL").count()
     assert linked > 0
+    held = [n for n in summary if n.startswith("sales_held_back")]
+    assert held == ["sales_held_back 2024-02-14", "sales_held_back 2024-02-15"]
+    sales = wh.read("sales")
+    assert sales.filter("snapshot_date >= date'2024-02-14'").count() == 0
+    assert oracle.normalize(sales.collect()) == oracle.normalize(oracle.duck(root, inferred.INFERRED_SALES_SQL))
+
+
+def test_dates_with_linked_counts_are_not_held_back(spark):
+    day, other = dt.date(2024, 2, 14), dt.date(2024, 2, 15)
+    variants = spark.createDataFrame([(day, "v1"), (day, "v2"), (other, "v3")], "snapshot_date date, variant_id string")
+    stock = spark.createDataFrame([(day, "v1"), (other, "elsewhere")], "snapshot_date date, variant_id string")
+    assert daily.dates_without_counts(variants, stock) == [other]
