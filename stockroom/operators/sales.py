@@ -46,14 +46,14 @@ def restock_units_by_category_day(history: DataFrame) -> DataFrame:
 
     The mirror of inferred sales over the same (name, size) series, with null
     counts as 0: a rise from the previous observation counts as restocked units
-    on the later row's date.  A first sighting counts its whole count, since
-    the series starts from nothing.  Only groups with a rise have a row.
+    on the later row's date.  A first sighting has nothing to rise from and does
+    not count.  Only groups with a rise have a row.
     """
     h = history.select("name", "size", "product_ts", "snapshot_date", "variant_id", "product_id",
                        "stock_count", "category")
     prev = history_series_previous(h, ["stock_count"])
     rise = F.coalesce(F.col("stock_count"), F.lit(0)) - F.coalesce(F.col("prev_stock_count"), F.lit(0))
-    rows = prev.withColumn("_rise", rise).filter(F.col("_rise") > 0)
+    rows = prev.withColumn("_rise", rise).filter(F.col("has_prev") & (F.col("_rise") > 0))
     agg = rows.groupBy("category", "snapshot_date").agg(F.sum("_rise").cast("bigint").alias("units_restocked"))
     return agg.select(
         "category",
@@ -330,14 +330,14 @@ SELECT year, month, rank, name, size, total_units, total_revenue FROM ranked WHE
 """
 
 RESTOCK_UNITS_BY_CATEGORY_DAY_SQL = HISTORY_CTES + """, prev AS (
-  SELECT category, snapshot_date, stock_count,
-    lag(stock_count) OVER (PARTITION BY name, size
-      ORDER BY snapshot_date, product_ts, variant_id NULLS FIRST, product_id NULLS FIRST, stock_count NULLS FIRST) AS prev_count
+  SELECT category, snapshot_date, stock_count, lag(stock_count) OVER series AS prev_count, row_number() OVER series AS place
   FROM history
+  WINDOW series AS (PARTITION BY name, size
+    ORDER BY snapshot_date, product_ts, variant_id NULLS FIRST, product_id NULLS FIRST, stock_count NULLS FIRST)
 )
 SELECT category, CAST(day(snapshot_date) AS INTEGER) AS day, CAST(month(snapshot_date) AS INTEGER) AS month,
   CAST(year(snapshot_date) AS INTEGER) AS year,
   CAST(sum(coalesce(stock_count, 0) - coalesce(prev_count, 0)) AS BIGINT) AS units_restocked
-FROM prev WHERE coalesce(stock_count, 0) - coalesce(prev_count, 0) > 0
+FROM prev WHERE place > 1 AND coalesce(stock_count, 0) - coalesce(prev_count, 0) > 0
 GROUP BY category, snapshot_date
 """
