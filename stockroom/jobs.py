@@ -729,27 +729,3 @@ SELECT 'product' AS entity, (SELECT d FROM d) AS snapshot_date, count(*) AS rows
 UNION ALL SELECT 'variant', (SELECT d FROM d), count(*) FROM bronze_variant WHERE snapshot_date = (SELECT d FROM d)
 UNION ALL SELECT 'stock', (SELECT d FROM d), count(*) FROM bronze_stock WHERE snapshot_date = (SELECT d FROM d)
 """
-
-REFRESH_WAREHOUSE_SQL = sl.SALES_CTES + """, cur AS (SELECT max(snapshot_date) AS d FROM history),
-cmp AS (
-  SELECT t1.status AS status_now, t2.status AS status_before
-  FROM history t1
-  LEFT JOIN (SELECT * FROM history WHERE snapshot_date = (SELECT d - INTERVAL 3 DAY FROM cur)) t2
-    ON t2.name = t1.name AND t2.size = t1.size
-  WHERE t1.snapshot_date = (SELECT d FROM cur)
-)
-SELECT 'bronze_product' AS table_name, count(*) AS rows FROM bronze_product
-UNION ALL SELECT 'bronze_variant', count(*) FROM bronze_variant
-UNION ALL SELECT 'bronze_stock', count(*) FROM bronze_stock
-UNION ALL SELECT 'history', count(*) FROM history
-UNION ALL SELECT 'sales', count(*) FROM sales
-UNION ALL SELECT 'unavailable', count(*) FROM history WHERE status IS NOT NULL AND NOT contains(lower(status), 'in stock')
-UNION ALL SELECT 'restocked', count(*) FROM cmp WHERE contains(lower(status_now), 'in stock') AND status_before IS NOT NULL
-  AND NOT contains(lower(status_before), 'in stock')
-UNION ALL SELECT 'sold_out', count(*) FROM cmp WHERE NOT contains(lower(status_now), 'in stock') AND contains(lower(status_before), 'in stock')
-UNION ALL SELECT 'new_arrivals', count(*) FROM cmp WHERE contains(lower(status_now), 'in stock') AND status_before IS NULL
-UNION ALL SELECT 'revenue_by_category_month', count(*) FROM (SELECT DISTINCT category, year(snapshot_date), month(snapshot_date) FROM sales)
-UNION ALL SELECT 'revenue_by_category_day', count(*) FROM (SELECT DISTINCT category, snapshot_date FROM sales)
-UNION ALL SELECT 'revenue_by_size_month', count(*) FROM (SELECT DISTINCT size, year(snapshot_date), month(snapshot_date) FROM sales)
-UNION ALL SELECT 'revenue_by_size_day', count(*) FROM (SELECT DISTINCT size, snapshot_date FROM sales)
-"""

@@ -239,54 +239,6 @@ UNAVAILABLE_VARIANTS_SQL = HISTORY_CTES + (
     "SELECT * FROM history WHERE status IS NOT NULL AND NOT contains(lower(status), 'in stock')"
 )
 
-_COMPARE_CTES = HISTORY_CTES + """, cur AS (SELECT max(snapshot_date) AS d FROM history),
-cmp AS (
-  SELECT t1.name, t1.product_ts, t1.category, t2.status AS status_before, t1.status AS status_now,
-         t1.link, t1.image_link, t1.price, t1.size, t1.height, t1.width
-  FROM history t1
-  LEFT JOIN (SELECT * FROM history WHERE snapshot_date = (SELECT d - INTERVAL 3 DAY FROM cur)) t2
-    ON t2.name = t1.name AND t2.size = t1.size
-  WHERE t1.snapshot_date = (SELECT d FROM cur)
-)
-"""
-
-COMPARE_SNAPSHOTS_SQL = _COMPARE_CTES + "SELECT * FROM cmp"
-
-_CHANGE_SELECT = (
-    "SELECT name, size, status_now, category, status_before, link, image_link, price, height, width FROM cmp "
-)
-RESTOCKED_SQL = _COMPARE_CTES + _CHANGE_SELECT + (
-    "WHERE contains(lower(status_now), 'in stock') AND status_before IS NOT NULL "
-    "AND NOT contains(lower(status_before), 'in stock')"
-)
-SOLD_OUT_SQL = _COMPARE_CTES + _CHANGE_SELECT + (
-    "WHERE NOT contains(lower(status_now), 'in stock') AND contains(lower(status_before), 'in stock')"
-)
-NEW_ARRIVALS_SQL = _COMPARE_CTES + _CHANGE_SELECT + (
-    "WHERE contains(lower(status_now), 'in stock') AND status_before IS NULL"
-)
-
-AVAILABILITY_CHANGES_SQL = _COMPARE_CTES + """
-SELECT 'restocked' AS change, name, size, price, category FROM cmp
-WHERE contains(lower(status_now), 'in stock') AND status_before IS NOT NULL AND NOT contains(lower(status_before), 'in stock')
-UNION ALL
-SELECT 'sold_out', name, size, price, category FROM cmp
-WHERE NOT contains(lower(status_now), 'in stock') AND contains(lower(status_before), 'in stock')
-UNION ALL
-SELECT 'new', name, size, price, category FROM cmp
-WHERE contains(lower(status_now), 'in stock') AND status_before IS NULL
-"""
-
-COMPARE_WITH_NEAREST_BASELINE_SQL = HISTORY_CTES + """, cur AS (SELECT max(snapshot_date) AS d FROM history),
-base AS (SELECT max(snapshot_date) AS b FROM history WHERE snapshot_date <= (SELECT d - INTERVAL 3 DAY FROM cur))
-SELECT t1.name, t1.product_ts, t1.category, t2.status AS status_before, t1.status AS status_now,
-       t1.link, t1.image_link, t1.price, t1.size, t1.height, t1.width, (SELECT b FROM base) AS baseline_date
-FROM history t1
-LEFT JOIN (SELECT * FROM history WHERE snapshot_date = (SELECT b FROM base)) t2
-  ON t2.name = t1.name AND t2.size = t1.size
-WHERE t1.snapshot_date = (SELECT d FROM cur)
-"""
-
 _DAY_STATES_CTES = HISTORY_CTES + """, per_day AS (
   SELECT name, size, snapshot_date,
     CASE WHEN bool_or(contains(lower(status), 'in stock')) THEN 'in'
