@@ -32,6 +32,11 @@ INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_tokens", "<u8")])
 #: A task keeps the ids of so many distinct words at a time.
 KEPT_WORDS = 400_000
 
+#: Runs that a tokenizer with word ends encodes apart, and what it may cut otherwise: apostrophes, special tokens, and
+#: letters whose form can change before encoding.
+RUNS = r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+UNEVEN = r"'|<\||[^\x21-\x7E\x{A1}-\x{AC}\x{AE}-\x{12F}\x{131}-\x{17F}\x{2010}-\x{2027}]"
+
 
 def masked(data: bytes) -> int:
     """CRC-32 turned and shifted, so that checksums of data that holds checksums stay sound."""
@@ -69,12 +74,29 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.size = self.tokenizer.get_vocab_size()
+        self.closes = np.zeros(self.size, bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
         self.words = pa.array([], pa.string())
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _encode_words(self, words: pa.Array, runs: np.ndarray, even: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has; ``runs`` are the parts that each is encoded in.
+
+        Encoding words as one text is much faster than one by one. A tokenizer with word ends marks the last id of
+        each run of letters or marks and of each digit, which tells where a word's ids stop. Where the marks do not
+        add up, as with contractions, words are encoded singly.
+        """
+        if even and self.closes.any():
+            ids = np.array(self.tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False).ids, np.uint32)
+            last = np.flatnonzero(self.closes[ids])
+            if len(last) == runs.sum() and runs.all():
+                return ids, np.diff(last[np.cumsum(runs) - 1] + 1, prepend=0)
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        return np.array([i for ids in encoded for i in ids], np.uint32), np.array([len(ids) for ids in encoded], np.int64)
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text closed by ``end_id``, and the offsets of the texts in them."""
         words, offsets = split_words(texts)
@@ -82,11 +104,17 @@ class WordEncoder:
         if len(self.words) > KEPT_WORDS:
             self._forget()
         new = distinct.filter(pc.invert(pc.is_in(distinct, self.words)))
+        fresh, sizes = [], []
         if len(new):
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.uint32, lengths.sum())])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+            runs = pc.count_substring_regex(new, RUNS).to_numpy(zero_copy_only=False)
+            uneven = pc.match_substring_regex(new, UNEVEN).to_numpy(zero_copy_only=False)
+            for first in range(0, len(new), 500):
+                part = slice(first, first + 500)
+                ids, lengths = self._encode_words(new[part], runs[part], not uneven[part].any())
+                fresh.append(ids)
+                sizes.append(lengths)
+            self.ids = np.concatenate([self.ids, *fresh])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
             self.words = pa.concat_arrays([self.words, new])
         known = pc.index_in(distinct, self.words).to_numpy(zero_copy_only=False)[codes] if len(codes) else codes
         first, size = self.ends[known], self.ends[known + 1] - self.ends[known]
