@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stockroom.operators import approx, availability as av, bronze, extract, identity, kpis, models, quality
 from stockroom.operators import history as hist, reports, sales as sl
+from stockroom.sources.sql import query_tables
 from stockroom.sources.staged import read_staged
 from stockroom.streaming import listing as stream_listing, probes as stream_probes
 from stockroom.streaming import snapshots as stream_snapshots, sources as stream_sources
@@ -269,6 +270,17 @@ def catalog_search(spark: SparkSession, root: str) -> DataFrame:
     return reports.catalog_search(latest_history(spark, root)[0])
 
 
+def search_choices(spark: SparkSession, root: str) -> DataFrame:
+    """What each choice of category and status finds in the newest snapshot."""
+    return reports.search_choices(latest_history(spark, root)[0])
+
+
+def variant_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """First listing, first stock-out, last sighting and total units of every name and size."""
+    history = materialized_history(spark, root)
+    return kpis.variant_lifecycle(history, sl.inferred_sales(history))
+
+
 def price_bounds(spark: SparkSession, root: str) -> DataFrame:
     return reports.price_bounds(latest_history(spark, root)[0])
 
@@ -504,6 +516,16 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_plan.refresh_warehouse(spark, root, Warehouse.for_input(spark, root))
 
 
+def ad_hoc_sql(
+    spark: SparkSession, root: str, statement: str = "SELECT * FROM history WHERE snapshot_date = DATE'2024-01-30'"
+) -> DataFrame:
+    """Answer a query over the stored warehouse tables, which are built first where they are missing."""
+    wh = Warehouse.for_input(spark, root)
+    if not all(wh.exists(name) for name in warehouse_plan.REFRESH_TABLES):
+        refresh_warehouse(spark, root)
+    return query_tables(spark, {name: wh.read(name) for name in warehouse_plan.REFRESH_TABLES}, statement)
+
+
 def export_daily_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the newest day's bronze rows of each entity as dated CSV folders in the warehouse."""
     p, v, s = bronze_tables(spark, root)

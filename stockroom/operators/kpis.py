@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.status import in_stock
+from stockroom.operators.availability import day_states
 from stockroom.operators.availability import resolve_as_of
 from stockroom.operators.history import HISTORY_CTES, snapshot_on
 from stockroom.operators.sales import SALES_CTES
@@ -25,6 +26,21 @@ def _key_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(r, cond, how).drop("_r_name", "_r_size")
 
 
+def variant_lifecycle(history: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per name and size: first listing, first day out of stock, last sighting and all inferred units.
+
+    The three inputs are stacked and aggregated once, so each is read once and nulls in a key equal each other.
+    """
+    none = F.lit(None).cast("date")
+    listed = history.select("name", "size", F.col("snapshot_date").alias("_listed"), none.alias("_out"), F.lit(0).alias("_units"))
+    out = day_states(history).filter(F.col("state") == "out").select("name", "size", none, "snapshot_date", F.lit(0))
+    sold = sales.select("name", "size", none, none, "units_sold")
+    return listed.union(out).union(sold).groupBy("name", "size").agg(
+        F.min("_listed").alias("first_listed"), F.min("_out").alias("first_stockout"),
+        F.max("_listed").alias("last_seen"), F.sum("_units").cast("bigint").alias("total_units"),
+    )
+
+
 def days_of_cover(history: DataFrame, sales: DataFrame, as_of=None, window: int = 7) -> DataFrame:
     """Days current stock lasts at the sales rate of the last ``window`` days, per key."""
     day = resolve_as_of(history, as_of)

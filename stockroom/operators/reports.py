@@ -53,6 +53,19 @@ def catalog_search(
     )
 
 
+def search_choices(history: DataFrame) -> DataFrame:
+    """Matches and price range of the catalogue search for every category and status, null standing for any.
+
+    Rows without a category or status can't be picked by it and count under 'any' only.
+    """
+    choices = catalog_search(history).cube("category", "status").agg(
+        F.count(F.lit(1)).alias("matches"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+        F.grouping("category").alias("_any_category"), F.grouping("status").alias("_any_status"),
+    )
+    picked = lambda c: F.col(c).isNotNull() | (F.col(f"_any_{c}") == 1)
+    return choices.filter(picked("category") & picked("status")).drop("_any_category", "_any_status")
+
+
 def price_bounds(history: DataFrame) -> DataFrame:
     """Least and greatest price of the newest snapshot, rounded down to integers."""
     latest = latest_snapshot(history)
