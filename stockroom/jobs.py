@@ -83,9 +83,36 @@ def materialized_history(spark: SparkSession, root: str) -> DataFrame:
     return history_of(spark, root).checkpoint()
 
 
+def series_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history's columns for comparing consecutive observations, checkpointed.
+
+    Such comparisons read the history in two branches; this way it is joined once.
+    """
+    return history_of(spark, root).select(*sl.SERIES_COLUMNS).checkpoint()
+
+
 def sales_of(spark: SparkSession, root: str) -> DataFrame:
-    """Lazy inferred sales over the whole history of ``root``."""
-    return sl.inferred_sales(history_of(spark, root))
+    """Inferred sales over the whole history of ``root``."""
+    return sl.inferred_sales(series_history(spark, root))
+
+
+def days_before(day: dt.date | None, days: int) -> dt.date | None:
+    """The date so many days earlier; none where there is no date, as with empty tables."""
+    return day - dt.timedelta(days=days) if day else None
+
+
+def newest_unavailable(spark: SparkSession, root: str) -> DataFrame:
+    """Unavailable rows of the newest date that has any.
+
+    Dates are tried from the newest backwards, so usually one date is read.
+    """
+    day = staged_latest_date(spark, root)
+    while day:
+        rows = av.unavailable(history_of(spark, root, [day]))
+        if not rows.isEmpty():
+            return rows
+        day = staged_latest_date(spark, root, upto=days_before(day, 1))
+    return av.unavailable(history_of(spark, root, []))
 
 
 # ----------------------------------------------------------------------------- bronze
@@ -217,12 +244,12 @@ def stockout_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 def returning_options(spark: SparkSession, root: str) -> DataFrame:
     """Statuses promising a return among the newest unavailable rows."""
-    return av.returning_options(av.unavailable(history_of(spark, root)))
+    return av.returning_options(newest_unavailable(spark, root))
 
 
 def returning_variants(spark: SparkSession, root: str) -> DataFrame:
     """Newest unavailable variants with the first returning status (by code point)."""
-    unavail = av.unavailable(history_of(spark, root))
+    unavail = newest_unavailable(spark, root)
     first = av.returning_options(unavail).first()
     status = first["status"] if first else ""
     return av.returning_variants(unavail, status)
@@ -238,19 +265,19 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_on_date(spark: SparkSession, root: str) -> DataFrame:
     """History rows of the date one week before the newest snapshot."""
-    day = staged_latest_date(spark, root) - dt.timedelta(days=7)
+    day = days_before(staged_latest_date(spark, root), 7)
     return hist.snapshot_on(history_of(spark, root, [day]), day)
 
 
 def snapshot_preview(spark: SparkSession, root: str) -> DataFrame:
     """First twenty rows, in a fixed order, of the date one week before the newest snapshot."""
-    day = staged_latest_date(spark, root) - dt.timedelta(days=7)
+    day = days_before(staged_latest_date(spark, root), 7)
     return hist.snapshot_preview(history_of(spark, root, [day]), day, 20)
 
 
 def snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
     """The inventory as it stood twelve days before the newest snapshot."""
-    day = staged_latest_date(spark, root) - dt.timedelta(days=12)
+    day = days_before(staged_latest_date(spark, root), 12)
     snapshot = staged_latest_date(spark, root, upto=day)
     return hist.snapshot_on(history_of(spark, root, [snapshot]), snapshot)
 
@@ -258,7 +285,7 @@ def snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """Keys inserted, deleted or updated over the last week of snapshots."""
     end = staged_latest_date(spark, root)
-    start = end - dt.timedelta(days=7)
+    start = days_before(end, 7)
     return hist.snapshot_changes(history_of(spark, root, [start, end]), start, end)
 
 
@@ -325,9 +352,9 @@ def variant_series(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_on_day(spark: SparkSession, root: str) -> DataFrame:
     """Units and revenue by category on the newest day with sales."""
-    s = sales_of(spark, root)
-    day = hist.latest_date(s)
-    return sl.revenue_on_day(sl.revenue_by_category_day(s), "category", day)
+    daily = sl.revenue_by_category_day(sales_of(spark, root)).checkpoint()
+    day = daily.agg(F.max(F.make_date("year", "month", "day")).alias("d")).first()["d"]
+    return sl.revenue_on_day(daily, "category", day)
 
 
 def revenue_share_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -348,15 +375,15 @@ def top_variants_by_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def restock_units_by_category_day(spark: SparkSession, root: str) -> DataFrame:
     """Units returned to stock per category and day, the supply-side mirror of inferred sales."""
-    return sl.restock_units_by_category_day(history_of(spark, root))
+    return sl.restock_units_by_category_day(series_history(spark, root))
 
 
 def price_change_log(spark: SparkSession, root: str) -> DataFrame:
-    return sl.price_change_log(history_of(spark, root))
+    return sl.price_change_log(series_history(spark, root))
 
 
 def status_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return sl.status_transition_matrix(history_of(spark, root))
+    return sl.status_transition_matrix(series_history(spark, root))
 
 
 # ----------------------------------------------------------------------------- indicators

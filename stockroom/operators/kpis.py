@@ -47,7 +47,7 @@ def days_of_cover(history: DataFrame, sales: DataFrame, as_of=None, window: int
     on_hand = snapshot_on(history, day).groupBy("name", "size").agg(
         F.sum(F.coalesce("stock_count", F.lit(0))).cast("bigint").alias("on_hand")
     )
-    start = day - dt.timedelta(days=window)
+    start = day - dt.timedelta(days=window) if day else None
     recent = sales.filter((F.col("snapshot_date") > F.lit(start)) & (F.col("snapshot_date") <= F.lit(day)))
     units = recent.groupBy("name", "size").agg(F.sum("units_sold").cast("bigint").alias("units_window"))
     j = _key_join(on_hand, units, "left").withColumn("units_window", F.coalesce("units_window", F.lit(0)).cast("bigint"))

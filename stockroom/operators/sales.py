@@ -19,6 +19,10 @@ from stockroom.operators.series import history_series_previous
 
 DIMENSIONS = ("category", "size")
 
+# History columns that comparisons between consecutive observations read.
+SERIES_COLUMNS = ("name", "size", "product_ts", "snapshot_date", "variant_id", "product_id",
+                  "stock_count", "price", "category", "status")
+
 
 def previous_stock(history: DataFrame) -> DataFrame:
     """Each history row with the stock count of the previous observation of its (name, size)."""

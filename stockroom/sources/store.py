@@ -1,7 +1,9 @@
 """The warehouse: bronze, silver and gold tables stored as Parquet folders.
 
 Derived tables are replaced in full on every refresh (an empty result still
-replaces the old rows).  Bronze tables are partitioned by ``snapshot_date`` and
+replaces the old rows).  Each alternates between two folders: a new copy counts
+from the moment it is complete, and a failed write leaves the last complete copy
+in use.  Bronze tables are partitioned by ``snapshot_date`` and
 written with dynamic partition overwrite, so loading a date again replaces that
 date and leaves every other date untouched.
 """
@@ -19,6 +21,9 @@ from stockroom import schemas
 # Session setting naming the warehouse folder; it should be a shared folder on a cluster.
 WAREHOUSE_CONF = "spark.stockroom.warehouse"
 
+# The two folders that the copies of a replaced table are written to in turn.
+COPIES = ("copy-a", "copy-b")
+
 
 def warehouse_root(spark: SparkSession) -> str:
     """The warehouse folder: the session's ``spark.stockroom.warehouse`` if set,
@@ -30,8 +35,10 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def area_name(input_root: str) -> str:
-    """A stable folder name for the warehouse built from one input folder."""
-    absolute = os.path.abspath(input_root.rstrip("/"))
+    """A stable folder name for the warehouse built from one input folder or storage address."""
+    absolute = input_root.rstrip("/")
+    if ":/" not in absolute:
+        absolute = os.path.abspath(absolute)
     digest = hashlib.sha1(absolute.encode()).hexdigest()[:10]
     return f"{os.path.basename(absolute)}-{digest}"
 
@@ -51,22 +58,39 @@ class Warehouse:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def _current_copy(self, name: str) -> str | None:
+        """The copy of a replaced table that was completed last, by the marker Spark leaves on success."""
+        completed = []
+        for copy in COPIES:
+            marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{copy}/_SUCCESS")
+            files = marker.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            if files.exists(marker):
+                completed.append((files.getFileStatus(marker).getModificationTime(), copy))
+        return max(completed)[1] if completed else None
+
+    def _stored_path(self, name: str) -> str:
+        copy = self._current_copy(name)
+        return os.path.join(self.path(name), copy) if copy else self.path(name)
+
     def read(self, name: str, ddl: str | None = None) -> DataFrame:
         """Scan a stored table with its schema, so that an empty table reads back too."""
         ddl = ddl or schemas.TABLES[name]
-        reader = self.spark.read.schema(schemas.struct_of(ddl))
+        reader, path = self.spark.read.schema(schemas.struct_of(ddl)), self._stored_path(name)
         if name in schemas.PARTITIONED_BY_DATE or name in schemas.DERIVED_BY_DATE:
-            reader = reader.option("basePath", self.path(name))
-        return reader.parquet(self.path(name)).select(*schemas.column_names(ddl))
+            reader = reader.option("basePath", path)
+        return reader.parquet(path).select(*schemas.column_names(ddl))
 
     def replace(self, name: str, df: DataFrame, ddl: str | None = None) -> DataFrame:
-        """Overwrite a derived table with ``df``, even when it has no rows; return the stored table.
+        """Replace a derived table by ``df``, even when it has no rows; return the stored table.
 
+        The rows go to the folder not in use, so ``df`` may read the table itself,
+        and the table stays as it was if the write fails.
         Tables listed in ``schemas.DERIVED_BY_DATE`` are stored partitioned by
         date (all partitions replaced), range-partitioned so that a large date
         spreads over many tasks.
         """
         ddl = ddl or schemas.TABLES.get(name)
+        path = os.path.join(self.path(name), COPIES[self._current_copy(name) == COPIES[0]])
         if ddl is not None:
             df = df.select(*[df[c].cast(f.dataType) for c, f in zip(schemas.column_names(ddl), schemas.struct_of(ddl).fields)])
         if name in schemas.DERIVED_BY_DATE:
@@ -76,10 +100,10 @@ class Warehouse:
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "static")
                 .partitionBy("snapshot_date")
-                .parquet(self.path(name))
+                .parquet(path)
             )
         else:
-            df.write.mode("overwrite").parquet(self.path(name))
+            df.write.mode("overwrite").parquet(path)
         return self.read(name, ddl or _ddl_of(df))
 
     def append_snapshots(
@@ -107,7 +131,7 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         """Whether a table has been written (its folder holds a readable dataset)."""
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.parquet(self._stored_path(name)).schema
             return True
         except AnalysisException:
             return False
