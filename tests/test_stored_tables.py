@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroom import jobs
+from stockroom.plans.incremental import SnapshotStore
 from stockroom.plans.warehouse import IntegrityError, refresh_warehouse
+from stockroom.sources.staged import read_staged
 from stockroom.sources.store import Warehouse, area_name
 
 STAGED = ("product_snap", "variant_snap", "stock_snap")
@@ -50,3 +52,22 @@ def test_strict_refresh_stops_before_loading_repeated_ids(spark, data_dir, scrat
     with pytest.raises(IntegrityError, match="product_repeated_ids"):
         refresh_warehouse(spark, staged, store, strict=True)
     assert not store.exists("bronze_product")
+
+
+def test_loads_are_complete_after_a_stop_while_registering_them(spark, data_dir, scratch):
+    rows = read_staged(spark, f"{data_dir}/sf0.001", "product_snap")
+    dates = [r["snapshot_date"] for r in rows.select("snapshot_date").distinct().orderBy("snapshot_date").limit(4).collect()]
+    first, second = rows.filter(F.col("snapshot_date").isin(dates[:2])), rows.filter(F.col("snapshot_date").isin(dates[2:]))
+    SnapshotStore(spark, Warehouse(spark, scratch)).apply("product", first)
+
+    class Stopped(Warehouse):
+        def replace(self, name, df, ddl=None):
+            stop = F.raise_error(F.lit("stopped on purpose")).cast("date")
+            return super().replace(name, df.withColumn("snapshot_date", stop), ddl)
+
+    with pytest.raises(Exception, match="stopped on purpose"):
+        SnapshotStore(spark, Stopped(spark, scratch)).apply("product", second)
+    restarted = SnapshotStore(spark, Warehouse(spark, scratch))
+    restarted.apply("product", second)
+    registered = restarted.summary().filter("table_name = 'product' and rows > 0").collect()
+    assert sorted(r["snapshot_date"] for r in registered) == dates
