@@ -16,6 +16,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,15 @@ from stockroom.llm.text import shared_folder, slices, split_words, word_codes
 
 LENGTH, CHECK = "<Q", "<I"  # of a record's length in bytes, and of each checksum
 INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_tokens", "<u8")])
-#: A task keeps the ids of so many distinct words at a time.
-KEPT_WORDS = 400_000
+#: A worker keeps the ids of so many distinct words at a time.
+KEPT_WORDS = 800_000
 
+#: Text that a task encodes at a time.
+SLICE_BYTES = 8 << 20
+
+#: Words of Latin letters alone, and the marks that may follow one: such a word is encoded in lower case, without its mark.
+PLAIN = r"^[a-z\x{DF}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{17F}]+$"
+MARKS = ".,;:!?"
 #: Runs that a tokenizer with word ends encodes apart, and what it may cut otherwise: apostrophes, special tokens, and
 #: letters whose form can change before encoding.
 RUNS = r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -65,65 +72,119 @@ def open_store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), os.path.abspath(folder))
 
 
+def ranges(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all ranges ``first`` to ``first + size`` in a row, and the offset of each range in them."""
+    to = np.concatenate([[0], np.cumsum(size)])
+    return np.arange(to[-1]) + np.repeat(first - to[:-1], size), to
+
+
 class WordEncoder:
     """Ids of whole texts from the ids of their words, for tokenizers that never join what white space parts."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.size = self.tokenizer.get_vocab_size()
         self.closes = np.zeros(self.size, bool)
         self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        # the same model without the search for runs, which takes half of the time and finds nothing in plain words
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        marks = [self._ids(self.tokenizer, mark) for mark in MARKS]
+        self.splits_marks = self.closes.any() and all(len(ids) == 1 for ids in marks) and all(
+            np.array_equal(self._ids(self.tokenizer, "\xc9Ta" + mark), np.append(self._ids(self.letters, "\xe9ta"), ids))
+            for mark, ids in zip(MARKS, marks, strict=True))
+        self.marks = np.concatenate(marks)
         self._forget()
 
     def _forget(self) -> None:
         self.words = pa.array([], pa.string())
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _encode_words(self, words: pa.Array, runs: np.ndarray, even: bool) -> tuple[np.ndarray, np.ndarray]:
+    @staticmethod
+    def _ids(tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _encode_words(self, words: pa.Array, runs: np.ndarray, tokenizer) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and how many each has; ``runs`` are the parts that each is encoded in.
 
         Encoding words as one text is much faster than one by one. A tokenizer with word ends marks the last id of
         each run of letters or marks and of each digit, which tells where a word's ids stop. Where the marks do not
-        add up, as with contractions, words are encoded singly.
+        add up, or without a ``tokenizer`` for joined words, as with contractions, words are encoded singly.
         """
-        if even and self.closes.any():
-            ids = np.array(self.tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False).ids, np.uint32)
+        if tokenizer is not None and self.closes.any():
+            ids = self._ids(tokenizer, " ".join(words.to_pylist()))
             last = np.flatnonzero(self.closes[ids])
             if len(last) == runs.sum() and runs.all():
                 return ids, np.diff(last[np.cumsum(runs) - 1] + 1, prepend=0)
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
         return np.array([i for ids in encoded for i in ids], np.uint32), np.array([len(ids) for ids in encoded], np.int64)
 
+    def _learn(self, words: pa.Array, plain: bool) -> None:
+        """Encode new words and keep their ids after those of the words known so far."""
+        runs, uneven = np.ones(len(words), np.int64), np.zeros(len(words), bool)
+        if not plain:
+            runs = pc.count_substring_regex(words, RUNS).to_numpy(zero_copy_only=False)
+            uneven = pc.match_substring_regex(words, UNEVEN).to_numpy(zero_copy_only=False)
+        fresh, sizes = [], []
+        for first in range(0, len(words), 500):
+            some = slice(first, first + 500)
+            joined = self.letters if plain else None if uneven[some].any() else self.tokenizer
+            ids, lengths = self._encode_words(words[some], runs[some], joined)
+            fresh.append(ids)
+            sizes.append(lengths)
+        self.ids = np.concatenate([self.ids, *fresh])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
+        self.words = pa.concat_arrays([self.words, words])
+
+    def _distinct_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words in a row, and the offsets of the words in them."""
+        stems = pc.utf8_lower(words)
+        bare = pc.ascii_rtrim(stems, characters=MARKS)
+        cut = pc.subtract(pc.binary_length(stems), pc.binary_length(bare)).to_numpy(zero_copy_only=False)
+        plain = pc.match_substring_regex(bare, PLAIN).to_numpy(zero_copy_only=False) & (cut <= 1) & self.splits_marks
+        # the sign I with dot and a few others change when lowered; they count as they are written
+        plain &= ~pc.match_substring_regex(words, UNEVEN).to_numpy(zero_copy_only=False)
+        codes, keys = word_codes(pc.if_else(pa.array(plain), bare, words))
+        is_plain = np.zeros(len(keys), bool)
+        is_plain[codes[plain]] = True
+        if len(self.words) > KEPT_WORDS:
+            self._forget()
+        place = pc.fill_null(pc.index_in(keys, self.words), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        for kind in (True, False):
+            new = (place < 0) & (is_plain == kind)
+            place[new] = len(self.words) + np.arange(new.sum())
+            if new.any():
+                self._learn(keys.filter(pa.array(new)), kind)
+        known = place[codes]
+        # each word is its stem's ids and, where a mark was cut off, the mark's id
+        marked = plain & (cut == 1)
+        mark = pc.index_in(pc.utf8_slice_codeunits(words, -1), pa.array(list(MARKS)))
+        mark = np.where(marked, pc.fill_null(mark, 0).to_numpy(zero_copy_only=False), 0)
+        first = np.column_stack([self.ends[known], len(self.ids) + mark]).ravel()
+        size = np.column_stack([self.ends[known + 1] - self.ends[known], marked]).ravel()
+        source, to = ranges(first, size)
+        return np.concatenate([self.ids, self.marks])[source], to[::2]
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text closed by ``end_id``, and the offsets of the texts in them."""
         words, offsets = split_words(texts)
         codes, distinct = word_codes(words)
-        if len(self.words) > KEPT_WORDS:
-            self._forget()
-        new = distinct.filter(pc.invert(pc.is_in(distinct, self.words)))
-        fresh, sizes = [], []
-        if len(new):
-            runs = pc.count_substring_regex(new, RUNS).to_numpy(zero_copy_only=False)
-            uneven = pc.match_substring_regex(new, UNEVEN).to_numpy(zero_copy_only=False)
-            for first in range(0, len(new), 500):
-                part = slice(first, first + 500)
-                ids, lengths = self._encode_words(new[part], runs[part], not uneven[part].any())
-                fresh.append(ids)
-                sizes.append(lengths)
-            self.ids = np.concatenate([self.ids, *fresh])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
-            self.words = pa.concat_arrays([self.words, new])
-        known = pc.index_in(distinct, self.words).to_numpy(zero_copy_only=False)[codes] if len(codes) else codes
-        first, size = self.ends[known], self.ends[known + 1] - self.ends[known]
+        ids, ends = self._distinct_ids(distinct) if len(distinct) else (np.zeros(0, np.uint32), np.zeros(1, np.int64))
+        first, size = ends[codes], ends[codes + 1] - ends[codes]
         # the end id of each text is one more piece, after its last word
         closing = offsets[1:]
-        first, size = np.insert(first, closing, len(self.ids)), np.insert(size, closing, 1)
-        to = np.concatenate([[0], np.cumsum(size)])
-        source = np.arange(to[-1]) + np.repeat(first - to[:-1], size)
-        return np.append(self.ids, np.uint32(end_id))[source], to[np.concatenate([[0], closing + np.arange(1, len(closing) + 1)])]
+        source, to = ranges(np.insert(first, closing, len(ids)), np.insert(size, closing, 1))
+        return np.append(ids, np.uint32(end_id))[source], to[np.concatenate([[0], closing + np.arange(1, len(closing) + 1)])]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, which later tasks find loaded and with the words it knows."""
+    return WordEncoder(path)
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -134,14 +195,14 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()
-        part, encoder = context.partitionId(), WordEncoder(tokenizer_path)
+        part, encoder = context.partitionId(), word_encoder(tokenizer_path)
         width = "<u2" if max(encoder.size, end_id + 1) <= 1 << 16 else "<u4"
         store, path = open_store(folder)
         store.create_dir(path, recursive=True)
         attempt = f"{path}/.{part:06d}-{context.taskAttemptId()}"
         index, offset = [], 0
         with store.open_output_stream(f"{attempt}.rec") as out:
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", SLICE_BYTES):
                 ids, ends = encoder.encode(batch.column("text"), end_id)
                 ids = ids.astype(width)
                 rows = np.zeros(batch.num_rows, INDEX)

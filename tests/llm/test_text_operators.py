@@ -120,6 +120,20 @@ def test_scores_count_every_word(docs, none):
     assert scoring.score_texts(rows, none).count() == rows.count()
 
 
+def test_word_encoder_equals_the_tokenizer_on_odd_words():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), records.WordEncoder(path)
+    texts = ["", None, " one\tOne, ONE. one!! one?! ", "\xc9t\xe9. \xe9t\xe9; e\u0301t\xe9 \u0130stanbul. \u0130 STRASSE\xdf \u017f, \xb5.", "I'm DON'T 's l'll, x..",
+             "<|endoftext|> . ... , 12,3. ab-cd 4.", "\u03a3\u03b1\u03c2 \u0391\u03a3. \ud55c\uae00 \uac00 a\xa0b. x\u200b. \u01c4. \xd7a. \xaa\xba \x85 a\x1cb."]
+    for _ in range(2):  # the second time from words it knows
+        ids, ends = encoder.encode(pa.array(texts, pa.string()), 2)
+        got = [ids[a:b].tolist() for a, b in zip(ends, ends[1:])]
+        assert got == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+
+
 def test_records_round_trip(docs, none):
     from tokenizers import Tokenizer
 
