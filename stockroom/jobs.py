@@ -144,6 +144,11 @@ def inventory_history(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse.for_input(spark, root).replace("history", history_of(spark, root))
 
 
+def catalog_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Store the catalogue's history as periods of unchanged rows; replace the table."""
+    return Warehouse.for_input(spark, root).replace("catalog_periods", hist.catalog_periods(materialized_history(spark, root)))
+
+
 def inferred_sales(spark: SparkSession, root: str) -> DataFrame:
     """Estimate sales from falls in stock; replace the sales table."""
     return Warehouse.for_input(spark, root).replace("sales", sales_of(spark, root))
@@ -242,6 +247,11 @@ def stockout_episodes(spark: SparkSession, root: str) -> DataFrame:
     return av.stockout_episodes(history_of(spark, root))
 
 
+def return_promise_delays(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how soon product sizes come back after each returning status."""
+    return av.return_promise_delays(history_of(spark, root))
+
+
 def returning_options(spark: SparkSession, root: str) -> DataFrame:
     """Statuses promising a return among the newest unavailable rows."""
     return av.returning_options(newest_unavailable(spark, root))
@@ -373,6 +383,11 @@ def top_variants_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     return sl.top_variants_by_revenue(sales_of(spark, root), 10)
 
 
+def sales_net_of_restocks(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per product size and day, also where a restock between two runs hides the sales."""
+    return sl.sales_net_of_restocks(series_history(spark, root), staged(spark, root, "stock_readings"))
+
+
 def restock_units_by_category_day(spark: SparkSession, root: str) -> DataFrame:
     """Units returned to stock per category and day, the supply-side mirror of inferred sales."""
     return sl.restock_units_by_category_day(series_history(spark, root))

@@ -204,6 +204,36 @@ def stockout_episodes(history: DataFrame) -> DataFrame:
     )
 
 
+def return_promise_delays(history: DataFrame) -> DataFrame:
+    """How often and how soon product sizes come back after each status that promises a return.
+
+    A promise is a status other than exactly 'Out of stock' shown on an 'out' day; it is made
+    once per run of 'out' days, on the first day that shows it, and kept if an 'in' day follows.
+    That day also tells the runs of a key apart.
+    """
+    promised = F.when(F.col("status") != "Out of stock", F.col("status"))
+    days = history.groupBy("name", "size", "snapshot_date").agg(
+        F.max(in_stock("status")).alias("_any_in"),
+        F.max(F.col("status").isNotNull()).alias("_any_status"),
+        F.collect_set(promised).alias("_promises"),
+    ).withColumn("_state", day_state(F.col("_any_in"), F.col("_any_status")))
+    from_last = Window.partitionBy("name", "size").orderBy(F.desc("snapshot_date"))
+    back = F.min(F.when(F.col("_state") == "in", F.col("snapshot_date"))).over(from_last)
+    out = days.withColumn("_back", back).filter(F.col("_state") == "out")
+    made = (
+        out.select("name", "size", "snapshot_date", "_back", F.explode("_promises").alias("status"))
+        .groupBy("name", "size", "_back", "status")
+        .agg(F.min("snapshot_date").alias("_made"))
+    )
+    delay = F.datediff("_back", "_made")
+    return made.groupBy("status").agg(
+        F.count(F.lit(1)).alias("promises"),
+        F.count("_back").alias("kept"),
+        F.avg(delay).alias("mean_delay"),
+        F.max(delay).alias("max_delay"),
+    )
+
+
 def availability_alerts(history: DataFrame) -> DataFrame:
     """One row per key and day whose state differs from the key's previous state."""
     states = day_states(history)

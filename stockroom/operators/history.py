@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom import schemas
@@ -76,6 +76,33 @@ def snapshot_preview(history: DataFrame, day: dt.date | str, n: int = 20) -> Dat
     ).limit(n)
 
 
+def catalog_periods(history: DataFrame) -> DataFrame:
+    """The catalogue as periods over which a listing, with all its values, stayed the same.
+
+    ``copies`` alike rows were listed in every snapshot from ``valid_from`` to ``valid_to``, so
+    repeating each row ``copies`` times for each of those snapshots gives the catalogue back. A
+    changed number of copies starts a new period; days without a snapshot do not.
+    """
+    values = [c for c in schemas.column_names(schemas.CATALOG_PERIODS) if c in history.columns]
+    counted = history.groupBy(*values, "snapshot_date").agg(F.count(F.lit(1)).alias("copies"))
+    dates = history.select(F.col("snapshot_date").alias("_date")).distinct()
+    calendar = Window.orderBy("_date")  # one row per day
+    dates = dates.select(
+        "_date",
+        F.row_number().over(calendar).alias("_no"),
+        F.lead("_date").over(calendar).isNull().alias("_newest"),
+    )
+    placed = counted.join(dates, F.col("snapshot_date") == F.col("_date"))
+    alike = Window.partitionBy(*values, "copies").orderBy("_no")
+    runs = placed.withColumn("_run", F.col("_no") - F.row_number().over(alike))
+    periods = runs.groupBy(*values, "copies", "_run").agg(
+        F.min("snapshot_date").alias("valid_from"),
+        F.max("snapshot_date").alias("valid_to"),
+        F.max("_newest").alias("is_current"),
+    )
+    return periods.select(*schemas.column_names(schemas.CATALOG_PERIODS))
+
+
 def snapshot_changes(history: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Keys (name, size) inserted, deleted, updated or unchanged between two snapshots.
 

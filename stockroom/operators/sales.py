@@ -19,6 +19,9 @@ from stockroom.operators.series import history_series_previous
 
 DIMENSIONS = ("category", "size")
 
+# The highest count a cart shows; it stands for that many or more.
+COUNT_CAP = 999
+
 # History columns that comparisons between consecutive observations read.
 SERIES_COLUMNS = ("name", "size", "product_ts", "snapshot_date", "variant_id", "product_id",
                   "stock_count", "price", "category", "status")
@@ -45,6 +48,48 @@ def inferred_sales(history: DataFrame) -> DataFrame:
     return out.select(*schemas.column_names(schemas.SALES))
 
 
+def reading_summaries(stock_readings: DataFrame) -> DataFrame:
+    """Per variant: first and last count of its extra readings, units fallen and risen between them, and whether any was capped.
+
+    Repeated readings count once, readings without a count not at all.
+    """
+    readings = stock_readings.filter(F.col("stock_count").isNotNull()).dropDuplicates(["variant_id", "read_at"])
+    before = F.lag("stock_count").over(Window.partitionBy("variant_id").orderBy("read_at"))
+    steps = readings.withColumn("_step", F.coalesce(F.col("stock_count") - before, F.lit(0)))
+    return steps.groupBy("variant_id").agg(
+        F.min_by("stock_count", "read_at").alias("_first"),
+        F.max_by("stock_count", "read_at").alias("_last"),
+        F.sum(F.greatest(-F.col("_step"), F.lit(0))).alias("_fallen"),
+        F.sum(F.greatest("_step", F.lit(0))).alias("_risen"),
+        F.max(F.col("stock_count") == COUNT_CAP).alias("_capped"),
+    )
+
+
+def sales_net_of_restocks(history: DataFrame, stock_readings: DataFrame) -> DataFrame:
+    """Units sold and restocked per product size and day, with the readings taken between two runs.
+
+    The readings of a variant follow its history row. All falls from one count to the next, up to
+    the series' next row, are sales of that row's date, so a restock between two runs hides none.
+    A count of 999 stands for 999 or more; ``capped`` marks sums that such a count makes estimates.
+    """
+    rows = history.select("name", "size", "product_ts", "snapshot_date", "variant_id", "product_id", "stock_count")
+    count = F.coalesce("stock_count", F.lit(0))
+    after = F.coalesce("_first", count)
+    read = rows.join(reading_summaries(stock_readings), "variant_id", "left").withColumns({
+        "fallen": F.coalesce("_fallen", F.lit(0)) + F.greatest(count - after, F.lit(0)),
+        "risen": F.coalesce("_risen", F.lit(0)) + F.greatest(after - count, F.lit(0)),
+        "left": F.coalesce("_last", count),
+        "capped": F.coalesce("_capped", F.lit(False)) | (count == COUNT_CAP),
+    }).drop("_first", "_last", "_fallen", "_risen", "_capped")
+    pairs = history_series_previous(read, ["fallen", "risen", "left", "capped"]).filter("has_prev")
+    total = pairs.groupBy("name", "size", "snapshot_date").agg(
+        F.sum(F.col("prev_fallen") + F.greatest(F.col("prev_left") - count, F.lit(0))).cast("bigint").alias("units_sold"),
+        F.sum(F.col("prev_risen") + F.greatest(count - F.col("prev_left"), F.lit(0))).cast("bigint").alias("units_restocked"),
+        F.max(F.col("prev_capped") | (count == COUNT_CAP)).alias("capped"),
+    )
+    return total.filter(F.col("units_sold") > 0)
+
+
 def restock_units_by_category_day(history: DataFrame) -> DataFrame:
     """Units added back to stock per category and day: rises between consecutive observations.
 

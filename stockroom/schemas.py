@@ -17,6 +17,7 @@ STAGED = {
     "listing_pages": "page_id bigint, captured_at string, html string",
     "variant_pages": "page_id bigint, product_id string, name string, captured_at string, html string",
     "cart_pages": "variant_id string, attempt int, probed_at timestamp_ntz, html string",
+    "stock_readings": "variant_id string, read_at timestamp_ntz, stock_count int",
 }
 
 BRONZE_PRODUCT = (
@@ -51,7 +52,14 @@ def rollup_schema(group: str, daily: bool) -> str:
     return f"{group} string, {day}month int, year int, total_units bigint, total_revenue decimal(31,0)"
 
 
+CATALOG_PERIODS = (
+    "name string, category string, link string, image_link string, size string, height decimal(10,0), "
+    "width decimal(10,0), price decimal(10,0), status string, copies bigint, valid_from date, valid_to date, "
+    "is_current boolean"
+)
+
 TABLES = {
+    "catalog_periods": CATALOG_PERIODS,
     "bronze_product": BRONZE_PRODUCT,
     "bronze_variant": BRONZE_VARIANT,
     "bronze_stock": BRONZE_STOCK,
