@@ -1,8 +1,9 @@
 """Find benchmark questions in documents, also with other numbers, names and units.
 
-Texts become templates: lower-case words in which numbers, names inside sentences and
-units behind numbers are typed placeholders. Windows of a few template words are
-hash-joined: all windows of the benchmark against every window-th window of the
+Texts become templates: lower-case words in which numbers, capitalised words and units
+behind numbers are typed placeholders. A capitalised word may be a name or begin a
+sentence, so it is compared both as a placeholder and as the word it is; what stands
+before it makes no difference. Windows of a few template words are hash-joined: all windows of the benchmark against every window-th window of the
 documents, which still meets every shared run of twice the window's length. Each
 hit lines a document up with a question; the two are then compared word by word.
 A re-parameterised question fills equal slots with equal values, so the filling is
@@ -35,17 +36,29 @@ def marked_words(text: Column) -> Column:
     """Lower-case words without punctuation; numbers, names and units carry their mark in front of their value."""
     text = F.coalesce(text, F.lit(""))
     text = F.regexp_replace(text, f"[{NUMBER}{NAME}{UNIT}]", " ")
-    text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", NAME)
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{M}\p{N}])(?=\p{Lu}\p{Ll})", NAME)
     text = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", f" {NUMBER}$0 ")
     text = F.lower(text)
-    text = F.regexp_replace(text, f"({NUMBER}[^ ]+ +)(?=(?:{'|'.join(UNITS)})\\b)", f"$1{UNIT}")
+    text = F.regexp_replace(text, f"({NUMBER}[^ ]+ +){NAME}?(?=(?:{'|'.join(UNITS)})\\b)", f"$1{UNIT}")
     text = F.regexp_replace(text, rf"(?:[^\p{{L}}\p{{N}}{NUMBER}{NAME}{UNIT}.,:/]|(?<![0-9])[.,:/]|[.,:/](?![0-9]))+", " ")
     return F.filter(F.split(text, " +"), lambda w: w != "")
 
 
-def template(words: Column) -> Column:
-    """Marked words with the values of their slots left out."""
-    return F.transform(words, lambda w: F.when(w < F.lit("\u0004"), F.left(w, F.lit(1))).otherwise(w))
+def kind(word: Column, names: Column) -> Column:
+    """The mark of a slot, or else the word. Where ``names`` is false, capitalised words count as the words they are."""
+    named = word.startswith(NAME)
+    return F.when(named & ~names, F.substring(word, 2, 1_000_000)).when(word < F.lit("\u0004"), F.left(word, F.lit(1))).otherwise(word)
+
+
+def value(word: Column) -> Column:
+    """A marked word without its mark."""
+    return F.when(word < F.lit("\u0004"), F.substring(word, 2, 1_000_000)).otherwise(word)
+
+
+def templates(rows: DataFrame) -> DataFrame:
+    """Adds the two templates of ``words``: ``named`` with slots for capitalised words, and ``plain`` without."""
+    form = lambda names: F.transform("words", lambda w: kind(w, F.lit(names)))
+    return rows.withColumns({"named": form(True), "plain": form(False)})
 
 
 def window_hashes(words: Column, step: int) -> Column:
@@ -55,6 +68,14 @@ def window_hashes(words: Column, step: int) -> Column:
     return F.transform(at, lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
 
 
+def windows(rows: DataFrame, step: int) -> DataFrame:
+    """The different hashes of both templates at every ``step``-th word: the other columns, ``at`` in steps, and ``hash``."""
+    keys = [c for c in rows.columns if c not in ("words", "named", "plain")]
+    hashes = F.arrays_zip(window_hashes(F.col("named"), step).alias("named"), window_hashes(F.col("plain"), step).alias("plain"))
+    both = rows.select(*keys, F.posexplode(hashes).alias("at", "both"))
+    return both.select(*keys, "at", F.explode(F.array_distinct(F.array("both.named", "both.plain"))).alias("hash"))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_run: int = 12) -> DataFrame:
     """Pairs of documents and benchmark items that share a template: doc_id, row hash, item_id, ``run``, ``start``, ``verbatim``.
 
@@ -66,11 +87,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_run: int = 12) ->
     """
     # split() is evaluated once: each step works on a column of its own
     words = lambda rows, key: rows.select(F.col(key), F.xxhash64(key, "text").alias("row"), marked_words(F.col("text")).alias("words"))
-    items = words(benchmark, "item_id").where(F.size("words") >= 2 * WINDOW - 1).withColumn("form", template(F.col("words")))
+    items = words(benchmark, "item_id").where(F.size("words") >= 2 * WINDOW - 1)
     items = stored(items.dropDuplicates(["item_id", "row"]), "benchmark-templates")
-    wanted = stored(items.select("item_id", F.col("row").alias("item_row"), F.posexplode(window_hashes(F.col("form"), 1)).alias("item_at", "hash")), "benchmark-windows")
-    forms = words(docs, "doc_id").select("row", template(F.col("words")).alias("form"))
-    blocks = forms.select("row", F.posexplode(window_hashes(F.col("form"), WINDOW)).alias("block", "hash"))
+    wanted = windows(templates(items.withColumnRenamed("row", "item_row")), 1).withColumnRenamed("at", "item_at")
+    wanted = stored(wanted, "benchmark-windows")
+    blocks = windows(templates(words(docs, "doc_id").drop("doc_id")), WINDOW).withColumnRenamed("at", "block")
     hits = blocks.join(wanted, "hash").select("row", "item_id", "item_row", (F.col("block") * WINDOW - F.col("item_at")).alias("shift"))
     hits = stored(hits.distinct(), "benchmark-hits")
 
@@ -80,24 +101,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_run: int = 12) ->
     length = F.least(F.size("words") - first, F.size("item_words") - item_first)
     pairs = pairs.where(length > 0).withColumn("both", F.arrays_zip(
         F.slice("words", first + 1, length).alias("doc"), F.slice("item_words", item_first + 1, length).alias("item")))
-    kind = lambda w: F.when(w < F.lit("\u0004"), F.left(w, F.lit(1))).otherwise(w)
+    pairs = pairs.withColumn("names", F.explode(F.array(F.lit(True), F.lit(False))))
     zero = F.struct(*(F.lit(0).alias(c) for c in ("at", "run", "best", "end")))
 
     def longer(so_far: Column, pair: Column) -> Column:
-        run = F.when(kind(pair.doc) == kind(pair.item), so_far.run + 1).otherwise(0)
+        same = (value(pair.doc) == value(pair["item"])) | (kind(pair.doc, F.col("names")) == kind(pair["item"], F.col("names")))
+        run = F.when(same, so_far.run + 1).otherwise(0)
         better = run > so_far.best
         return F.struct((so_far["at"] + 1).alias("at"), run.alias("run"), F.when(better, run).otherwise(so_far.best).alias("best"),
                         F.when(better, so_far["at"] + 1).otherwise(so_far.end).alias("end"))
 
     pairs = pairs.withColumn("longest", F.aggregate("both", zero, longer))
     pairs = pairs.withColumn("agreed", F.slice("both", F.col("longest.end") - F.col("longest.best") + 1, F.col("longest.best")))
-    pairs = pairs.withColumn("slots", F.array_distinct(F.filter("agreed", lambda p: p.item < F.lit("\u0004"))))
+    slots = F.filter("agreed", lambda p: p["item"] < F.lit("\u0004"))
+    pairs = pairs.withColumn("slots", F.array_distinct(F.transform(slots, lambda p: F.struct(value(p.doc).alias("doc"), value(p["item"]).alias("item")))))
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p["item"])))
-    fixed = F.size(F.filter("agreed", lambda p: p.item >= F.lit("\u0004")))
+    # an unchanged capitalised word is as good as any other word
+    fixed = F.size(F.filter("agreed", lambda p: (p["item"] >= F.lit("\u0004")) | (p["item"].startswith(NAME) & (value(p.doc) == value(p["item"])))))
     enough = (F.col("longest.best") >= F.least(F.lit(least_run), F.size("item_words"))) & (2 * fixed >= F.col("longest.best"))
     best = F.struct(
         F.col("longest.best").alias("run"), (-F.col("shift")).alias("shift"),
-        (~F.exists("slots", lambda p: p.doc != p.item)).alias("verbatim"))
+        (~F.exists("slots", lambda p: p.doc != p["item"])).alias("verbatim"))
     return pairs.where(enough & consistent).groupBy("doc_id", "row", "item_id").agg(F.max(best).alias("best")).select(
         "doc_id", "row", "item_id", F.col("best.run").alias("run"), (-F.col("best.shift")).alias("start"), "best.verbatim")
 

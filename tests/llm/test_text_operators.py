@@ -188,3 +188,15 @@ def test_changed_questions_are_found(spark, docs, none):
     got = sorted((r.doc_id, r.item_id, r.verbatim) for r in decontamination.contaminated(made, benchmark).collect())
     assert got == [(0, 7, True), (1, 7, False)]
     assert decontamination.contaminated(docs, benchmark).count() == 0 and decontamination.contaminated(none, benchmark).count() == 0
+
+
+def test_names_do_not_depend_on_what_stands_before_them(spark):
+    problem = "Anna has 5 apples. Anna gives Ben 2. How many apples does Anna have?"
+    changed = problem.replace("Anna", "Lena").replace("Ben", "Tom").replace("5", "7").replace("2", "3")
+    short = "Name the longest river that flows through the old town"
+    texts = [changed, problem.lower(), changed.lower().replace("lena", "anna").replace("tom", "ben"), problem.replace("Anna", "Lena", 1),
+             *(f"{'so ' * n}Question: {short} and more" for n in range(5)), *(f"{'so ' * n}{short.lower()} and more" for n in range(5))]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, problem), (2, short)], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.verbatim) for r in decontamination.contaminated(made, benchmark).collect())
+    assert got == [(0, 1, False), (1, 1, True), (2, 1, False), (3, 1, True), *((i, 2, True) for i in range(4, 14))]
