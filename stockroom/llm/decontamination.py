@@ -6,6 +6,8 @@ sentence, so it is compared both as a placeholder and as the word it is; what st
 before it makes no difference. Windows of a few template words are hash-joined: all windows of the benchmark against every window-th window of the
 documents, which still meets every shared run of twice the window's length. Each
 hit lines a document up with a question; the two are then compared word by word.
+Questions too short for a template are hashed whole and found as they are. In scripts
+without spaces each character is a word, and two of them weigh as much as one.
 A re-parameterised question fills equal slots with equal values, so the filling is
 checked as well.
 
@@ -14,6 +16,8 @@ All of it is DataFrame operations, and only hashes and hits are shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +32,9 @@ UNITS = (
     "pound ounces ounce liters litres liter litre gallons gallon dollars dollar cents cent euros euro usd eur gbp percent degrees degree kmh mph"
 ).split()
 
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
 #: Words in a window.
 WINDOW = 5
 
@@ -36,6 +43,7 @@ def marked_words(text: Column) -> Column:
     """Lower-case words without punctuation; numbers, names and units carry their mark in front of their value."""
     text = F.coalesce(text, F.lit(""))
     text = F.regexp_replace(text, f"[{NUMBER}{NAME}{UNIT}]", " ")
+    text = F.regexp_replace(text, UNSPACED, " $0 ")
     text = F.regexp_replace(text, r"(?<![\p{L}\p{M}\p{N}])(?=\p{Lu}\p{Ll})", NAME)
     text = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", f" {NUMBER}$0 ")
     text = F.lower(text)
@@ -61,11 +69,11 @@ def templates(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"named": form(True), "plain": form(False)})
 
 
-def window_hashes(words: Column, step: int) -> Column:
+def window_hashes(words: Column, step: int, window: int = WINDOW) -> Column:
     """Hash of the window at every ``step``-th word, in order."""
-    last = F.size(words) - WINDOW + 1
+    last = F.size(words) - window + 1
     at = F.when(last >= 1, F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(step))).otherwise(F.array().cast("array<int>"))
-    return F.transform(at, lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
+    return F.transform(at, lambda i: F.xxhash64(F.slice(words, i, window)))
 
 
 def windows(rows: DataFrame, step: int) -> DataFrame:
@@ -76,19 +84,33 @@ def windows(rows: DataFrame, step: int) -> DataFrame:
     return both.select(*keys, "at", F.explode(F.array_distinct(F.array("both.named", "both.plain"))).alias("hash"))
 
 
+def short_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Where documents hold all words of short items, by hash: doc_id, row, item_id and ``best`` as in ``contaminated``."""
+    bare = lambda rows: rows.withColumn("bare", F.transform("words", value))
+    wanted = bare(items).select("item_id", F.size("bare").alias("n"), F.xxhash64("bare").alias("hash")).distinct()
+    lengths = sorted(r.n for r in wanted.select("n").distinct().collect())
+    found = [
+        bare(docs).select("doc_id", "row", F.posexplode(window_hashes(F.col("bare"), 1, n)).alias("start", "hash"))
+        .join(wanted.where(F.col("n") == n), "hash") for n in lengths]
+    best = F.struct(F.col("n").alias("run"), (-F.col("start")).alias("shift"), F.lit(True).alias("verbatim"))
+    none = docs.join(wanted.where("false"), F.lit(False)).withColumn("start", F.lit(0))
+    return reduce(DataFrame.unionByName, (f.select("doc_id", "row", "item_id", best.alias("best")) for f in found or [none]))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_run: int = 12) -> DataFrame:
     """Pairs of documents and benchmark items that share a template: doc_id, row hash, item_id, ``run``, ``start``, ``verbatim``.
 
-    A pair counts when the two agree on ``least_run`` template words in a row, or on the whole of a shorter item, at least
-    half of them words rather than slots, and slots that are equal in the item are equal in the document. ``run`` is
-    the longest agreement in words and ``start`` the document's word where the item begins; ``verbatim`` tells that no
-    slot was changed. Items of fewer than nine words are no template and match nothing, as do null and empty texts.
-    Repeated rows give one pair. Further columns are ignored.
+    A pair counts when the two agree on ``least_run`` template words in a row, or on the whole of a shorter item, and slots
+    that are equal in the item are equal in the document. Where slots were changed, at least half of the agreement must be
+    words rather than slots. ``run`` is the longest agreement in words and ``start`` the document's word where the item
+    begins; ``verbatim`` tells that no slot was changed. Items of fewer than nine words are no template: they count where
+    all their words stand in a row unchanged. Null and empty texts match nothing. Repeated rows give one pair. Further
+    columns are ignored.
     """
     # split() is evaluated once: each step works on a column of its own
     words = lambda rows, key: rows.select(F.col(key), F.xxhash64(key, "text").alias("row"), marked_words(F.col("text")).alias("words"))
-    items = words(benchmark, "item_id").where(F.size("words") >= 2 * WINDOW - 1)
-    items = stored(items.dropDuplicates(["item_id", "row"]), "benchmark-templates")
+    items = stored(words(benchmark, "item_id").where(F.size("words") > 0).dropDuplicates(["item_id", "row"]), "benchmark-templates")
+    short, items = (items.where(c) for c in (F.size("words") < 2 * WINDOW - 1, F.size("words") >= 2 * WINDOW - 1))
     wanted = windows(templates(items.withColumnRenamed("row", "item_row")), 1).withColumnRenamed("at", "item_at")
     wanted = stored(wanted, "benchmark-windows")
     blocks = windows(templates(words(docs, "doc_id").drop("doc_id")), WINDOW).withColumnRenamed("at", "block")
@@ -118,11 +140,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_run: int = 12) ->
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p["item"])))
     # an unchanged capitalised word is as good as any other word
     fixed = F.size(F.filter("agreed", lambda p: (p["item"] >= F.lit("\u0004")) | (p["item"].startswith(NAME) & (value(p.doc) == value(p["item"])))))
-    enough = (F.col("longest.best") >= F.least(F.lit(least_run), F.size("item_words"))) & (2 * fixed >= F.col("longest.best"))
+    verbatim = ~F.exists("slots", lambda p: p.doc != p["item"])
+    weight = F.col("longest.best") - F.size(F.filter("agreed", lambda p: p["item"].rlike(UNSPACED))) / 2
+    enough = ((weight >= least_run) | (F.col("longest.best") == F.size("item_words"))) & (verbatim | (2 * fixed >= F.col("longest.best")))
     best = F.struct(
         F.col("longest.best").alias("run"), (-F.col("shift")).alias("shift"),
-        (~F.exists("slots", lambda p: p.doc != p["item"])).alias("verbatim"))
-    return pairs.where(enough & consistent).groupBy("doc_id", "row", "item_id").agg(F.max(best).alias("best")).select(
+        verbatim.alias("verbatim"))
+    leaks = pairs.where(enough & consistent).select("doc_id", "row", "item_id", best.alias("best"))
+    leaks = leaks.unionByName(short_copies(words(docs, "doc_id"), short))
+    return leaks.groupBy("doc_id", "row", "item_id").agg(F.max("best").alias("best")).select(
         "doc_id", "row", "item_id", F.col("best.run").alias("run"), (-F.col("best.shift")).alias("start"), "best.verbatim")
 
 

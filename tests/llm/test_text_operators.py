@@ -200,3 +200,12 @@ def test_names_do_not_depend_on_what_stands_before_them(spark):
     benchmark = spark.createDataFrame([(1, problem), (2, short)], "item_id long, text string")
     got = sorted((r.doc_id, r.item_id, r.verbatim) for r in decontamination.contaminated(made, benchmark).collect())
     assert got == [(0, 1, False), (1, 1, True), (2, 1, False), (3, 1, True), *((i, 2, True) for i in range(4, 14))]
+
+
+def test_short_questions_numbers_and_scripts_without_spaces(spark):
+    items = ["Who wrote Faust?", "What comes next: 3, 5, 8, 13, 21, 34, 55, 89?", "水的沸点是多少度", "中国最长的河流是哪一条河流请写出它的名字", "Why?"]
+    made = [*(f"Before it. {t} And after it." for t in items), "Who wrote Emma? What comes next: 4, 6, 9, 14, 22, 35, 56, 90? 水的冰点是多少度 中国最长的河流是长江", *items]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.verbatim) for r in decontamination.contaminated(docs, benchmark).collect())
+    assert got == [(i + shift, i, True) for shift in (0, 6) for i in range(5)]
