@@ -30,6 +30,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Strings that may be random: long runs of the characters that keys are written in.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Parts of such a run between separators; a UUID is a part of its own.
+PART = re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[A-Za-z0-9]+")
+LEAST_CHARS = 20
+#: Strings of letters may be long words of any language, so they must tokenise worse by this factor.
+LETTERS_ONLY = 0.9
 UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 #: Hexadecimal lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
@@ -45,11 +50,11 @@ def load_vocabulary(path: str) -> tiktoken.Encoding:
 
 
 def is_identifier(value: str) -> bool:
-    """Digests, UUIDs and strings that lack letters or digits: random perhaps, but not secret."""
+    """Digests, UUIDs and strings without letters: random perhaps, but not secret."""
     hexadecimal = re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value)
     return bool(
         (hexadecimal and len(value) in DIGEST_LENGTHS) or UUID.search(value)
-        or not re.search(r"[0-9]", value) or not re.search(r"[A-Za-z]", value))
+        or not re.search(r"[A-Za-z]", value))
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -62,11 +67,30 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def random_spans(text: str, vocabulary: tiktoken.Encoding, most_chars_per_token: float) -> list[tuple[int, int, str]]:
-    """Long strings that need more than one token for every ``most_chars_per_token`` characters."""
+    """Long strings that need more than one token for every ``most_chars_per_token`` characters.
+
+    Where a whole run of key characters passes as text, the stretches of random parts in it are tested by themselves,
+    so that the words of a path don't hide the key behind them.
+    """
+    def odd(value: str) -> bool:
+        limit = most_chars_per_token * (1 if re.search(r"[0-9]", value) else LETTERS_ONLY)
+        return not is_identifier(value) and len(value) < limit * len(vocabulary.encode_ordinary(value))
+
     found = []
     for m in CANDIDATE.finditer(text):
-        if not is_identifier(m[0]) and len(m[0]) < most_chars_per_token * len(vocabulary.encode_ordinary(m[0])):
+        if odd(m[0]):
             found.append((m.start(), m.end(), "random"))
+            continue
+        stretches, joined = [], False
+        for part in PART.finditer(m[0]):
+            if not odd(part[0]):
+                joined = joined and len(part[0]) < 4  # a key may hold a short part that looks like a word
+            elif joined:
+                stretches[-1][1] = part.end()
+            else:
+                stretches.append([part.start(), part.end()])
+                joined = True
+        found += [(m.start() + a, m.start() + b, "random") for a, b in stretches if b - a >= LEAST_CHARS and odd(m[0][a:b])]
     return found
 
 

@@ -209,3 +209,14 @@ def test_short_questions_numbers_and_scripts_without_spaces(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = sorted((r.doc_id, r.item_id, r.verbatim) for r in decontamination.contaminated(docs, benchmark).collect())
     assert got == [(i + shift, i, True) for shift in (0, 6) for i in range(5)]
+
+
+def test_keys_in_paths_and_keys_of_letters():
+    """The keys are random strings made up for the test."""
+    vocabulary = secret_scan.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    found = lambda text: [text[a:b] for a, b, _ in secret_scan.random_spans(text, vocabulary, 2.0)]
+    key, letters, uuid = "q7Zk2Wp9Xv4Lr8Tn3Bd6Hs1Jf5Mc0Gy", "qZkWpXvLrTnBdHsJfMcGy", "123e4567-e89b-12d3-a456-426614174000"
+    path = "com/company/projects/settings/integrations/webhooks/" * 2
+    assert found(f"{path}{key}") == [key] and found(f"{path}{uuid}/{key}/edit") == [key] and found(f"{path}{key[:16]}/{key[16:]}") == [f"{key[:16]}/{key[16:]}"]
+    assert found(f"key {letters}.") == [letters] and found(f"{path}{letters}") == [letters]
+    assert found(f"{path}{uuid} {path}{'0123456789abcdef' * 2} Donaudampfschifffahrtsgesellschaft AbstractSingletonProxyFactoryBean") == []
