@@ -28,6 +28,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Measures with an adaptive upper limit, each a share between 0 and 1 or a mean, and the least distance of a limit from the median.
 MEASURES = {"symbol_share": 0.05, "repeat_share": 0.3, "dup_line_share": 0.3, "upper_share": 0.3, "stutter_share": 0.1}
 
+#: No limit rises above these, however usual such values are in a group.
+HIGHEST = {"symbol_share": 0.25, "repeat_share": 0.6, "dup_line_share": 0.7, "upper_share": 0.5, "stutter_share": 0.3}
+
 
 def repeated_words(codes: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
     """Per text, the words that lie in a window of ``window`` words found at least twice in that text."""
@@ -119,9 +122,10 @@ def _shares(counts: DataFrame) -> DataFrame:
 def limits(shares: DataFrame, least_rows: int, spread: float) -> DataFrame:
     """Upper limit of each measure per language and source, from merged quantile sketches.
 
-    The limit is the upper quartile plus ``spread`` times the distance between the 90th percentile and the
-    median, and never closer to the median than the measure's least distance. A group of fewer than
-    ``least_rows`` rows takes the sketch of its language, and a small language that of all rows.
+    The limit is the upper quartile plus ``spread`` times the distance between the 90th percentile and the median, as
+    the lower half of the rows implies them: junk lies high, and would raise the upper quantiles and with them its own
+    limit. It is never closer to the median than the measure's least distance, nor above its highest value. A group of
+    fewer than ``least_rows`` rows takes the sketch of its language, and a small language that of all rows.
     """
     base = shares.groupBy("lang", "source").agg(
         F.count("*").alias("rows"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
@@ -135,7 +139,9 @@ def limits(shares: DataFrame, least_rows: int, spread: float) -> DataFrame:
         sketch = F.when(F.col("rows") >= least_rows, F.col(measure)).when(
             F.col("lang_rows") >= least_rows, F.col(f"lang_{measure}")).otherwise(F.col(f"all_{measure}"))
         at = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-        return F.greatest(at(0.75) + spread * (at(0.9) - at(0.5)), at(0.5) + MEASURES[measure])
+        # in a normal distribution the 90th percentile is 1.9 times as far from the median as a quartile
+        usual = at(0.5) + (1 + 1.9 * spread) * (at(0.5) - at(0.25))
+        return F.least(F.greatest(usual, at(0.5) + MEASURES[measure]), F.lit(HIGHEST[measure]))
 
     return joined.select(
         F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *(limit(m).alias(f"max_{m}") for m in MEASURES))

@@ -220,3 +220,18 @@ def test_keys_in_paths_and_keys_of_letters():
     assert found(f"{path}{key}") == [key] and found(f"{path}{uuid}/{key}/edit") == [key] and found(f"{path}{key[:16]}/{key[16:]}") == [f"{key[:16]}/{key[16:]}"]
     assert found(f"key {letters}.") == [letters] and found(f"{path}{letters}") == [letters]
     assert found(f"{path}{uuid} {path}{'0123456789abcdef' * 2} Donaudampfschifffahrtsgesellschaft AbstractSingletonProxyFactoryBean") == []
+
+
+def test_junk_does_not_raise_its_own_limit(spark):
+    """Documents full of symbols or capitals are made up: a fifth of one source, and most of another."""
+    rng = random.Random(3)
+    words = [f"{a}{b}" for a in ("the", "wh", "st", "ing") for b in ("er", "ow", "ing", "th", "ly")]
+    words = [f"{a}{b}" for a in words for b in words]
+    rows = []
+    for i in range(400):
+        text, junk = _sentence(rng, words, 60), i % 5 == 0 if i < 200 else i % 5 != 0
+        text = (text.upper() if i % 2 else text.replace(" ", "$$$ ")) if junk else text
+        rows.append((i, text, "en", f"s{i // 200}", junk))
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, junk boolean")
+    kept = {r.doc_id: r.kept for r in quality.judge(made).collect()}
+    assert kept == {r[0]: not r[4] for r in rows}
