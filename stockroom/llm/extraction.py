@@ -28,6 +28,8 @@ from stockroom.llm.text import slices
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
 HIDDEN = set("script style template noscript head title svg math iframe object".split())
+#: Elements that may stand in a head; any other one ends it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that run inside a line of text; all others are blocks.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Blocks that end at the next one of these kinds.
@@ -84,6 +86,8 @@ class Page(HTMLParser):
         return j  # line numbers are not needed
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
             self.fresh = True
         if tag in VOID:
@@ -110,6 +114,13 @@ class Page(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math") or any(x[0] in ("svg", "math") for x in self.open):  # elsewhere the slash means nothing
+            self._close(tag)
+
+    def _end_head(self) -> None:
+        """Close an open head, unless the place is inside one of its elements, such as a template."""
+        if self.open[-1][0] == "head":
+            self._cut(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -131,6 +142,8 @@ class Page(HTMLParser):
         del self.open[start:]
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if self.hidden:
             return
         owner = self.open[-1][1]

@@ -235,3 +235,11 @@ def test_junk_does_not_raise_its_own_limit(spark):
     made = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, junk boolean")
     kept = {r.doc_id: r.kept for r in quality.judge(made).collect()}
     assert kept == {r[0]: not r[4] for r in rows}
+
+
+def test_open_heads_and_self_closed_drawings_hide_nothing():
+    shown = lambda html: " ".join("".join(parts).strip() for _, parts in extraction.read_page(html).blocks if "".join(parts).strip())
+    head = "<html><head><meta charset=utf-8><title>No</title><script>no()</script><template><p>No</p></template>"
+    for start in ("<body>", "<p>", "</head><body>", ""):
+        assert shown(f"{head}{start}Bears and foxes") == "Bears and foxes"
+    assert shown('<body><div><svg class="icon"/><p>Bears</p><math/> and <svg><path d="M0"/><g/><text>No</text></svg>foxes</div>') == "Bears and foxes"
