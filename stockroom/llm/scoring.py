@@ -4,7 +4,8 @@ A word's probability is factored: the network gives the probability of the word'
 class from everything read before, and the corpus counts give that of the word
 within its class. Classes are the most frequent words, one each, and groups of the
 other words by their last letters. The network is trained by truncated
-backpropagation on a bounded sample; counts cover all training documents. Its state
+backpropagation: a small sample gives a common start, then tasks train on all training
+documents, a part of them in each round, and their networks are averaged. Its state
 is carried from window to window, so a document is scored as one piece however long
 it is.
 
@@ -15,7 +16,7 @@ All other words meet their counts in a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from stockroom.llm.text import bounded_sample, fold, per_text, slices, split_wor
 
 END = "\n"  # the token after the last word; no word holds white space
 SMOOTH = 0.1
+WEIGHTS = ("embed", "hidden", "out", "bias")
 
 
 @dataclass
@@ -100,13 +102,14 @@ class Network:
         return result
 
 
-def train(sequences: list[np.ndarray], classes: int, size: int = 16, window: int = 24, lanes: int = 64, rounds: int = 3, rate: float = 0.01, seed: int = 5) -> Network:
-    """Truncated backpropagation through ``window`` steps over ``lanes`` streams of whole documents, with Adam."""
+def train(sequences: list[np.ndarray], classes: int, size: int = 16, window: int = 24, lanes: int = 64, rounds: int = 3, rate: float = 0.01, seed: int = 5, start: Network | None = None) -> Network:
+    """Truncated backpropagation through ``window`` steps over ``lanes`` streams of whole documents, with Adam, from ``start`` if given."""
     random = np.random.default_rng(seed)
     count = np.bincount(np.concatenate(sequences), minlength=classes) + 1.0
     draw = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
     net = Network(draw(classes + 1, 3 * size), draw(size, 3 * size), np.zeros((size, classes), np.float32), np.log(count / count.sum()).astype(np.float32))
-    names = ("embed", "hidden", "out", "bias")
+    net = replace(start) if start else net
+    names = WEIGHTS
     mean, square, turn = {n: 0.0 for n in names}, {n: 0.0 for n in names}, 0
     for _ in range(rounds):
         pieces = [np.concatenate([[-1], sequences[i]]) for i in random.permutation(len(sequences))]
@@ -159,6 +162,34 @@ def with_ends(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return np.insert(codes, offsets[1:], len(distinct)), pa.concat_arrays([distinct, pa.array([END], distinct.type)]), offsets + np.arange(len(offsets))
 
 
+def train_on_all(training: DataFrame, classes: Classes, net: Network, rounds: int) -> Network:
+    """Go on training ``net`` on every text once: each round takes its share of the rows, and averages the tasks' networks by tokens.
+
+    Weights are summed in the shuffle, so the driver holds one network however many tasks there are.
+    """
+    def learn(start: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, tokens = start, 0
+        for batch in slices(batches, "text", 2 << 20):
+            codes, distinct, offsets = with_ends(batch.column("text"))
+            read = classes.of(distinct)[codes]
+            lanes = max(1, min(256, len(read) // 1500))
+            own = train([read[a:b] for a, b in zip(offsets, offsets[1:], strict=False)], len(classes), lanes=lanes, rounds=1, rate=0.005, start=own)
+            tokens += len(read)
+        if tokens:
+            flat = np.concatenate([*(getattr(own, name).ravel() for name in WEIGHTS), [1.0]]).astype(np.float64) * tokens
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], ["at", "total"])
+
+    share = F.pmod(F.xxhash64("doc_id", "text", F.lit("round")), F.lit(rounds))
+    for turn in range(rounds):
+        part = training.where(share == turn).select("text").mapInArrow(lambda batches, start=net: learn(start, batches), "at long, total double")
+        sums = np.array([r.total for r in part.groupBy("at").agg(F.sum("total").alias("total")).orderBy("at").collect()])
+        if len(sums):
+            ends = np.cumsum([getattr(net, name).size for name in WEIGHTS])
+            mean = np.split((sums[:-1] / sums[-1]).astype(np.float32), ends[:-1])
+            net = Network(*(m.reshape(getattr(net, name).shape) for name, m in zip(WEIGHTS, mean, strict=True)))
+    return net
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each token occurs in all texts: ``word`` and ``count``. Summed per task before the shuffle."""
 
@@ -171,7 +202,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return counted.where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, own_classes: int = 31, sample_rows: int = 1000, frequent: int = 20_000) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, own_classes: int = 31, sample_rows: int = 1000, frequent: int = 20_000, rounds: int = 3) -> DataFrame:
     """Per document: doc_id, n_tokens, n_known, train_tokens, ``base_score`` and ``score``, both log10 probabilities.
 
     ``base_score`` takes words as independent draws from the smoothed counts of ``training``; ``score`` is the
@@ -200,6 +231,7 @@ def score_texts(docs: DataFrame, training: DataFrame, own_classes: int = 31, sam
     codes, distinct, offsets = with_ends(texts)
     read = classes.of(distinct)[codes]
     net = train([read[a:b] for a, b in zip(offsets, offsets[1:], strict=False)] or [np.zeros(1, np.int64)], len(classes))
+    net = train_on_all(training, classes, net, rounds)
 
     known = pa.array([w for _, w in top], pa.string())
     known_count = np.array([c for c, _ in top] + [0], np.float64)

@@ -243,3 +243,14 @@ def test_open_heads_and_self_closed_drawings_hide_nothing():
     for start in ("<body>", "<p>", "</head><body>", ""):
         assert shown(f"{head}{start}Bears and foxes") == "Bears and foxes"
     assert shown('<body><div><svg class="icon"/><p>Bears</p><math/> and <svg><path d="M0"/><g/><text>No</text></svg>foxes</div>') == "Bears and foxes"
+
+
+def test_network_learns_from_texts_outside_the_sample(spark):
+    """Long texts are never in the sample; only they hold the alternating words."""
+    rng = random.Random(6)
+    mixed = [(i, " ".join(rng.choice(("red", "blue")) for _ in range(60))) for i in range(40)]
+    long = [(100 + i, "red blue " * 8000) for i in range(12)]
+    training = spark.createDataFrame(mixed + long, "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "red blue " * 50), (2, "red red blue blue " * 25)], "doc_id long, text string")
+    got = {r.doc_id: r.score - r.base_score for r in scoring.score_texts(asked, training).collect()}
+    assert got[1] > 15 and got[1] > got[2] + 15
