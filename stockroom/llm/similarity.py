@@ -231,11 +231,12 @@ def links(group: pa.Table, similarity: float) -> tuple[pa.Array, pa.Array, pa.Ar
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """Per row: doc_id, row hash, ``class_id`` and ``n_links``.
+    """Per row: doc_id, row hash, ``class_id``, ``n_links`` and ``kept_row``.
 
     Documents of equal words share a class, and so do those linked, directly or through others, by a Jaccard
     similarity of at least ``similarity`` over shingles of five words. ``class_id`` is the least doc_id of the class,
     and ``n_links`` the number of different texts that a document is linked to; copies of one text count once.
+    ``kept_row`` is the row hash of the document that stands for the class: that with the least id, or the least hash where ids are missing.
 
     Null and empty texts are alone in their class. Repeated rows are copies. Further columns are ignored.
     """
@@ -267,21 +268,22 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
 
     joined = connected_components(compared.select("key", "root"))
     counted = compared.groupBy("key").agg(F.sum("links").alias("links"))
-    copies = rows.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("doc_id").alias("first"))
+    copies = rows.where(F.col("key").isNotNull()).groupBy("key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")).alias("first"))
     classes = copies.join(joined.withColumnRenamed("node", "key"), "key", "left").join(counted, "key", "left")
     classes = stored(classes.select("key", F.coalesce("component", "key").alias("component"), "first", F.coalesce("links", F.lit(0)).alias("links")), "classes")
     least = classes.groupBy("component").agg(F.min("first").alias("least"))
     classes = classes.join(least, "component").select("key", "least", "links")
     return rows.select("doc_id", "row", "key").join(classes, "key", "left").select(
-        "doc_id", "row", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("class_id"), F.coalesce("links", F.lit(0)).alias("n_links"))
+        "doc_id", "row", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("class_id"),
+        F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("least.row", "row").alias("kept_row"))
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One document of each class, that with the least id, with all its columns. Rows without an id are all kept."""
+    """One document of each class, that with the least id, with all its columns. Rows without an id come last."""
     classes = near_duplicates(docs)
-    return without(docs, classes.where("doc_id != class_id")).withColumn("_row", row_hash()).dropDuplicates(["_row"]).drop("_row")
+    return without(docs, classes.where("row != kept_row")).withColumn("_row", row_hash()).dropDuplicates(["_row"]).drop("_row")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Find the near duplicates among all documents of the folder's ``documents`` table."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).drop("row")
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).drop("row", "kept_row")

@@ -254,3 +254,10 @@ def test_network_learns_from_texts_outside_the_sample(spark):
     asked = spark.createDataFrame([(1, "red blue " * 50), (2, "red red blue blue " * 25)], "doc_id long, text string")
     got = {r.doc_id: r.score - r.base_score for r in scoring.score_texts(asked, training).collect()}
     assert got[1] > 15 and got[1] > got[2] + 15
+
+
+def test_near_copies_without_ids_are_removed(spark):
+    text = lambda word, last: " ".join([*(f"{word}{i}" for i in range(60)), last])
+    rows = [(1, text("a", "x")), (None, text("a", "y")), (None, text("b", "x")), (None, text("b", "y")), (None, text("b", "y")), (None, None), (2, "")]
+    kept = similarity.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:2]) for r in kept) == [(0, ""), (0, "b0"), (1, "a0"), (2, "")]
