@@ -31,10 +31,10 @@ from stockroom.llm.text import shared_folder, slices, split_words, word_codes
 LENGTH, CHECK = "<Q", "<I"  # of a record's length in bytes, and of each checksum
 INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_tokens", "<u8")])
 #: A worker keeps the ids of about so many distinct words between slices, which bounds what it holds for later tasks.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 400_000
 
 #: Text that a task encodes at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 
 #: Words of Latin letters alone, and the marks that may follow one: such a word is encoded in lower case, without its mark.
 PLAIN = r"^[a-z\x{DF}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{17F}]+$"
