@@ -66,9 +66,11 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget: fl
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), turn(seed).alias("turn")), "mix-sizes")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = water_fill(repeating_weights(sources, weights), budget, max_epochs)
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
+    # rounded first, so that what remains after whole repetitions is less than the source
+    words = F.round("target").cast("long")
+    whole = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0).cast("long")
     targets = stored(targets.withColumn("whole", whole).withColumns({
-        "rest": F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long"),
+        "rest": words - F.col("whole") * F.col("source_size"),
         "cells": F.ceil(F.col("rows") / CELL_ROWS)}), "mix-targets")
 
     of = targets.select(F.col("source").alias("of_source"), "rest", "cells")
@@ -88,10 +90,16 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget: fl
     return sizes, stored(decisions, "mix-decisions")
 
 
+def with_decisions(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Add to every row the decision for its source, as one column ``_mix``, so that no other column's name can clash."""
+    return rows.join(decisions.select(F.struct("*").alias("_mix")), F.col("source").eqNullSafe(F.col("_mix.of_source")))
+
+
 def taken(size: Column, place: Column) -> Column:
     """Words the mix takes of a document, repeats counted, by the decision beside it."""
-    more = F.when(place < F.col("cut"), size).when(place == F.col("cut"), F.round(size * F.col("share"))).otherwise(0)
-    return (F.col("whole") * size + more).cast("long")
+    cut = F.col("_mix.cut")
+    more = F.when(place < cut, size).when(place == cut, F.round(size * F.col("_mix.share"))).otherwise(0)
+    return (F.col("_mix.whole") * size + more).cast("long")
 
 
 def first_words(text: Column, words: Column) -> Column:
@@ -109,7 +117,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget: float =
     """
     _, decisions = plan_mix(docs, weights, budget, max_epochs, seed)
     size = word_count(F.col("text"))
-    rows = docs.withColumns({"_size": size, "_turn": turn(seed)}).join(decisions, F.col("source").eqNullSafe(F.col("of_source")))
+    rows = with_decisions(docs.withColumns({"_size": size, "_turn": turn(seed)}), decisions)
     rows = rows.withColumn("_taken", taken(F.col("_size"), F.col("_turn"))).where("_taken > 0")
     rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))))
     words = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
@@ -121,5 +129,5 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget: float =
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What the mix takes of every document: sources weigh 3, 1, 2 in turn, share 150 % of all words, and repeat twice at most."""
     sizes, decisions = plan_mix(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source"))
-    return sizes.join(decisions, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        "doc_id", "size", "source_size", "target", taken(F.col("size"), F.col("turn")).alias("taken"))
+    return with_decisions(sizes, decisions).select(
+        "doc_id", "size", "_mix.source_size", "_mix.target", taken(F.col("size"), F.col("turn")).alias("taken"))
