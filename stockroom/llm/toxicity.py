@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.text import bounded_sample, fold, slices, split_words, word_codes
+from stockroom.llm.text import bounded_sample, fold, slices, split_words, stored, word_codes
 
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: A word's parts: itself, and its beginnings of so many letters.
@@ -112,69 +112,109 @@ def tag(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return text, position, marginals(model.step, evidence[at], position, text, np.diff(offsets))
 
 
-def label_parts(texts: list[str], toxic: np.ndarray, least_texts: int, least_odds: float) -> list[pa.Array]:
-    """Words and beginnings found in at least ``least_texts`` toxic texts, and ``least_odds`` times likelier there."""
-    counts = [(Counter(), Counter()) for _ in range(1 + len(BEGINNINGS))]
-    for text, label in zip(texts, toxic, strict=True):
-        words = split_words(pa.array([text]))[0].unique()
-        for count, part in zip(counts, word_parts(words), strict=True):
-            count[int(label)].update(part.drop_null().unique().to_pylist())
-    share = max(1, (~toxic).sum()) / max(1, toxic.sum())
-    return [pa.array(sorted(p for p, n in bad.items() if n >= least_texts and n * share >= least_odds * (good[p] + 0.5)), pa.string())
-            for good, bad in counts]
+def expected_words(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
+    """Expected number of toxic words in each text."""
+    text, _, share = tag(model, texts)
+    return np.bincount(text, share, len(texts))
 
 
-def train(texts: list[str], toxic: list[int], rounds: int = 60, rate: float = 0.3, width: int = 40) -> ToxicityModel:
-    """Label words, fit the chain by gradient descent on pieces of ``width`` words, and calibrate document scores."""
-    labels = np.array(toxic, bool)
-    if not labels.any() or labels.all():
-        return ToxicityModel([pa.array([], pa.string())] * (1 + len(BEGINNINGS)), [np.zeros(0)] * (1 + len(BEGINNINGS)))
-    parts = label_parts(texts, labels, 3, 20.0)
-    words, offsets = split_words(pa.array(texts))
-    codes, distinct = word_codes(words)
-    found = [pc.fill_null(pc.index_in(v, k), len(k)).to_numpy(zero_copy_only=False)[codes] for v, k in zip(word_parts(distinct), parts, strict=True)]
-    known = np.any([f < len(k) for f, k in zip(found, parts, strict=True)], axis=0)
-    bad = known & np.repeat(labels, np.diff(offsets))
-    whole = len(codes) // width * width
-    pieces = np.arange(whole).reshape(-1, width)
-    pieces = pieces[known[:whole].reshape(-1, width).any(axis=1) | (np.arange(len(pieces)) % 10 == 0)]
-    if not len(pieces):
-        pieces = np.arange(len(codes))[None]
-    truth = bad[pieces].astype(int)
+def telling_parts(rows: DataFrame, least_texts: int = 3, least_odds: float = 20.0) -> list[pa.Array]:
+    """Words and beginnings found in at least ``least_texts`` toxic texts, and ``least_odds`` times likelier there.
+
+    Texts are counted where they are; only what tells toxic from clean texts comes to the driver.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            texts = {0: Counter(), 1: Counter()}
+            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist(), strict=True):
+                parts = word_parts(split_words(pa.array([text.as_py()]))[0].unique())
+                texts[toxic].update((kind, p) for kind, part in enumerate(parts) for p in part.drop_null().unique().to_pylist())
+            found = list(texts[0].keys() | texts[1].keys())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k for k, _ in found], pa.int32()), pa.array([p for _, p in found], pa.string()),
+                 *(pa.array([texts[t][f] for f in found], pa.int64()) for t in (0, 1))], ["kind", "part", "clean", "toxic"])
+
+    totals = rows.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).first()
+    share = max(1, totals["all"] - totals.toxic) / totals.toxic
+    counted = rows.select("text", "toxic").mapInArrow(count, "kind int, part string, clean long, toxic long").groupBy("kind", "part").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    telling = counted.where((F.col("toxic") >= least_texts) & (F.col("toxic") * share >= least_odds * (F.col("clean") + 0.5))).collect()
+    return [pa.array(sorted(r.part for r in telling if r.kind == kind), pa.string()) for kind in range(1 + len(BEGINNINGS))]
+
+
+def pieces(rows: DataFrame, parts: list[pa.Array], width: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of ``width`` words as places of their parts in ``parts``, and whether each stands in a toxic text.
+
+    Pieces with a telling part are taken, and every tenth of the others; of these, about ``most`` by a hash.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words, offsets = split_words(batch.column("text"))
+            codes, distinct = word_codes(words)
+            found = [pc.fill_null(pc.index_in(v, k), len(k)).to_numpy(zero_copy_only=False)[codes] for v, k in zip(word_parts(distinct), parts, strict=True)]
+            known = np.any([f < len(k) for f, k in zip(found, parts, strict=True)], axis=0)
+            taken, toxic = [], []
+            for label, start, end in zip(batch.column("toxic").to_pylist(), offsets, offsets[1:], strict=False):
+                for number, first in enumerate(range(start, end, width)):
+                    last = min(first + width, end)
+                    if number % 10 == 0 or known[first:last].any():
+                        piece = np.array([[len(k)] * width for k in parts], np.int32)  # a short piece ends with unknown words
+                        piece[:, : last - first] = [f[first:last] for f in found]
+                        taken.append(piece.tobytes())
+                        toxic.append(label)
+            yield pa.RecordBatch.from_arrays([pa.array(taken, pa.binary()), pa.array(toxic, pa.int32())], ["places", "toxic"])
+
+    cuts = stored(rows.select("text", "toxic").mapInArrow(cut, "places binary, toxic int"), "toxicity-pieces")
+    share = min(1.0, most / max(1, cuts.count()))
+    kept = cuts.where(F.pmod(F.xxhash64("places", "toxic"), F.lit(1_000_000)) < share * 1_000_000).orderBy("toxic", "places").collect()
+    places = np.frombuffer(b"".join(r.places for r in kept), np.int32).reshape(-1, len(parts), width)
+    return places, np.array([r.toxic for r in kept], bool)
+
+
+def fit_chain(parts: list[pa.Array], places: np.ndarray, toxic: np.ndarray, rounds: int = 60, rate: float = 0.3) -> ToxicityModel:
+    """Fit the chain by gradient descent on pieces of texts; telling words of toxic texts are labelled as toxic."""
+    found = [places[:, kind] for kind in range(len(parts))]
+    truth = (np.any([f < len(k) for f, k in zip(found, parts, strict=True)], axis=0) & toxic[:, None]).astype(int)
     weights, chain = [np.zeros(len(k)) for k in parts], np.array([[0.0, -3.0], [0.0, -2.0]])
-    before = np.concatenate([np.zeros((len(pieces), 1), int), truth[:, :-1]], axis=1)
+    before = np.concatenate([np.zeros((len(truth), 1), int), truth[:, :-1]], axis=1)
     seen = np.array([[((before == i) & (truth == j)).sum() for j in (0, 1)] for i in (0, 1)]) / truth.size
-    for turn in range(rounds):
-        extra = sum(np.append(w, 0.0)[f[pieces]] for w, f in zip(weights, found, strict=True))
+    for _ in range(rounds):
+        extra = sum(np.append(w, 0.0)[f] for w, f in zip(weights, found, strict=True))
         boost, step = np.stack([np.ones_like(extra), np.exp(np.clip(extra, -30, 30))], axis=2), np.exp(chain)
         ahead, behind = np.zeros_like(boost), np.ones_like(boost)
-        came = np.tile([1.0, 0.0], (len(pieces), 1))
-        for t in range(pieces.shape[1]):
+        came = np.tile([1.0, 0.0], (len(truth), 1))
+        for t in range(truth.shape[1]):
             came = (came @ step) * boost[:, t]
             ahead[:, t] = came = came / came.sum(axis=1, keepdims=True)
-        for t in range(pieces.shape[1] - 1, 0, -1):
+        for t in range(truth.shape[1] - 1, 0, -1):
             back = (boost[:, t] * behind[:, t]) @ step.T
             behind[:, t - 1] = back / back.sum(axis=1, keepdims=True)
-        origin = np.concatenate([np.tile([1.0, 0.0], (len(pieces), 1, 1)), ahead[:, :-1]], axis=1)
+        origin = np.concatenate([np.tile([1.0, 0.0], (len(truth), 1, 1)), ahead[:, :-1]], axis=1)
         pair = origin[..., :, None] * step * (boost * behind)[..., None, :]
         pair /= pair.sum(axis=(2, 3), keepdims=True)
         chain += rate * 20 * (seen - pair.mean(axis=(0, 1)))
         chain -= chain[0, 0]
         error = truth - pair.sum(axis=2)[..., 1]
         for w, f, k in zip(weights, found, parts, strict=True):
-            at = f[pieces].ravel()
-            total, times = np.bincount(at, error.ravel(), len(k) + 1)[:-1], np.bincount(at, minlength=len(k) + 1)[:-1]
+            total, times = np.bincount(f.ravel(), error.ravel(), len(k) + 1)[:-1], np.bincount(f.ravel(), minlength=len(k) + 1)[:-1]
             w += 10 * rate * (total / np.maximum(times, 1) - 0.002 * w)
-    model = ToxicityModel(parts, weights, np.exp(chain))
-    text, _, share = tag(model, pa.array(texts))
-    value = np.log(np.bincount(text, share, len(texts)) + 1e-3)
+    return ToxicityModel(parts, weights, np.exp(chain))
+
+
+def calibrate(model: ToxicityModel, rows: DataFrame) -> None:
+    """Fit the score of a document to the labels, by its expected toxic words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays([pa.array(expected_words(model, batch.column("text"))), batch.column("toxic")], ["expected", "toxic"])
+
+    found = sorted(rows.select("text", "toxic").mapInArrow(run, "expected double, toxic int").collect())
+    value, toxic = np.log(np.array([r.expected for r in found]) + 1e-3), np.array([r.toxic for r in found])
     slope, shift = 0.0, 0.0
     for _ in range(3000):
-        error = labels - 1 / (1 + np.exp(-(slope * value + shift)))
+        error = toxic - 1 / (1 + np.exp(-(slope * value + shift)))
         slope += 0.1 * ((error * value).mean() - 0.001 * slope)
         shift += 0.1 * error.mean()
     model.scale = (float(slope), float(shift))
-    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -201,12 +241,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {ids}, score double, spans array<struct<start: long, end: long>>")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> ToxicityModel:
-    """Train on at most about ``per_label`` toxic and as many clean documents of those that ``labels`` marks."""
-    marked = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    rows = bounded_sample(docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(marked, "doc_id"), "toxic", "doc_id", per_label).collect()
-    rows.sort(key=lambda r: (str(r.doc_id), r.text))
-    return train([r.text for r in rows], [r.toxic for r in rows])
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, per_label: int = 4000, max_chars: int = 50_000, width: int = 40, most_pieces: int = 10_000
+) -> ToxicityModel:
+    """Train on at most about ``per_label`` toxic and as many clean documents of those that ``labels`` marks.
+
+    Labelled documents over ``max_chars`` characters are left out. The driver gets about ``most_pieces`` pieces of
+    ``width`` words, and one number for each document. Without documents of both labels, nothing counts as toxic.
+    """
+    marked = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
+    known = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(marked, "doc_id")
+    rows = stored(bounded_sample(known, "toxic", "doc_id", per_label, max_chars), "toxicity-sample")
+    if rows.select("toxic").distinct().count() < 2:
+        return ToxicityModel([pa.array([], pa.string())] * (1 + len(BEGINNINGS)), [np.zeros(0)] * (1 + len(BEGINNINGS)))
+    parts = telling_parts(rows)
+    model = fit_chain(parts, *pieces(rows, parts, width, most_pieces))
+    calibrate(model, rows)
+    return model
 
 
 def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
