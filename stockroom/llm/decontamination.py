@@ -4,12 +4,13 @@ Texts become templates: lower-case words in which numbers, capitalised words and
 behind numbers are typed placeholders. A capitalised word may be a name or begin a
 sentence, so it is compared both as a placeholder and as the word it is; what stands
 before it makes no difference. Windows of a few template words are hash-joined: all windows of the benchmark against every window-th window of the
-documents, which still meets every shared run of twice the window's length. Each
-hit lines a document up with a question; the two are then compared word by word.
-Questions too short for a template are hashed whole and found as they are. In scripts
-without spaces each character is a word, and two of them weigh as much as one.
+documents, which still meets every shared run of twice the window's length. Shorter
+questions are one window each, joined with the windows of that length at every word.
+A window of slots alone, as in a series of numbers, is joined by its values. Each
+hit lines a document up with a question; the two are then compared word by word. In
+scripts without spaces each character is a word, and two of them weigh as much as one.
 A re-parameterised question fills equal slots with equal values, so the filling is
-checked as well.
+checked as well. A short question that many documents hold is everyday language.
 
 All of it is DataFrame operations, and only hashes and hits are shuffled.
 """
@@ -69,60 +70,60 @@ def templates(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"named": form(True), "plain": form(False)})
 
 
-def window_hashes(words: Column, step: int, window: int = WINDOW) -> Column:
-    """Hash of the window at every ``step``-th word, in order."""
-    last = F.size(words) - window + 1
+def window_hashes(template: Column, words: Column, step: int, window: int) -> Column:
+    """Hash of the template window at every ``step``-th word, in order; of its words where it has slots only."""
+    last = F.size(template) - window + 1
     at = F.when(last >= 1, F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(step))).otherwise(F.array().cast("array<int>"))
-    return F.transform(at, lambda i: F.xxhash64(F.slice(words, i, window)))
+    # most windows begin with a word, which settles it
+    slots_only = lambda i: (F.get(template, i - 1) < F.lit("\u0004")) & (F.array_max(F.slice(template, i, window)) < F.lit("\u0004"))
+    return F.transform(at, lambda i: F.when(slots_only(i), F.xxhash64(F.slice(words, i, window))).otherwise(F.xxhash64(F.slice(template, i, window))))
 
 
-def windows(rows: DataFrame, step: int) -> DataFrame:
+def windows(rows: DataFrame, step: int, window: int = WINDOW) -> DataFrame:
     """The different hashes of both templates at every ``step``-th word: the other columns, ``at`` in steps, and ``hash``."""
     keys = [c for c in rows.columns if c not in ("words", "named", "plain")]
-    hashes = F.arrays_zip(window_hashes(F.col("named"), step).alias("named"), window_hashes(F.col("plain"), step).alias("plain"))
-    both = rows.select(*keys, F.posexplode(hashes).alias("at", "both"))
+    form = lambda template: window_hashes(F.col(template), F.col("words"), step, window).alias(template)
+    both = rows.select(*keys, F.posexplode(F.arrays_zip(form("named"), form("plain"))).alias("at", "both"))
     return both.select(*keys, "at", F.explode(F.array_distinct(F.array("both.named", "both.plain"))).alias("hash"))
 
 
-def short_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Where documents hold all words of short items, by hash: doc_id, row, item_id and ``best`` as in ``contaminated``."""
-    bare = lambda rows: rows.withColumn("bare", F.transform("words", value))
-    wanted = bare(items).select("item_id", F.size("bare").alias("n"), F.xxhash64("bare").alias("hash")).distinct()
-    lengths = sorted(r.n for r in wanted.select("n").distinct().collect())
-    found = [
-        bare(docs).select("doc_id", "row", F.posexplode(window_hashes(F.col("bare"), 1, n)).alias("start", "hash"))
-        .join(wanted.where(F.col("n") == n), "hash") for n in lengths]
-    best = F.struct(F.col("n").alias("run"), (-F.col("start")).alias("shift"), F.lit(True).alias("verbatim"))
-    none = docs.join(wanted.where("false"), F.lit(False)).withColumn("start", F.lit(0))
-    return reduce(DataFrame.unionByName, (f.select("doc_id", "row", "item_id", best.alias("best")) for f in found or [none]))
+def short_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Places in documents with the whole template of a short item: row, item_id, item_row, length and shift."""
+    lengths = sorted(r.length for r in items.select("length").distinct().collect())
+    found = [windows(docs, 1, n).withColumnRenamed("at", "shift").join(
+        windows(items.where(F.col("length") == n), 1, n).drop("at"), "hash") for n in lengths]
+    return reduce(DataFrame.unionByName, found) if found else docs.select("row", F.lit(0).alias("shift")).crossJoin(items.where("false"))
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, least_run: int = 12) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, least_run: int = 12, usual_texts: int = 10, usual_share: float = 0.001) -> DataFrame:
     """Pairs of documents and benchmark items that share a template: doc_id, row hash, item_id, ``run``, ``start``, ``verbatim``.
 
     A pair counts when the two agree on ``least_run`` template words in a row, or on the whole of a shorter item, and slots
     that are equal in the item are equal in the document. Where slots were changed, at least half of the agreement must be
     words rather than slots. ``run`` is the longest agreement in words and ``start`` the document's word where the item
-    begins; ``verbatim`` tells that no slot was changed. Items of fewer than nine words are no template: they count where
-    all their words stand in a row unchanged. Null and empty texts match nothing. Repeated rows give one pair. Further
-    columns are ignored.
+    begins; ``verbatim`` tells that no slot was changed. Items of fewer than nine words must keep their names, and count only if no more than
+    ``usual_texts`` different texts hold them, or the part ``usual_share`` of all documents. Null and empty texts match
+    nothing. Repeated rows give one pair. Further columns are ignored.
     """
     # split() is evaluated once: each step works on a column of its own
     words = lambda rows, key: rows.select(F.col(key), F.xxhash64(key, "text").alias("row"), marked_words(F.col("text")).alias("words"))
     items = stored(words(benchmark, "item_id").where(F.size("words") > 0).dropDuplicates(["item_id", "row"]), "benchmark-templates")
-    short, items = (items.where(c) for c in (F.size("words") < 2 * WINDOW - 1, F.size("words") >= 2 * WINDOW - 1))
-    wanted = windows(templates(items.withColumnRenamed("row", "item_row")), 1).withColumnRenamed("at", "item_at")
-    wanted = stored(wanted, "benchmark-windows")
-    blocks = windows(templates(words(docs, "doc_id").drop("doc_id")), WINDOW).withColumnRenamed("at", "block")
-    hits = blocks.join(wanted, "hash").select("row", "item_id", "item_row", (F.col("block") * WINDOW - F.col("item_at")).alias("shift"))
-    hits = stored(hits.distinct(), "benchmark-hits")
+    cut = templates(items.select("item_id", F.col("row").alias("item_row"), F.size("words").alias("length"), "words"))
+    is_short = F.col("length") < 2 * WINDOW - 1
+    wanted = stored(windows(cut.where(~is_short), 1).withColumnRenamed("at", "item_at"), "benchmark-windows")
+    templated = templates(words(docs, "doc_id").drop("doc_id"))
+    hits = windows(templated, WINDOW).withColumnRenamed("at", "block").join(wanted, "hash").withColumn("shift", F.col("block") * WINDOW - F.col("item_at"))
+    columns = ["row", "item_id", "item_row", "length", "shift"]
+    hits = stored(hits.select(columns).unionByName(short_hits(templated, cut.where(is_short)).select(columns)).distinct(), "benchmark-hits")
 
     found = words(docs.join(hits.select(F.col("row").alias("hit_row")).distinct(), row_hash() == F.col("hit_row"), "left_semi"), "doc_id")
-    pairs = hits.join(found.distinct(), "row").join(items.select(F.col("row").alias("item_row"), F.col("words").alias("item_words")), "item_row")
+    # of the document only what lies beside the item goes on
     first, item_first = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
-    length = F.least(F.size("words") - first, F.size("item_words") - item_first)
-    pairs = pairs.where(length > 0).withColumn("both", F.arrays_zip(
-        F.slice("words", first + 1, length).alias("doc"), F.slice("item_words", item_first + 1, length).alias("item")))
+    beside = F.slice("words", first + 1, F.greatest(F.col("length") - item_first, F.lit(0)))
+    pairs = hits.join(found.distinct(), "row").select("doc_id", *columns, beside.alias("beside"), F.xxhash64("words").alias("text"))
+    pairs = pairs.where(F.size("beside") > 0).join(items.select(F.col("row").alias("item_row"), F.col("words").alias("item_words")), "item_row")
+    pairs = pairs.withColumn("both", F.arrays_zip(
+        F.col("beside").alias("doc"), F.slice("item_words", item_first + 1, F.size("beside")).alias("item")))
     pairs = pairs.withColumn("names", F.explode(F.array(F.lit(True), F.lit(False))))
     zero = F.struct(*(F.lit(0).alias(c) for c in ("at", "run", "best", "end")))
 
@@ -146,8 +147,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_run: int = 12) ->
     best = F.struct(
         F.col("longest.best").alias("run"), (-F.col("shift")).alias("shift"),
         verbatim.alias("verbatim"))
-    leaks = pairs.where(enough & consistent).select("doc_id", "row", "item_id", best.alias("best"))
-    leaks = leaks.unionByName(short_copies(words(docs, "doc_id"), short))
+    # with so few words, another name makes another question
+    renamed = F.exists("agreed", lambda p: p["item"].startswith(NAME) & (value(p.doc) != value(p["item"])))
+    leaks = pairs.where(enough & consistent & ~(is_short & renamed)).select("doc_id", "row", "item_id", "item_row", "text", is_short.alias("short"), best.alias("best"))
+    leaks = stored(leaks, "benchmark-leaks")
+    texts = leaks.where("short").groupBy("item_row").agg(F.countDistinct("text").alias("texts"))
+    usual = texts.where(F.col("texts") > max(usual_texts, usual_share * docs.count()))
+    leaks = leaks.join(usual, "item_row", "left_anti")
     return leaks.groupBy("doc_id", "row", "item_id").agg(F.max("best").alias("best")).select(
         "doc_id", "row", "item_id", F.col("best.run").alias("run"), (-F.col("best.shift")).alias("start"), "best.verbatim")
 

@@ -45,6 +45,17 @@ def none(docs):
     return docs.where("false")
 
 
+def test_small_sources_stay_in_the_mix(spark):
+    """The target of the second source rounds to its whole size; columns named like the plan's own are kept."""
+    rows = [(1, "w " * 101, "a", 5, "x"), (2, "w " * 100, "b", 6, "y"), (3, None, "c", 7, "z")]
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string, share long, cut string")
+    sizes, decisions = mixing.plan_mix(made, weights=(1, 1), budget=1.0, max_epochs=2.0)
+    targets = {r.of_source: r.target for r in decisions.collect()}
+    mixed = mixing.mix(made, weights=(1, 1), budget=1.0)
+    taken = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()}
+    assert mixed.columns == made.columns and all(abs(taken.get(s, 0) - t) <= 1 for s, t in targets.items()) and len(taken) == 2
+
+
 def test_secrets(spark, docs, none):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     random_key = "q7Zk2Wp9Xv4Lr8Tn3Bd6Hs1Jf5Mc0Gy"
@@ -211,6 +222,17 @@ def test_short_questions_numbers_and_scripts_without_spaces(spark):
     assert got == [(i + shift, i, True) for shift in (0, 6) for i in range(5)]
 
 
+def test_everyday_words_other_numbers_and_number_tables(spark):
+    """Common words remove nothing; short questions are found with other numbers; tables of numbers meet their own values only."""
+    items = ["The", "True", "What is 12 plus 7?", "2, 4, 6, 8, 10, 12, 14, 16, 18, 20, 22, 24", "Why?"]
+    numbers = " ".join(str(i * 37 % 1000) for i in range(4000))
+    texts = [*(f"The tale number {'x' * i} is true" for i in range(30)), "So what is 30 plus 5? I forgot.", "So what is 30 minus 5?", numbers, f"{numbers} {items[3]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.verbatim) for r in decontamination.contaminated(docs, benchmark).collect())
+    assert got == [(30, 2, False), (33, 3, True)]
+
+
 def test_keys_in_paths_and_keys_of_letters():
     """The keys are random strings made up for the test."""
     vocabulary = secret_scan.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
