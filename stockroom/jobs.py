@@ -14,13 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.operators import approx, availability as av, bronze, extract, identity, kpis, models, quality
+from stockroom.operators import approx, availability as av, bronze, extract, identity, kpis, listings, models, names, quality, versions
 from stockroom.operators import history as hist, reports, sales as sl
 from stockroom.sources.sql import query_tables
 from stockroom.sources.staged import read_staged
-from stockroom.streaming import listing as stream_listing, probes as stream_probes
+from stockroom.streaming import listing as stream_listing, probes as stream_probes, publications as stream_publications
 from stockroom.streaming import snapshots as stream_snapshots, sources as stream_sources
-from stockroom.plans import daily as daily_plan, incremental, warehouse as warehouse_plan
+from stockroom.plans import daily as daily_plan, dashboard, incremental, linked_run, warehouse as warehouse_plan
 from stockroom.sources.store import Warehouse, scratch_dir
 
 # Site root used to turn relative product links into addresses.
@@ -252,6 +252,16 @@ def return_promise_delays(spark: SparkSession, root: str) -> DataFrame:
     return av.return_promise_delays(history_of(spark, root))
 
 
+def return_time_curves(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a product size is still out after so many days, per category and status."""
+    return listings.return_time_curves(history_of(spark, root))
+
+
+def relistings(spark: SparkSession, root: str) -> DataFrame:
+    """Product sizes that came back to the catalogue after missing from it."""
+    return listings.relistings(materialized_history(spark, root).select("name", "size", "snapshot_date", "price", "status"))
+
+
 def returning_options(spark: SparkSession, root: str) -> DataFrame:
     """Statuses promising a return among the newest unavailable rows."""
     return av.returning_options(newest_unavailable(spark, root))
@@ -334,6 +344,13 @@ def product_names(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_names(latest_history(spark, root)[0], "latest")
 
 
+def misspelled_name_search(spark: SparkSession, root: str, terms: list[str] | None = None) -> DataFrame:
+    """The newest snapshot's names closest to each search text; by default its own names with a letter missing."""
+    found = latest_history(spark, root)[0].select("name").distinct().checkpoint()
+    asked = names.without_fourth_character(found) if terms is None else spark.createDataFrame([(t,) for t in terms], "term string")
+    return names.misspelled_name_search(found, asked)
+
+
 def product_image(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_image(latest_history(spark, root)[0], "latest")
 
@@ -388,6 +405,22 @@ def sales_net_of_restocks(spark: SparkSession, root: str) -> DataFrame:
     return sl.sales_net_of_restocks(series_history(spark, root), staged(spark, root, "stock_readings"))
 
 
+def sales_by_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per page link, size and day, whatever the listings are called."""
+    return listings.sales_by_listing(history_of(spark, root))
+
+
+def demand_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Product sizes whose daily sales lastingly changed their level, with the day of the change."""
+    history = series_history(spark, root)
+    return listings.demand_shifts(history, sl.inferred_sales(history))
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's revenue by category as first published, beside today's figure."""
+    return versions.revenue_restatements(_staged_all(spark, root), sl.revenue_by_category_day(sales_of(spark, root)))
+
+
 def restock_units_by_category_day(spark: SparkSession, root: str) -> DataFrame:
     """Units returned to stock per category and day, the supply-side mirror of inferred sales."""
     return sl.restock_units_by_category_day(series_history(spark, root))
@@ -528,6 +561,13 @@ def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFr
     return approx.approx_price_quantiles_by_category(history_of(spark, root))
 
 
+def date_range_summaries(spark: SparkSession, root: str, ranges: list[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Store a small summary per day and category, and answer date ranges from these alone; by default every month and all."""
+    stored = Warehouse.for_input(spark, root).replace("daily_summaries", approx.daily_summaries(history_of(spark, root)), approx.DAILY_SUMMARY)
+    asked = approx.month_and_whole_ranges(stored) if ranges is None else spark.createDataFrame(ranges, "first_date date, last_date date")
+    return approx.date_range_summaries(stored, asked)
+
+
 def approx_top_selling_names(spark: SparkSession, root: str) -> DataFrame:
     return approx.top_selling_names(sales_of(spark, root))
 
@@ -558,6 +598,21 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_plan.refresh_warehouse(spark, root, Warehouse.for_input(spark, root))
 
 
+def rollback_warehouse(spark: SparkSession, root: str, loaded_until: dt.datetime | None = None) -> DataFrame:
+    """Return the warehouse tables to their state after an earlier load; by default the last 15 days' loads are undone.
+
+    The tables have an area of their own, so that trying a rollback leaves the warehouse in use as it is.
+    """
+    area = Warehouse(spark, Warehouse.for_input(spark, root).path("rollback"))
+    return warehouse_plan.rollback_warehouse(_staged_all(spark, root), area, loaded_until)
+
+
+def publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Write the data of every dashboard page with display labels, and list what was published."""
+    history = materialized_history(spark, root)
+    return dashboard.publish_dashboard(history, sl.inferred_sales(history).checkpoint(), Warehouse.for_input(spark, root))
+
+
 def ad_hoc_sql(
     spark: SparkSession, root: str, statement: str = "SELECT * FROM history WHERE snapshot_date = DATE'2024-01-30'"
 ) -> DataFrame:
@@ -605,6 +660,14 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     return daily_plan.daily_run(spark, pages, earlier, wh)
 
 
+def collect_linked_run(spark: SparkSession, root: str) -> DataFrame:
+    """Collect the stored pages' runs, link products, sizes and counts, and infer the new days' sales."""
+    read = lambda *tables: {n: staged(spark, root, n) for n in tables}
+    earlier = dict(zip(("bronze_product", "bronze_variant", "bronze_stock"), bronze_tables(spark, root), strict=True))
+    area = Warehouse(spark, Warehouse.for_input(spark, root).path("linked_run"))
+    return linked_run.collect_linked_run(read("listing_pages", "variant_pages", "cart_pages"), read("product_tiles", "probe_options"), earlier, area)
+
+
 # ----------------------------------------------------------------------------- streams
 # Each stream job keeps its tables and checkpoints in its own folder of the
 # input's warehouse, so running it again resumes from where it stopped.
@@ -625,6 +688,13 @@ def ingest_new_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return stream_snapshots.ingest_new_snapshots(spark, _snapshot_streams(spark, root), area, ck)
 
 
+def stream_published_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's joined inventory, published once its three loads have arrived and again after every correction."""
+    area, ck = _stream_area(spark, root, "stream_published")
+    streams = {t: stream_sources.staged_stream(spark, root, t) for t in versions.TABLES}
+    return stream_publications.stream_published_snapshots(spark, streams, area, ck)
+
+
 def stream_running_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue by category kept current while snapshot batches stream in."""
     area, ck = _stream_area(spark, root, "stream_revenue")

@@ -79,3 +79,37 @@ TOP_SELLING_NAMES_SQL = SALES_CTES + """, t AS (SELECT sum(units_sold) AS u FROM
 SELECT name, CAST(sum(units_sold) AS DOUBLE) AS units FROM sales WHERE name IS NOT NULL
 GROUP BY name HAVING sum(units_sold) >= 0.01 * (SELECT u FROM t)
 """
+
+
+# ----------------------------------------------------------------------------- stored daily summaries
+
+# Distinct-count sketches of 2^14 registers err by 0.8 %; quantile sketches of this size by about 0.3 % of the rank.
+SKETCH_REGISTERS = 14
+SKETCH_ITEMS = 1000
+DAILY_SUMMARY = "snapshot_date date, category string, keys binary, prices binary"
+
+
+def daily_summaries(history: DataFrame) -> DataFrame:
+    """One small row per snapshot date and category: sketches of its product sizes and of its prices."""
+    # each part is marked as present, so that a null differs from every text
+    part = lambda c: F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-"))
+    return history.groupBy("snapshot_date", "category").agg(
+        F.hll_sketch_agg(F.concat(part("name"), part("size")), SKETCH_REGISTERS).alias("keys"),
+        F.kll_sketch_agg_double(F.col("price").cast("double"), SKETCH_ITEMS).alias("prices"))
+
+
+def month_and_whole_ranges(summaries: DataFrame) -> DataFrame:
+    """Every calendar month with a snapshot, and the span of all snapshots, as first_date and last_date."""
+    day = F.col("snapshot_date")
+    months = summaries.select(F.trunc(day, "month").alias("first_date"), F.last_day(day).alias("last_date"))
+    whole = summaries.agg(F.min(day).alias("first_date"), F.max(day).alias("last_date")).where("first_date is not null")
+    return months.union(whole).distinct()
+
+
+def date_range_summaries(summaries: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Distinct product sizes and typical prices per category and date range, from the daily summaries alone."""
+    of_range = summaries.join(F.broadcast(ranges.distinct()), F.col("snapshot_date").between(F.col("first_date"), F.col("last_date")))
+    merged = of_range.groupBy("first_date", "last_date", "category").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("keys")).cast("double").alias("distinct_keys"), F.kll_merge_agg_double("prices").alias("prices"))
+    at = lambda q: F.when(F.kll_sketch_get_n_double("prices") > 0, F.kll_sketch_get_quantile_double("prices", F.lit(q)))
+    return merged.select("first_date", "last_date", "category", "distinct_keys", at(0.5).alias("p50"), at(0.9).alias("p90"))

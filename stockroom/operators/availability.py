@@ -121,12 +121,12 @@ def new_arrivals(history: DataFrame, as_of=None, days: int = 3) -> DataFrame:
     return _change_rows(history, is_new_arrival(), as_of, days)
 
 
-def labelled_changes(history: DataFrame, as_of: dt.date, days: int = 3) -> DataFrame:
+def labelled_changes(history: DataFrame, as_of: dt.date | None, days: int = 3) -> DataFrame:
     """Counted comparison rows that changed, labelled 'restocked', 'sold_out' or 'new'.
 
-    The three kinds are disjoint, so one comparison serves all three reports.
+    The three kinds are disjoint, so one comparison serves all three reports.  Without a date there are no rows.
     """
-    counted = _compare_counted(history, as_of, as_of - dt.timedelta(days=days))
+    counted = _compare_counted(history, as_of, as_of - dt.timedelta(days=days) if as_of else None)
     change = (
         F.when(is_restock(), F.lit("restocked"))
         .when(is_sell_out(), F.lit("sold_out"))

@@ -18,6 +18,8 @@ STAGED = {
     "variant_pages": "page_id bigint, product_id string, name string, captured_at string, html string",
     "cart_pages": "variant_id string, attempt int, probed_at timestamp_ntz, html string",
     "stock_readings": "variant_id string, read_at timestamp_ntz, stock_count int",
+    "product_tiles": "product_id string, page_id bigint, link string",
+    "probe_options": "variant_id string, page_id bigint",
 }
 
 BRONZE_PRODUCT = (
@@ -59,6 +61,7 @@ CATALOG_PERIODS = (
 )
 
 TABLES = {
+    "published": "published_at timestamp_ntz, " + HISTORY,
     "catalog_periods": CATALOG_PERIODS,
     "bronze_product": BRONZE_PRODUCT,
     "bronze_variant": BRONZE_VARIANT,
@@ -76,7 +79,7 @@ TABLES = {
 }
 
 # Bronze tables: stored partitioned by snapshot date, so a reload replaces one date only.
-PARTITIONED_BY_DATE = {"bronze_product", "bronze_variant", "bronze_stock"}
+PARTITIONED_BY_DATE = {"bronze_product", "bronze_variant", "bronze_stock", "published"}
 # Derived tables replaced in full but stored partitioned by snapshot date, so that
 # reports on a few dates read only those dates.
 DERIVED_BY_DATE = {"history": ["name", "size"], "unavailable": ["name", "size"]}

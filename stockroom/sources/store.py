@@ -1,9 +1,10 @@
 """The warehouse: bronze, silver and gold tables stored as Parquet folders.
 
 Derived tables are replaced in full on every refresh (an empty result still
-replaces the old rows).  Each alternates between two folders: a new copy counts
-from the moment it is complete, and a failed write leaves the last complete copy
-in use.  Bronze tables are partitioned by ``snapshot_date`` and
+replaces the old rows).  Each copy gets a folder of its own and counts from the
+moment it is complete, so a failed write leaves the last complete copy in use,
+and results that still read an earlier copy stay readable.  Earlier copies remain
+until you clear them.  Bronze tables are partitioned by ``snapshot_date`` and
 written with dynamic partition overwrite, so loading a date again replaces that
 date and leaves every other date untouched.
 """
@@ -12,6 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +24,8 @@ from stockroom import schemas
 # Session setting naming the warehouse folder; it should be a shared folder on a cluster.
 WAREHOUSE_CONF = "spark.stockroom.warehouse"
 
-# The two folders that the copies of a replaced table are written to in turn.
-COPIES = ("copy-a", "copy-b")
+# Folders of the copies of a replaced table, numbered in the order they were written.
+COPY = re.compile(r"copy-([0-9]+)-[0-9a-f]+")
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -58,15 +61,17 @@ class Warehouse:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def _copies(self, name: str, complete: bool) -> list[tuple[int, str]]:
+        """Number and folder of each copy of a replaced table; complete ones hold the marker Spark leaves on success."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        pattern = path(f"{self.path(name)}/copy-*" + "/_SUCCESS" * complete)
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        folders = [(f.getPath().getParent() if complete else f.getPath()).getName() for f in found]
+        return sorted((int(m[1]), m[0]) for m in map(COPY.fullmatch, folders) if m)
+
     def _current_copy(self, name: str) -> str | None:
-        """The copy of a replaced table that was completed last, by the marker Spark leaves on success."""
-        completed = []
-        for copy in COPIES:
-            marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{copy}/_SUCCESS")
-            files = marker.getFileSystem(self.spark._jsc.hadoopConfiguration())
-            if files.exists(marker):
-                completed.append((files.getFileStatus(marker).getModificationTime(), copy))
-        return max(completed)[1] if completed else None
+        copies = self._copies(name, complete=True)
+        return copies[-1][1] if copies else None
 
     def _stored_path(self, name: str) -> str:
         copy = self._current_copy(name)
@@ -83,14 +88,15 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame, ddl: str | None = None) -> DataFrame:
         """Replace a derived table by ``df``, even when it has no rows; return the stored table.
 
-        The rows go to the folder not in use, so ``df`` may read the table itself,
-        and the table stays as it was if the write fails.
+        The rows go to a new folder, so ``df`` may read the table itself, and the
+        table stays as it was if the write fails.
         Tables listed in ``schemas.DERIVED_BY_DATE`` are stored partitioned by
         date (all partitions replaced), range-partitioned so that a large date
         spreads over many tasks.
         """
         ddl = ddl or schemas.TABLES.get(name)
-        path = os.path.join(self.path(name), COPIES[self._current_copy(name) == COPIES[0]])
+        number = max((n for n, _ in self._copies(name, complete=False)), default=0) + 1
+        path = os.path.join(self.path(name), f"copy-{number:06d}-{uuid.uuid4().hex[:8]}")
         if ddl is not None:
             df = df.select(*[df[c].cast(f.dataType) for c, f in zip(schemas.column_names(ddl), schemas.struct_of(ddl).fields)])
         if name in schemas.DERIVED_BY_DATE:
@@ -106,8 +112,12 @@ class Warehouse:
             df.write.mode("overwrite").parquet(path)
         return self.read(name, ddl or _ddl_of(df))
 
+    def replace_snapshots(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the whole of a date-partitioned table: dates that it doesn't hold are gone afterwards."""
+        return self.append_snapshots(name, df, sort_by, keep_other_dates=False)
+
     def append_snapshots(
-        self, name: str, df: DataFrame, sort_by: list[str] | None = None, read_back: bool = True
+        self, name: str, df: DataFrame, sort_by: list[str] | None = None, read_back: bool = True, keep_other_dates: bool = True
     ) -> DataFrame | None:
         """Write ``df`` into a date-partitioned table, replacing only the dates it holds.
 
@@ -122,7 +132,7 @@ class Warehouse:
         out = df.select(*schemas.column_names(ddl)).repartitionByRange(*keys).sortWithinPartitions(*keys)
         (
             out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "dynamic" if keep_other_dates else "static")
             .partitionBy("snapshot_date")
             .parquet(self.path(name))
         )
@@ -150,6 +160,4 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate results")
-    import uuid
-
     return os.path.join(base, f"stockroom-{purpose}-{uuid.uuid4().hex[:12]}")

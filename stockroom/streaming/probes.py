@@ -27,7 +27,7 @@ UPDATES = "probe_updates"
 def probe_state(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Per-variant aggregate state over a stream (or table) of cart probe attempts."""
     count_text = html.first_text("html", "span", "cart-count")
-    ok = F.col("html").isNotNull() & count_text.rlike(r"^[0-9]+$")
+    ok = F.col("html").isNotNull() & count_text.rlike(r"^[0-9]+$") & count_text.try_cast("int").isNotNull()
     usable = ok & (F.col("attempt") >= 1) & (F.col("attempt") <= max_attempts)
     rows = attempts.select(
         "variant_id", "attempt", "probed_at",
