@@ -27,11 +27,13 @@ from stockroom.llm.text import slices
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
-HIDDEN = set("script style template noscript head title svg math iframe object".split())
+HIDDEN = set("script style template noscript head title svg iframe object annotation annotation-xml".split())
 #: Elements that may stand in a head; any other one ends it, as its end tag may be left out.
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that run inside a line of text; all others are blocks.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements of a formula, which runs inside a line as well.
+INLINE |= set("math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 #: Blocks that end at the next one of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements inside which those endings stay.
@@ -48,6 +50,8 @@ PURPOSES = {
     "comment": "comment comments reply replies respond discussion disqus feedback reviews",
     "main": "article content main post entry story body text prose markdown page-content post-body entry-content",
 }
+#: Elements that stand apart from an article, as do those with a purpose other than "main".
+APART = {"tag:nav", "tag:footer", "tag:aside", "tag:form"} | {f"is:{purpose}" for purpose in PURPOSES if purpose != "main"}
 PURPOSE_OF = {word: purpose for purpose, words in PURPOSES.items() for word in words.split()}
 
 
@@ -57,6 +61,7 @@ class Node:
     parent: int
     signs: list[str]
     main: bool = False
+    apart: bool = False  # it or an element around it stands apart
     chars: int = 0
     link_chars: int = 0
 
@@ -109,7 +114,9 @@ class Page(HTMLParser):
             if self.open[i][0] in SCOPES:
                 break
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        self.nodes.append(Node(tag, self.open[-1][1], [*element_signs(tag, named)], ("data-main", None) in attrs))
+        parent, signs = self.open[-1][1], element_signs(tag, named)
+        apart = self.nodes[parent].apart or not APART.isdisjoint(signs)
+        self.nodes.append(Node(tag, parent, [*signs, "apart" if apart else "open"], ("data-main", None) in attrs, apart))
         self.open.append((tag, len(self.nodes) - 1))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

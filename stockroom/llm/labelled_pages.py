@@ -39,4 +39,20 @@ LABELLED_PAGES = [
     <form><p>{SHORT}</p><label>Mail</label></form><footer><div>{LONG}</div></footer></body></html>""",
     f"""<html><body><ul class="breadcrumb"><li><a href="/">Home</a></li></ul><div data-main><h1 data-main>Notes</h1><p data-main>{LONG}</p><p data-main>{LONG}</p><p data-main>{SHORT}</p></div>
     <div class="promo"><p>{SHORT}</p></div><div class="reviews"><div><p>{LONG}</p></div></div><div class="footer">{SHORT}</div></body></html>""",
+    f"""<html><body><div data-main><h1 data-main>A note</h1><p data-main>{LONG}</p></div></body></html>""",
+    f"""<html><body><div data-main><h1 data-main>A note</h1><p data-main>{SHORT}</p></div></body></html>""",
+    f"""<html><body><h1 data-main>A note</h1><p data-main>{SHORT}</p><p data-main>{SHORT}</p></body></html>""",
+    f"""<p data-main>{LONG}</p>""",
+    f"""<p data-main>{SHORT}</p>""",
+    f"""<div data-main><p data-main>{SHORT}</p><p data-main>{LONG}</p></div>""",
+    f"""<p data-main>{SHORT}</p><p data-main>{LONG}</p><p data-main>{SHORT}</p>""",
+    f"""<html><body data-main>{SHORT}</body></html>""",
+    f"""<html><body><div><a href="/">Home</a> <a href="/about">About us</a></div><div data-main><h1 data-main>Mill</h1><p data-main>{SHORT}</p></div>
+    <div><a href="/x">Terms</a></div></body></html>""",
+    f"""<html><body><ul><li><a href="/">Home</a></li><li><a href="/news">News of today</a></li></ul><h1 data-main>Mill</h1><p data-main>{LONG}</p>
+    <ul data-main><li data-main>Flour</li><li data-main>Bread</li></ul><table><tr><td><a href="/y">Next page</a></td></tr></table></body></html>""",
+    f"""<html><body data-main>{LONG}<p data-main>{SHORT}</p></body></html>""",
+    f"""<html><body><main data-main><p data-main>{SHORT}</p></main></body></html>""",
+    f"""<html><body><nav><a href="/">Home</a></nav><div data-main><p data-main>{SHORT}</p></div><footer><p>{SHORT}</p></footer></body></html>""",
+    f"""<html><body><nav><a href="/">Home</a></nav><p data-main>{LONG}</p><p data-main>{SHORT}</p><footer><p>{SHORT}</p></footer></body></html>""",
 ]

@@ -171,6 +171,30 @@ def test_main_text(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_short_plain_pages_keep_their_text():
+    """Pages without telling tags or classes, all made up, and not among the labelled ones."""
+    model = extraction.train(extraction.LABELLED_PAGES)
+    said = "The fox went down to the river, and no one saw where it had gone after that."
+    links = '<a href="/">Start</a> <a href="/b">Shop</a>'
+    pages = {
+        f"<body><div><h1>Note</h1><p>{said * 4}</p></div></body>": f"Note {said * 4}", f"<p>{said}</p>": said, f"<body>{said}</body>": said,
+        f"<body><div>{links}</div><section><h2>Fox</h2><p>{said}</p></section><footer><p>{said}</p></footer></body>": f"Fox {said}",
+        f"<body><p>{said}</p><div class='comments'><p>{said}</p></div></body>": said, f"<body><nav>{links}</nav></body>": "",
+        "<article><p>So <math><msup><mi>a</mi><mn>2</mn></msup><mo>=</mo><mn>4</mn></math> holds here, as was to be shown.</p></article>": "So a2=4 holds here, as was to be shown."}
+    assert {html: extraction.main_text(html, model) for html in pages} == pages
+
+
+def test_pages_of_any_kind(spark):
+    """Repeated rows, very long and deeply unclosed pages, no pages, and columns named like the result's."""
+    long = "<article>" + "<p>Word after word of a long report.</p>" * 20_000 + "</article>"
+    rows = [(1, "u", long, "a"), (1, "u", long, "a"), (2, "u", "<article>" + "<div>" * 3000 + "<p>Deep down in the page there is a text.", "b")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = [(r.page_id, r.n_chars) for r in extraction.extract(pages, extraction.train(extraction.LABELLED_PAGES)).collect()]
+    size = len("Word after word of a long report. ") * 20_000 - 1
+    assert sorted(got)[:2] == [(1, size)] * 2 and len(got) == 3
+    assert extraction.extract(pages.where("false"), extraction.train(extraction.LABELLED_PAGES)).count() == 0
+
+
 def test_quality(spark, docs, none):
     rng = random.Random(2)
     bad = [(1000, "$$ %% " * 3 + " ".join(f"w{rng.random()}$$$$$$" for _ in range(60)), "en", "s1", 1, "x"), (1001, "again and again it is the same old line\n" * 9, "en", "s1", 1, "x")]
