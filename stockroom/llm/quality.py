@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.text import per_text, row_hash, slices, split_words, stored, text_bytes, without, word_codes
+from stockroom.llm.text import per_text, row_hash, slices, split_words, stored, text_bytes, word_codes
 
 #: Characters that are counted as symbols.
 SYMBOLS = b"#*$%&|<>"
@@ -75,37 +75,52 @@ def repeated_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return total, total - np.bincount(distinct, minlength=len(texts))
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_counts(texts: pa.Array) -> dict[str, pa.Array]:
+    """The counts of each text, by name."""
     symbol, upper = np.zeros(256, np.uint8), np.zeros(256, np.uint8)
     symbol[list(SYMBOLS)] = 1
     upper[ord("A") : ord("Z") + 1] = 1
+    words, offsets = split_words(texts)
+    codes, _ = word_codes(words)
+    data, ends = text_bytes(texts)
+    lines, dup_lines = repeated_lines(texts)
+    columns = {
+        "n_words": np.diff(offsets),
+        "word_chars": per_text(pc.utf8_length(words).to_numpy(zero_copy_only=False), offsets),
+        "n_symbols": per_text(symbol[data], ends),
+        "n_dup_lines": dup_lines,
+        "n_repeat_words": repeated_words(codes, offsets, 8),
+        "n_lines": lines,
+        "n_upper": per_text(upper[data], ends),
+        "n_stutters": stutters(codes, offsets),
+    }
+    return {name: pa.array(values, pa.int64()) for name, values in columns.items()}
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        texts = batch.column("text")
-        words, offsets = split_words(texts)
-        codes, _ = word_codes(words)
-        data, ends = text_bytes(texts)
-        lines, dup_lines = repeated_lines(texts)
-        columns = {
-            "n_words": np.diff(offsets),
-            "word_chars": per_text(pc.utf8_length(words).to_numpy(zero_copy_only=False), offsets),
-            "n_symbols": per_text(symbol[data], ends),
-            "n_dup_lines": dup_lines,
-            "n_repeat_words": repeated_words(codes, offsets, 8),
-            "n_lines": lines,
-            "n_upper": per_text(upper[data], ends),
-            "n_stutters": stutters(codes, offsets),
-        }
-        rest = [batch.column(c) for c in batch.schema.names if c != "text"]
-        names = [c for c in batch.schema.names if c != "text"]
-        yield pa.RecordBatch.from_arrays([*rest, *(pa.array(v, pa.int64()) for v in columns.values())], [*names, *columns])
+        rest = {c: batch.column(c) for c in batch.schema.names if c != "text"}
+        yield pa.RecordBatch.from_pydict(rest | text_counts(batch.column("text")))
+
+
+ALL_COUNTS = ", ".join(f"{c} long" for c in (*COUNTS, "n_lines", "n_upper", "n_stutters"))
+
+
+def counts_of(text: str) -> Column:
+    """The counts of a text column as one struct column."""
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [text_counts(part.column(0)) for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text")]
+        joined = {name: pa.concat_arrays([part[name] for part in parts]) for name in parts[0]} if parts else text_counts(texts)
+        return pa.StructArray.from_arrays(list(joined.values()), list(joined))
+    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, f"struct<{ALL_COUNTS.replace(' long', ': long')}>")(text)
 
 
 def measures(docs: DataFrame) -> DataFrame:
     """Counts of each text: doc_id, row hash, lang, source, the five counts, n_lines, n_upper and n_stutters. Null text: all 0."""
     kept = docs.select("doc_id", row_hash().alias("row"), "text", "lang", "source")
-    counts = ", ".join(f"{c} long" for c in (*COUNTS, "n_lines", "n_upper", "n_stutters"))
     ids = docs.schema["doc_id"].dataType.simpleString()
-    return kept.mapInArrow(_measure, f"doc_id {ids}, row long, lang string, source string, {counts}")
+    return kept.mapInArrow(_measure, f"doc_id {ids}, row long, lang string, source string, {ALL_COUNTS}")
 
 
 def _shares(counts: DataFrame) -> DataFrame:
@@ -147,6 +162,14 @@ def limits(shares: DataFrame, least_rows: int, spread: float) -> DataFrame:
         F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *(limit(m).alias(f"max_{m}") for m in MEASURES))
 
 
+def with_verdicts(shares: DataFrame, bounds: DataFrame, least_words: int, most_repeated: int) -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to rows with their shares."""
+    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
+    unusual = reduce(lambda a, b: a | b, (F.col(m) > F.col(f"max_{m}") for m in MEASURES))
+    same = F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source"))
+    return shares.join(bounds, same, "left").withColumns({"base_failed": failed, "kept": ~failed & ~F.coalesce(unusual, F.lit(False))})
+
+
 def judge(docs: DataFrame, least_rows: int = 200, spread: float = 3.0, least_words: int = 20, most_repeated: int = 30) -> DataFrame:
     """One row per document: doc_id, row hash, its counts, ``base_failed`` and ``kept``.
 
@@ -157,17 +180,19 @@ def judge(docs: DataFrame, least_rows: int = 200, spread: float = 3.0, least_wor
     judged alike, further columns are ignored, and an empty table gives no rows.
     """
     shares = _shares(stored(measures(docs), "quality-counts"))
-    bounds = limits(shares, least_rows, spread)
-    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    unusual = reduce(lambda a, b: a | b, (F.col(m) > F.col(f"max_{m}") for m in MEASURES))
-    same = F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source"))
-    return shares.join(bounds, same, "left").select(
-        "doc_id", "row", *COUNTS, failed.alias("base_failed"), (~failed & ~F.coalesce(unusual, F.lit(False))).alias("kept"))
+    judged = with_verdicts(shares, limits(shares, least_rows, spread), least_words, most_repeated)
+    return judged.select("doc_id", "row", *COUNTS, "base_failed", "kept")
 
 
-def good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns."""
-    return without(docs, judge(docs).where("not kept"))
+def good_documents(docs: DataFrame, least_rows: int = 200, spread: float = 3.0, least_words: int = 20, most_repeated: int = 30) -> DataFrame:
+    """The documents that pass, with all their columns.
+
+    Texts are counted once for the limits and once more for the verdicts, so that no text is ever shuffled.
+    """
+    bounds = stored(limits(_shares(measures(docs)), least_rows, spread), "quality-limits")
+    counted = docs.select(F.struct("*").alias("_doc"), "lang", "source", counts_of("text").alias("_counts"))
+    shares = _shares(counted.select("_doc", "lang", "source", "_counts.*"))
+    return with_verdicts(shares, bounds, least_words, most_repeated).where("kept").select("_doc.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,13 +78,14 @@ def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return docs.join(gone, row_hash() == F.col("_row"), "left_anti")
 
 
-def bounded_sample(rows: DataFrame, group: str, identity: str, per_group: int, max_chars: int = 50_000) -> DataFrame:
+def bounded_sample(rows: DataFrame, group: str, identity: str, per_group: int, max_chars: int | None = 50_000) -> DataFrame:
     """About ``per_group`` rows for each value of ``group``, chosen by a hash of the id: the same rows on every run.
 
-    Texts over ``max_chars`` are left out, so that rows and characters of a fitted sample are both bounded.
+    Texts over ``max_chars``, if given, are left out, so that rows and characters of a fitted sample are both bounded.
     ``group`` must have few values, such as languages or labels.
     """
-    rows = rows.where(F.length("text") <= max_chars)
+    if max_chars is not None:
+        rows = rows.where(F.length("text") <= max_chars)
     counts = {r[group]: r["count"] for r in rows.groupBy(group).count().collect()}
     share = F.lit(0.0)
     for value, count in counts.items():

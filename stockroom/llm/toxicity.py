@@ -250,8 +250,9 @@ def fit_toxicity(
     ``width`` words, and one number for each document. Without documents of both labels, nothing counts as toxic.
     """
     marked = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
-    known = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(marked, "doc_id")
-    rows = stored(bounded_sample(known, "toxic", "doc_id", per_label, max_chars), "toxicity-sample")
+    # the sample is drawn from the labels, so it is small enough to be broadcast and no text is shuffled
+    chosen = bounded_sample(marked, "toxic", "doc_id", per_label, None)
+    rows = stored(docs.where(F.length("text") <= max_chars).select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
     if rows.select("toxic").distinct().count() < 2:
         return ToxicityModel([pa.array([], pa.string())] * (1 + len(BEGINNINGS)), [np.zeros(0)] * (1 + len(BEGINNINGS)))
     parts = telling_parts(rows)

@@ -202,7 +202,9 @@ def test_quality(spark, docs, none):
     assert not got[1000].kept and not got[1000].base_failed
     assert got[1001].base_failed and got[1001].n_dup_lines == 8 and got[1001].n_repeat_words == 81
     assert all(got[i].kept for i in range(200)) and got[300].base_failed and got[300].n_words == 0
-    assert quality.judge(none).count() == 0
+    assert quality.judge(none).count() == 0 and quality.good_documents(none).count() == 0
+    kept = quality.good_documents(docs)
+    assert kept.columns == docs.columns and sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(r.doc_id) for r in quality.judge(docs).where("kept").collect())
 
 
 def test_toxicity_of_held_out_rows(docs, none):
