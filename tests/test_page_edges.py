@@ -62,3 +62,14 @@ def test_long_chain_in_few_rounds(spark, monkeypatch):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1000)], "a long, b long")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 0) for i in range(1001)}
     assert len(rounds) <= 16
+
+
+def test_tiles_hold_nested_elements_and_references_to_no_character(spark):
+    """A made-up page: a badge before the image, and references that name no character."""
+    page = """<div id="grid"><div class="cell"><div class="card" data-item-price="1" data-item-category="Sea">
+    <div class="badge"><div>New</div></div><a href="/p/1"><img src="/i/1" alt="Crab &#x110000;&#0;&#xD800;&#99999999999999999999;&#x1F980;"></a></div></div>
+    <div class="cell"><div class="card" data-item-price="2" data-item-category="Sea"><a href="/p/2"><img alt="Eel" src="/i/2"></a></div></div></div>
+    <div class="card" data-item-price="3" data-item-category="No"><a href="/p/3"><img alt="Outside"></a></div>"""
+    pages = spark.createDataFrame([(1, "2024/02/14 10:00:00", page)], "page_id long, captured_at string, html string")
+    got = [(r["tile_no"], r["name"], r["link"]) for r in extract.listing_tiles(pages).orderBy("tile_no").collect()]
+    assert got == [(1, "Crab ����\U0001F980", "/p/1"), (2, "Eel", "/p/2")]

@@ -1,5 +1,6 @@
 """Exact round trips: dated CSV export and label formatting against parsing."""
 
+import csv
 import datetime as dt
 import os
 from decimal import Decimal
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from stockroom import schemas
 from stockroom.functions import parsing
-from stockroom.plans.warehouse import export_daily_csv
+from stockroom.plans.warehouse import CSV_OPTIONS, export_daily_csv
 
 
 def test_csv_export_reads_back_unchanged(spark, scratch):
@@ -25,8 +26,15 @@ def test_csv_export_reads_back_unchanged(spark, scratch):
     out = export_daily_csv(spark, {"product": products}, scratch, day).collect()
     assert [(r["entity"], r["snapshot_date"], r["rows"]) for r in out] == [("product", day, 3)]
     path = os.path.join(scratch, day.isoformat(), "product")
-    back = spark.read.option("header", True).option("multiLine", True).schema(schemas.struct_of(schemas.BRONZE_PRODUCT)).csv(path)
-    assert sorted(back.collect()) == sorted(r for r in products.collect() if r["snapshot_date"] == day)
+    back = spark.read.options(**CSV_OPTIONS, multiLine=True).schema(schemas.struct_of(schemas.BRONZE_PRODUCT)).csv(path)
+    expected = sorted(r for r in products.collect() if r["snapshot_date"] == day)
+    assert sorted(back.collect()) == expected
+    plain = []
+    for name in os.listdir(path):
+        if name.endswith(".csv"):
+            with open(os.path.join(path, name), newline="", encoding="utf-8") as file:
+                plain += [row["name"] for row in csv.DictReader(file)]
+    assert sorted(plain) == sorted(r["name"] for r in expected)
 
 
 sizes = st.sampled_from(["SMALL", "MEDIUM", "VERY BIG", "ONE SIZE", "Tiny"])

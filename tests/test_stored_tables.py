@@ -30,6 +30,14 @@ def test_table_may_be_replaced_by_a_change_of_itself(spark, scratch):
     assert sorted(r["id"] for r in table.collect()) == [0, 1, 2, 3, 4]
 
 
+def test_results_stay_readable_while_their_table_is_replaced(spark, scratch):
+    store = Warehouse(spark, scratch)
+    held = store.replace("numbers", spark.range(3), "id bigint")
+    for last in (4, 5, 6):
+        store.replace("numbers", spark.range(last), "id bigint")
+    assert held.count() == 3 and store.read("numbers", "id bigint").count() == 6
+
+
 def test_area_of_a_storage_address_ignores_the_working_folder(monkeypatch, tmp_path):
     before = area_name("hdfs://store/shop/")
     monkeypatch.chdir(tmp_path)
@@ -40,8 +48,13 @@ def test_jobs_over_empty_tables_return_no_rows(spark, data_dir, scratch):
     for name in STAGED:
         spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").limit(0).write.parquet(os.path.join(scratch, f"{name}.parquet"))
     for job in (jobs.snapshot_on_date, jobs.snapshot_preview, jobs.snapshot_as_of, jobs.snapshot_changes, jobs.days_of_cover,
-                jobs.returning_options, jobs.returning_variants, jobs.revenue_on_day):
+                jobs.returning_options, jobs.returning_variants, jobs.revenue_on_day, jobs.sellout_risk_score, jobs.demand_forecast,
+                jobs.export_daily_csv, jobs.ad_hoc_sql, jobs.relistings, jobs.return_time_curves, jobs.demand_shifts, jobs.sales_by_listing,
+                jobs.revenue_restatements, jobs.misspelled_name_search, jobs.date_range_summaries, jobs.stream_published_snapshots):
         assert job(spark, scratch).count() == 0, job.__name__
+    for job in (jobs.refresh_warehouse, jobs.rollback_warehouse):
+        assert [tuple(r)[1:] for r in job(spark, scratch).collect()] == [(0,) * (1 if job is jobs.refresh_warehouse else 4)] * 13
+    assert {(r.rows, r.filled) for r in jobs.publish_dashboard(spark, scratch).collect()} == {(0, 0)}
 
 
 def test_strict_refresh_stops_before_loading_repeated_ids(spark, data_dir, scratch):
