@@ -113,7 +113,8 @@ def counts_of(text: str) -> Column:
         joined = {name: pa.concat_arrays([part[name] for part in parts]) for name in parts[0]} if parts else text_counts(texts)
         return pa.StructArray.from_arrays(list(joined.values()), list(joined))
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, f"struct<{ALL_COUNTS.replace(' long', ': long')}>")(text)
+    # Spark would count once more for a filter on the counts if it took the function to be repeatable
+    return F.arrow_udf(run, f"struct<{ALL_COUNTS.replace(' long', ': long')}>").asNondeterministic()(text)
 
 
 def measures(docs: DataFrame) -> DataFrame:
