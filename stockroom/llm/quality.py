@@ -4,11 +4,18 @@ Fixed limits reject whole sources that merely look different. Here each
 measure's upper limit is taken from quantile sketches kept per language and
 source. Sketches merge, so a group with few rows borrows the merged sketch of
 its language, and that of all rows beyond it. A document fails when a measure
-lies far above what is usual in its group.
+lies far above what is usual in its group, by more than chance explains in a
+text of its length.
+
+The measures are shares that differ from text to text in ordinary writing too:
+punctuation marks and capitals among the characters, and words that stand
+among the few words before them. They are compared by their square roots, as
+the root of a share varies by chance alike, whether the share is small or large.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import reduce
 
@@ -25,11 +32,11 @@ SYMBOLS = b"#*$%&|<>"
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-#: Measures with an adaptive upper limit, each a share between 0 and 1 or a mean, and the least distance of a limit from the median.
-MEASURES = {"symbol_share": 0.05, "repeat_share": 0.3, "dup_line_share": 0.3, "upper_share": 0.3, "stutter_share": 0.1}
+#: Measures with an adaptive upper limit: the count, and the count that it is a share of.
+MEASURES = {"marks": ("n_marks", "word_chars"), "capitals": ("n_capitals", "word_chars"), "echoes": ("n_echoes", "n_words")}
 
-#: No limit rises above these, however usual such values are in a group.
-HIGHEST = {"symbol_share": 0.25, "repeat_share": 0.6, "dup_line_share": 0.7, "upper_share": 0.5, "stutter_share": 0.3}
+#: A word is an echo if it equals one of this many words before it.
+ECHO_SPAN = 4
 
 
 def repeated_words(codes: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
@@ -55,15 +62,17 @@ def repeated_words(codes: np.ndarray, offsets: np.ndarray, window: int) -> np.nd
     return per_text((np.cumsum(edge)[:-1] > 0).astype(np.int64), offsets)
 
 
-def stutters(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per text, the words that equal the word just before them."""
-    same = np.concatenate([[False], codes[1:] == codes[:-1]])[: len(codes)]
-    same[offsets[:-1][offsets[:-1] < len(codes)]] = False
-    return per_text(same.astype(np.int64), offsets)
+def echoes(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text, the words that equal one of the ``ECHO_SPAN`` words before them."""
+    place = np.arange(len(codes)) - np.repeat(offsets[:-1], np.diff(offsets))
+    found = np.zeros(len(codes), bool)
+    for back in range(1, ECHO_SPAN + 1):
+        found[back:] |= (codes[back:] == codes[:-back]) & (place[back:] >= back)
+    return per_text(found.astype(np.int64), offsets)
 
 
-def repeated_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, the lines that hold a word, and those of them that equal an earlier line."""
+def repeated_lines(texts: pa.Array) -> np.ndarray:
+    """Per text, the lines that hold a word and equal an earlier line."""
     lists = pc.split_pattern(pc.fill_null(texts, ""), "\n")
     codes, lines = word_codes(lists.flatten())
     offsets = lists.offsets.to_numpy().astype(np.int64)
@@ -71,28 +80,27 @@ def repeated_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     filled = pc.greater(pc.binary_length(pc.ascii_trim_whitespace(lines)), 0).to_numpy(zero_copy_only=False)[codes]
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))[filled]
     distinct = np.unique(text * (len(lines) + 1) + codes[filled]) // (len(lines) + 1)
-    total = np.bincount(text, minlength=len(texts))
-    return total, total - np.bincount(distinct, minlength=len(texts))
+    return np.bincount(text, minlength=len(texts)) - np.bincount(distinct, minlength=len(texts))
 
 
 def text_counts(texts: pa.Array) -> dict[str, pa.Array]:
     """The counts of each text, by name."""
-    symbol, upper = np.zeros(256, np.uint8), np.zeros(256, np.uint8)
+    symbol, mark, capital = np.zeros((3, 256), np.uint8)
     symbol[list(SYMBOLS)] = 1
-    upper[ord("A") : ord("Z") + 1] = 1
+    mark[list(string.punctuation.encode())] = 1
+    capital[list(string.ascii_uppercase.encode())] = 1
     words, offsets = split_words(texts)
     codes, _ = word_codes(words)
     data, ends = text_bytes(texts)
-    lines, dup_lines = repeated_lines(texts)
     columns = {
         "n_words": np.diff(offsets),
         "word_chars": per_text(pc.utf8_length(words).to_numpy(zero_copy_only=False), offsets),
         "n_symbols": per_text(symbol[data], ends),
-        "n_dup_lines": dup_lines,
+        "n_dup_lines": repeated_lines(texts),
         "n_repeat_words": repeated_words(codes, offsets, 8),
-        "n_lines": lines,
-        "n_upper": per_text(upper[data], ends),
-        "n_stutters": stutters(codes, offsets),
+        "n_marks": per_text(mark[data], ends),
+        "n_capitals": per_text(capital[data], ends),
+        "n_echoes": echoes(codes, offsets),
     }
     return {name: pa.array(values, pa.int64()) for name, values in columns.items()}
 
@@ -103,7 +111,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(rest | text_counts(batch.column("text")))
 
 
-ALL_COUNTS = ", ".join(f"{c} long" for c in (*COUNTS, "n_lines", "n_upper", "n_stutters"))
+ALL_COUNTS = ", ".join(f"{c} long" for c in (*COUNTS, "n_marks", "n_capitals", "n_echoes"))
 
 
 def counts_of(text: str) -> Column:
@@ -118,30 +126,23 @@ def counts_of(text: str) -> Column:
 
 
 def measures(docs: DataFrame) -> DataFrame:
-    """Counts of each text: doc_id, row hash, lang, source, the five counts, n_lines, n_upper and n_stutters. Null text: all 0."""
+    """Counts of each text: doc_id, row hash, lang, source, the five counts, n_marks, n_capitals and n_echoes. Null text: all 0."""
     kept = docs.select("doc_id", row_hash().alias("row"), "text", "lang", "source")
     ids = docs.schema["doc_id"].dataType.simpleString()
     return kept.mapInArrow(_measure, f"doc_id {ids}, row long, lang string, source string, {ALL_COUNTS}")
 
 
 def _shares(counts: DataFrame) -> DataFrame:
-    share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
-    return counts.withColumns({
-        "symbol_share": share("n_symbols", "word_chars"),
-        "repeat_share": share("n_repeat_words", "n_words"),
-        "dup_line_share": share("n_dup_lines", "n_lines"),
-        "upper_share": share("n_upper", "word_chars"),
-        "stutter_share": share("n_stutters", "n_words"),
-    })
+    return counts.withColumns({m: F.sqrt(F.col(part) / F.greatest(F.col(whole), F.lit(1))) for m, (part, whole) in MEASURES.items()})
 
 
-def limits(shares: DataFrame, least_rows: int, spread: float) -> DataFrame:
+def limits(shares: DataFrame, least_rows: int, spread: float, least_share: float) -> DataFrame:
     """Upper limit of each measure per language and source, from merged quantile sketches.
 
-    The limit is the upper quartile plus ``spread`` times the distance between the 90th percentile and the median, as
-    the lower half of the rows implies them: junk lies high, and would raise the upper quantiles and with them its own
-    limit. It is never closer to the median than the measure's least distance, nor above its highest value. A group of
-    fewer than ``least_rows`` rows takes the sketch of its language, and a small language that of all rows.
+    The limit lies ``spread`` standard deviations above the median, as the lower half of the rows implies them: junk
+    lies high, and would raise the upper quantiles and with them its own limit. Shares up to ``least_share`` always
+    pass, as they say little where most texts have none. A group of fewer than ``least_rows`` rows takes the sketch of
+    its language, and a small language that of all rows. Where most texts of a source are alike, they are its norm.
     """
     base = shares.groupBy("lang", "source").agg(
         F.count("*").alias("rows"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
@@ -155,9 +156,8 @@ def limits(shares: DataFrame, least_rows: int, spread: float) -> DataFrame:
         sketch = F.when(F.col("rows") >= least_rows, F.col(measure)).when(
             F.col("lang_rows") >= least_rows, F.col(f"lang_{measure}")).otherwise(F.col(f"all_{measure}"))
         at = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-        # in a normal distribution the 90th percentile is 1.9 times as far from the median as a quartile
-        usual = at(0.5) + (1 + 1.9 * spread) * (at(0.5) - at(0.25))
-        return F.least(F.greatest(usual, at(0.5) + MEASURES[measure]), F.lit(HIGHEST[measure]))
+        # a quartile of a normal distribution is 0.674 standard deviations from its median
+        return F.greatest(at(0.5) + spread / 0.674 * (at(0.5) - at(0.25)), F.lit(least_share**0.5))
 
     return joined.select(
         F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *(limit(m).alias(f"max_{m}") for m in MEASURES))
@@ -166,31 +166,37 @@ def limits(shares: DataFrame, least_rows: int, spread: float) -> DataFrame:
 def with_verdicts(shares: DataFrame, bounds: DataFrame, least_words: int, most_repeated: int) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows with their shares."""
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    unusual = reduce(lambda a, b: a | b, (F.col(m) > F.col(f"max_{m}") for m in MEASURES))
+    # three standard errors of the root of a share of so many characters or words
+    chance = lambda whole: 1.5 / F.sqrt(F.greatest(F.col(whole), F.lit(1)))
+    unusual = reduce(lambda a, b: a | b, (F.col(m) - chance(whole) > F.col(f"max_{m}") for m, (_, whole) in MEASURES.items()))
     same = F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source"))
     return shares.join(bounds, same, "left").withColumns({"base_failed": failed, "kept": ~failed & ~F.coalesce(unusual, F.lit(False))})
 
 
-def judge(docs: DataFrame, least_rows: int = 200, spread: float = 3.0, least_words: int = 20, most_repeated: int = 30) -> DataFrame:
+def judge(
+    docs: DataFrame, least_rows: int = 200, spread: float = 6.0, least_share: float = 0.05, least_words: int = 20, most_repeated: int = 30,
+) -> DataFrame:
     """One row per document: doc_id, row hash, its counts, ``base_failed`` and ``kept``.
 
     ``base_failed``: under ``least_words`` words, or over ``most_repeated`` percent of them in repeated windows of
-    eight words. ``kept``: the base rules pass and no measure exceeds the limit of the document's language and source.
+    eight words. ``kept``: the base rules pass and no measure exceeds the limit of the document's language and source (see ``limits``).
 
     Null text counts as empty and fails. Null languages and sources are groups of their own. Repeated rows are
     judged alike, further columns are ignored, and an empty table gives no rows.
     """
     shares = _shares(stored(measures(docs), "quality-counts"))
-    judged = with_verdicts(shares, limits(shares, least_rows, spread), least_words, most_repeated)
+    judged = with_verdicts(shares, limits(shares, least_rows, spread, least_share), least_words, most_repeated)
     return judged.select("doc_id", "row", *COUNTS, "base_failed", "kept")
 
 
-def good_documents(docs: DataFrame, least_rows: int = 200, spread: float = 3.0, least_words: int = 20, most_repeated: int = 30) -> DataFrame:
+def good_documents(
+    docs: DataFrame, least_rows: int = 200, spread: float = 6.0, least_share: float = 0.05, least_words: int = 20, most_repeated: int = 30,
+) -> DataFrame:
     """The documents that pass, with all their columns.
 
     Texts are counted once for the limits and once more for the verdicts, so that no text is ever shuffled.
     """
-    bounds = stored(limits(_shares(measures(docs)), least_rows, spread), "quality-limits")
+    bounds = stored(limits(_shares(measures(docs)), least_rows, spread, least_share), "quality-limits")
     counted = docs.select(F.struct("*").alias("_doc"), "lang", "source", counts_of("text").alias("_counts"))
     shares = _shares(counted.select("_doc", "lang", "source", "_counts.*"))
     return with_verdicts(shares, bounds, least_words, most_repeated).where("kept").select("_doc.*")

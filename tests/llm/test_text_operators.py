@@ -285,6 +285,35 @@ def test_junk_does_not_raise_its_own_limit(spark):
     assert kept == {r[0]: not r[4] for r in rows}
 
 
+def test_limits_follow_each_source(spark):
+    """Sheets full of bars are usual in one source and junk in the other; the texts are made up."""
+    rng = random.Random(5)
+    words = [f"{a}{b}{c}" for a in ("the", "wh", "st", "ing") for b in ("er", "ow", "th") for c in "aeiou"]
+    def text(share):
+        return " ".join(rng.choice(words) + ("|" if rng.random() < share else "") for _ in range(200))
+    rows = [(i, text(rng.uniform(0.08, 0.12)), "en", "prose", False) for i in range(250)]
+    rows += [(i, text(rng.uniform(0.7, 1.0)), "en", "prose", True) for i in range(250, 300)]
+    rows += [(i, text(rng.uniform(0.5, 1.0)), "en", "sheets", False) for i in range(300, 600)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, junk boolean")
+    assert {r.doc_id: r.kept for r in quality.judge(made).collect()} == {r[0]: not r[4] for r in rows}
+
+
+def test_quality_counts_equal_plain_ones(spark, docs):
+    odd = spark.createDataFrame([(900, "a\u00a0b c\n\n c \n c \nC\x0bc | #c!", None, None, 1, "x"), (901, "É É. É É", "", "", 1, "x")], SCHEMA)
+    def plain(text):
+        words, lines, repeated = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)], set()
+        windows = {}
+        for i in range(len(words) - 7):
+            windows.setdefault(tuple(words[i : i + 8]), []).append(i)
+        for starts in windows.values():
+            repeated |= {i + k for i in starts for k in range(8)} if len(starts) > 1 else set()
+        return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated),
+                len(re.findall(r"[!-/:-@\[-`{-~]", text)), len(re.findall("[A-Z]", text)), sum(w in words[max(0, i - 4) : i] for i, w in enumerate(words)))
+    both = docs.union(odd)
+    got = sorted((r.doc_id or -1, *r[4:]) for r in quality.measures(both).collect())
+    assert got == sorted((r.doc_id or -1, *plain(r.text or "")) for r in both.collect())
+
+
 def test_open_heads_and_self_closed_drawings_hide_nothing():
     shown = lambda html: " ".join("".join(parts).strip() for _, parts in extraction.read_page(html).blocks if "".join(parts).strip())
     head = "<html><head><meta charset=utf-8><title>No</title><script>no()</script><template><p>No</p></template>"
