@@ -6,18 +6,19 @@ load replaces the date, an earlier one is ignored, and rows carrying the same
 load time as the stored ones (a load split over several arrivals) are merged.
 A small load register, one row per table and date, records which load won.
 
-Sales of a (name, size) series depend on every earlier observation, so a
-changed date changes the sales of each series with a row on that date, however
-many days later its next observation is.  :class:`SalesMaintainer` recomputes
-exactly those series and keeps every other series' sales as stored.
+Sales compare each observation of a (name, size) series with the one before, so a
+changed date changes that date's sales and those of each series' next observation,
+however many days later that is.  :class:`SeriesMaintainer` finds these days in a
+small table of the days each series was seen on, reads only the dates that hold
+them or the observations before them, and replaces only the dates whose rows change.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom import schemas
@@ -36,21 +37,38 @@ ENTITIES = {
 }
 REGISTER = "load_register"
 REGISTER_DDL = "table_name string, snapshot_date date, loaded_at timestamp_ntz"
-KEY_DDL = "name string, size string"
+DAY_KEYS = ("name", "size", "snapshot_date")
+DAY_DDL = "name string, size string, snapshot_date date"
 
 
-def _key_cond(left: DataFrame, right: DataFrame):
-    return left["name"].eqNullSafe(right["_k_name"]) & left["size"].eqNullSafe(right["_k_size"])
+def restrict_to_days(df: DataFrame, days: DataFrame, keep: bool = True) -> DataFrame:
+    """Rows of ``df`` whose (name, size, snapshot_date), nulls equal, is (or with ``keep=False`` is not) in ``days``."""
+    d = days.select(*[F.col(c).alias(f"_d_{c}") for c in DAY_KEYS])
+    same = reduce(lambda a, b: a & b, (df[c].eqNullSafe(d[f"_d_{c}"]) for c in DAY_KEYS))
+    return df.join(d, same, "left_semi" if keep else "left_anti")
 
 
-def _keyed(keys: DataFrame) -> DataFrame:
-    return keys.withColumnsRenamed({"name": "_k_name", "size": "_k_size"})
+def days_to_rework(stored: DataFrame, now: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The days of each series that a change of ``dates`` affects or that are compared with them.
 
-
-def restrict_to_keys(df: DataFrame, keys: DataFrame, keep: bool = True) -> DataFrame:
-    """Rows of ``df`` whose (name, size), nulls equal, is (or with ``keep=False`` is not) in ``keys``."""
-    k = _keyed(keys)
-    return df.join(k, _key_cond(df, k), "left_semi" if keep else "left_anti")
+    ``stored`` holds the days each series was seen on before the change, ``now`` those among ``dates`` after it.
+    A day is ``reworked`` if its date changed or if the series' sighting before it was on a changed date. The
+    other rows are the last sightings before a changed date.
+    """
+    changed = F.col("snapshot_date").isin(dates)
+    gone = restrict_to_days(stored.filter(changed), now, keep=False)
+    touched = now.withColumn("present", F.lit(True)).unionByName(gone.withColumn("present", F.lit(False)))
+    # between two changed dates only the first and the last sighting of a series matter
+    gap = F.size(F.filter(F.array(*[F.lit(d) for d in dates]), lambda d: d < F.col("snapshot_date")))
+    ends = stored.filter(~changed).groupBy("name", "size", gap.alias("_gap")).agg(
+        F.array_distinct(F.array(F.min("snapshot_date"), F.max("snapshot_date"))).alias("_ends"))
+    others = ends.select("name", "size", F.explode("_ends").alias("snapshot_date"), F.lit(True).alias("present"))
+    series = Window.partitionBy("name", "size").orderBy("snapshot_date")
+    near = touched.unionByName(others).withColumn("_changed", changed).withColumns({
+        "reworked": F.col("_changed") | F.coalesce(F.lag("_changed").over(series), F.lit(False)),
+        "_before": F.coalesce(F.lead("_changed").over(series), F.lit(False)),
+    })
+    return near.filter(F.col("present") & (F.col("reworked") | F.col("_before"))).select(*DAY_KEYS, "reworked")
 
 
 class SnapshotStore:
@@ -137,11 +155,6 @@ class SnapshotStore:
         self.warehouse.replace(REGISTER, self.spark.createDataFrame(rows, REGISTER_DDL), REGISTER_DDL)
         self._written.add(REGISTER)
 
-    def keys_on(self, dates: Iterable[dt.date]) -> DataFrame:
-        """Distinct (name, size) keys of the current history on the given dates."""
-        dates = list(dates)
-        return self.history().filter(F.col("snapshot_date").isin(dates)).select("name", "size").distinct()
-
     def summary(self) -> DataFrame:
         """Per entity and date: bronze row count and the load that won."""
         parts = []
@@ -158,53 +171,55 @@ class SnapshotStore:
 
 
 class SeriesMaintainer:
-    """Keeps a per-series derived table current as loads arrive.
+    """Keeps a table derived from each series' consecutive observations current as loads arrive.
 
-    ``derive`` turns history rows of some series into the table's rows for those
-    series; the stored table keeps every other series' rows as they are.
+    ``derive`` turns history rows into the table's rows; each of these may depend
+    on its own day and on the series' last earlier day with an ``observed`` row.
     """
 
-    def __init__(self, store: SnapshotStore, table: str, ddl: str, derive):
+    def __init__(self, store: SnapshotStore, table: str, ddl: str, derive, observed: Column | None = None):
         self.store = store
         self.table = table
         self.ddl = ddl
         self.derive = derive
-        self.spark = store.spark
+        self.observed = F.lit(True) if observed is None else observed
+
+    def _read(self, table: str, ddl: str) -> DataFrame:
+        if not self.store._exists(table):
+            return self.store.spark.createDataFrame([], ddl)
+        return self.store.warehouse.read_dates(table, ddl)
 
     def current(self) -> DataFrame:
-        if not self.store._exists(self.table):
-            return self.spark.createDataFrame([], self.ddl)
-        return self.store.warehouse.read(self.table, self.ddl)
+        return self._read(self.table, self.ddl)
 
     def apply(self, arrivals: dict[str, DataFrame]) -> list[dt.date]:
-        """Apply staged rows of any entities and rework the series with a row on a changed date.
+        """Apply staged rows of any entities and replace the dates whose derived rows change with them.
 
         ``arrivals`` maps an entity ('product', 'variant', 'stock') to its newly
-        arrived staged rows.  Returns the changed dates.
+        arrived staged rows.  Returns the replaced dates.
         """
         plans = {e: self.store.plan(e, rows) for e, rows in arrivals.items()}
         dates = sorted({d for p in plans.values() for d in p})
         if not dates:
             return []
-        # Keys on the changed dates before the change are stored first, so that a
-        # run stopped between the bronze write and the table write still reworks
-        # them when it is applied again.
-        pending = self.table + "_pending_keys"
-        before = self.store.keys_on(dates)
-        if self.store._exists(pending):
-            before = before.unionByName(self.store.warehouse.read(pending, KEY_DDL))
-        before = self.store.warehouse.replace(pending, before.distinct().checkpoint(), KEY_DDL)
-        self.store._written.add(pending)
         for entity, rows in arrivals.items():
             self.store.apply(entity, rows, plans[entity])
-        keys = before.unionByName(self.store.keys_on(dates)).distinct()
-        reworked = self.derive(restrict_to_keys(self.store.history(), keys))
-        kept = restrict_to_keys(self.current(), keys, keep=False)
-        updated = kept.unionByName(reworked.select(*kept.columns)).checkpoint()
-        self.store.warehouse.replace(self.table, updated, self.ddl)
-        self.store._written.add(self.table)
-        self.store.warehouse.replace(pending, self.spark.createDataFrame([], KEY_DDL), KEY_DDL)
-        return dates
+        seen = self.table + "_days"
+        changed = F.col("snapshot_date").isin(dates)
+        now = self.store.history().filter(changed & self.observed).select(*DAY_KEYS).distinct().checkpoint()
+        days = days_to_rework(self._read(seen, DAY_DDL), now, dates).checkpoint()
+        # one row per date of the history at most
+        near = {r["snapshot_date"]: r["r"] for r in days.groupBy("snapshot_date").agg(F.max("reworked").alias("r")).collect()}
+        later = [d for d, reworked in near.items() if reworked and d not in dates]
+        reworked = days.filter("reworked")
+        rows = restrict_to_days(self.store.history().filter(F.col("snapshot_date").isin(list(near))), days)
+        kept = restrict_to_days(self.current().filter(F.col("snapshot_date").isin(later)), reworked, keep=False)
+        updated = kept.unionByName(restrict_to_days(self.derive(rows), reworked)).checkpoint()
+        replaced = sorted(dates + later)
+        self.store.warehouse.replace_dates(self.table, updated, replaced, self.ddl)
+        # The days are stored last: a run stopped before this still finds what it has to rework when it is applied again.
+        self.store.warehouse.replace_dates(seen, now, dates, DAY_DDL)
+        return replaced
 
 
 def sales_maintainer(store: SnapshotStore) -> SeriesMaintainer:
@@ -215,7 +230,7 @@ def sales_maintainer(store: SnapshotStore) -> SeriesMaintainer:
 def alerts_maintainer(store: SnapshotStore) -> SeriesMaintainer:
     """Availability alerts kept current under late and corrected loads."""
     ddl = "name string, size string, snapshot_date date, from_state string, to_state string"
-    return SeriesMaintainer(store, "availability_alerts", ddl, av.availability_alerts)
+    return SeriesMaintainer(store, "availability_alerts", ddl, av.availability_alerts, F.col("status").isNotNull())
 
 
 def arrival_groups(staged: dict[str, DataFrame], days: int = 7) -> list[list[tuple[str, dt.datetime]]]:

@@ -11,6 +11,7 @@ date and leaves every other date untouched.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import re
@@ -18,12 +19,16 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockroom import schemas
 
 # Session setting naming the warehouse folder; it should be a shared folder on a cluster.
 WAREHOUSE_CONF = "spark.stockroom.warehouse"
 
+# Column that tells rows from the markers of replaced dates.
+ROW_FLAG = "is_row boolean"
+
 # Folders of the copies of a replaced table, numbered in the order they were written.
 COPY = re.compile(r"copy-([0-9]+)-[0-9a-f]+")
 
@@ -138,6 +143,28 @@ class Warehouse:
         )
         return self.read(name) if read_back else None
 
+    def replace_dates(self, name: str, df: DataFrame, dates: list[dt.date], ddl: str) -> None:
+        """Replace the given dates of a table by the rows of ``df``, which lie on these dates and don't come from the table itself.
+
+        Each date also gets a marker row, so that a date left without rows is replaced too.
+        Read such tables with ``read_dates``.
+        """
+        markers = self.spark.createDataFrame([(d, False) for d in dates], f"snapshot_date date, {ROW_FLAG}")
+        rows = df.select(*schemas.column_names(ddl), F.lit(True).alias("is_row"))
+        (
+            rows.unionByName(markers, allowMissingColumns=True)
+            .repartitionByRange("snapshot_date", "name").sortWithinPartitions("snapshot_date", "name")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot_date")
+            .parquet(self.path(name))
+        )
+
+    def read_dates(self, name: str, ddl: str) -> DataFrame:
+        """Scan a table written by ``replace_dates``."""
+        reader = self.spark.read.schema(schemas.struct_of(f"{ddl}, {ROW_FLAG}"))
+        return reader.parquet(self.path(name)).filter("is_row").select(*schemas.column_names(ddl))
+
     def exists(self, name: str) -> bool:
         """Whether a table has been written (its folder holds a readable dataset)."""
         try:

@@ -44,8 +44,8 @@ def stream_running_revenue(
 ) -> DataFrame:
     """Keep inferred sales and daily revenue by category current as snapshot loads stream in.
 
-    A late or corrected load reworks the sales of every series with a row on its
-    date, so the days holding those series' next observations are revised too.
+    A late or corrected load changes the sales of its own date and of the days that
+    hold the next observations of its series; only these are computed and stored again.
     """
     store = SnapshotStore(spark, warehouse)
     maintainer = sales_maintainer(store)
