@@ -213,8 +213,10 @@ class SeriesMaintainer:
         later = [d for d, reworked in near.items() if reworked and d not in dates]
         reworked = days.filter("reworked")
         rows = restrict_to_days(self.store.history().filter(F.col("snapshot_date").isin(list(near))), days)
-        kept = restrict_to_days(self.current().filter(F.col("snapshot_date").isin(later)), reworked, keep=False)
-        updated = kept.unionByName(restrict_to_days(self.derive(rows), reworked)).checkpoint()
+        updated = restrict_to_days(self.derive(rows), reworked)
+        if later:
+            kept = restrict_to_days(self.current().filter(F.col("snapshot_date").isin(later)), reworked, keep=False)
+            updated = updated.unionByName(kept).checkpoint()
         replaced = sorted(dates + later)
         self.store.warehouse.replace_dates(self.table, updated, replaced, self.ddl)
         # The days are stored last: a run stopped before this still finds what it has to rework when it is applied again.

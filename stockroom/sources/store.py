@@ -147,13 +147,14 @@ class Warehouse:
         """Replace the given dates of a table by the rows of ``df``, which lie on these dates and don't come from the table itself.
 
         Each date also gets a marker row, so that a date left without rows is replaced too.
+        Rows are gathered by date, a large date in several files.
         Read such tables with ``read_dates``.
         """
         markers = self.spark.createDataFrame([(d, False) for d in dates], f"snapshot_date date, {ROW_FLAG}")
         rows = df.select(*schemas.column_names(ddl), F.lit(True).alias("is_row"))
         (
             rows.unionByName(markers, allowMissingColumns=True)
-            .repartitionByRange("snapshot_date", "name").sortWithinPartitions("snapshot_date", "name")
+            .hint("rebalance", "snapshot_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")
