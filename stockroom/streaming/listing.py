@@ -62,4 +62,6 @@ def stream_listing_extraction(
         )
 
     run_available(pages, apply, checkpoint)
+    if not warehouse.exists(PRODUCTS):  # no page with tiles yet
+        return spark.createDataFrame([], PRODUCT_DDL)
     return warehouse.read(PRODUCTS, PRODUCT_DDL)
