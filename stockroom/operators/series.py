@@ -4,7 +4,8 @@ A plain ``lag(...) OVER (PARTITION BY name, size ORDER BY ...)`` sends every row
 one series to one task.  When one series holds a large share of all rows (a name
 listed many times a day), that task holds that share of the data.
 
-Here each series is cut into small ordered groups: the key plus the leading order
+So the window is for series of a bounded length, which is nearly all of them: it
+moves their rows once.  Each longer series is cut into small ordered groups: the key plus the leading order
 columns plus a few bucket columns that follow the remaining order (for example a
 short prefix of an id that is itself the next order column).  Then:
 
@@ -21,6 +22,8 @@ followed by in-group order reproduces the full order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,9 @@ _IS_ROW = "__is_row"
 _PRESENT = "__present"
 _LAST = "__last"
 
+# Rows of a series that one task may sort as a whole: some 10 MB.
+LONGEST_WHOLE_SERIES = 50_000
+
 
 def previous_in_series(
     df: DataFrame,
@@ -38,14 +44,46 @@ def previous_in_series(
     values: list[str],
     prefix: str = "prev_",
     has_previous: str = "has_prev",
+    longest: int = LONGEST_WHOLE_SERIES,
 ) -> DataFrame:
     """Add ``prev_<v>`` for each value column and ``has_prev`` to every row.
 
     ``keys`` name the series (nulls equal nulls).  The full order within a series
     is ``group_order``, then ``buckets`` (expressions monotone in ``row_order``),
     then ``row_order``; all ascending with nulls first.  ``has_prev`` is false for
-    the first row of a series, whose ``prev_`` values are null.
+    the first row of a series, whose ``prev_`` values are null.  Series of more than
+    ``longest`` rows are cut into groups.
     """
+    # Few by construction: there is at most one such series for every ``longest`` rows.
+    long = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).filter(F.col("__rows") > longest)
+    long = F.broadcast(long.select(*[F.col(k).alias(f"__long_{k}") for k in keys]))
+    is_long = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"__long_{k}")) for k in keys))
+
+    whole = df.join(long, is_long, "left_anti").withColumns(buckets)
+    in_series = Window.partitionBy(*keys).orderBy(*group_order, *buckets, *row_order)
+    whole = whole.withColumns(
+        {
+            **{prefix + v: F.lag(v).over(in_series) for v in values},
+            has_previous: F.row_number().over(in_series) > 1,
+        }
+    ).drop(*buckets)
+    cut = _previous_across_groups(
+        df.join(long, is_long, "left_semi"), keys, group_order, buckets, row_order, values, prefix, has_previous
+    )
+    return whole.unionByName(cut)
+
+
+def _previous_across_groups(
+    df: DataFrame,
+    keys: list[str],
+    group_order: list[str],
+    buckets: dict[str, Column],
+    row_order: list[str],
+    values: list[str],
+    prefix: str,
+    has_previous: str,
+) -> DataFrame:
+    """The same for series cut into groups, none of which is gathered in one place with the others."""
     bucket_names = list(buckets)
     group_cols = keys + group_order + bucket_names
     base = df.withColumns(buckets)
@@ -80,7 +118,8 @@ ID_PREFIX_CHARS = 3
 
 
 def history_series_previous(
-    history: DataFrame, values: list[str], prefix: str = "prev_", id_prefix_chars: int = ID_PREFIX_CHARS
+    history: DataFrame, values: list[str], prefix: str = "prev_", id_prefix_chars: int = ID_PREFIX_CHARS,
+    longest: int = LONGEST_WHOLE_SERIES,
 ) -> DataFrame:
     """Previous observation of each inventory row in its (name, size) series.
 
@@ -103,4 +142,5 @@ def history_series_previous(
         row_order=["variant_id", "product_id", "stock_count"],
         values=values,
         prefix=prefix,
+        longest=longest,
     )

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -25,13 +26,14 @@ def _rows(seed):
     return rows
 
 
-def test_matches_plain_window(spark):
+@pytest.mark.parametrize("longest", [0, 500, 10_000])  # all series cut into groups, the hot one alone, none
+def test_matches_plain_window(spark, longest):
     df = spark.createDataFrame(_rows(7), "name string, size string, d string, ts string, variant_id string, product_id string, stock_count int")
     df = df.select(
         "name", "size", F.to_date("d").alias("snapshot_date"), F.to_timestamp_ntz("ts").alias("product_ts"),
         "variant_id", "product_id", "stock_count",
     )
-    split = history_series_previous(df, ["stock_count"])
+    split = history_series_previous(df, ["stock_count"], longest=longest)
     w = Window.partitionBy("name", "size").orderBy("snapshot_date", "product_ts", "variant_id", "product_id", "stock_count")
     plain = df.withColumns({"prev_stock_count": F.lag("stock_count").over(w), "has_prev": F.row_number().over(w) > 1})
     cols = ["product_id", "prev_stock_count", "has_prev"]
