@@ -49,3 +49,33 @@ def test_stored_history_comparison_reads_two_dates(spark, sf001):
     filters = [re.search(r"PartitionFilters: \[([^\]]*)\]", line).group(1) for line in scans]
     found = {d for f in filters for d in re.findall(r"= (\d{4}-\d{2}-\d{2})\)", f)}
     assert found == {"2024-02-10", "2024-02-13"}
+
+
+def test_latest_loads_do_not_shuffle_staged_rows_by_date(spark, sf001):
+    from stockroom.operators.bronze import latest_load
+    from stockroom.sources.staged import read_staged
+
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = _plan(latest_load(read_staged(spark, sf001, "variant_snap")))
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_quality_report_reads_each_table_once_per_id(spark, sf001):
+    scans = [line for line in _plan(jobs.snapshot_quality_report(spark, sf001)).split("\n") if "FileScan" in line]
+    # products by name and id, variants by both ids, counts by one; each with its latest loads
+    assert len(scans) == 10
+
+
+def test_rows_that_differ_in_unread_columns_stay_apart(spark):
+    from stockroom.operators.bronze import distinct_rows
+
+    # Made-up rows: an exact repeat, and two that differ only in which column is null.
+    rows = [("a", "2024-01-01", "x", None), ("a", "2024-01-01", "x", None), ("a", "2024-01-01", None, "x")]
+    df = spark.createDataFrame(rows, "id string, snapshot_date string, link string, image string")
+    kept = distinct_rows(df, "id", ["id", "snapshot_date"]).collect()
+    assert [tuple(r) for r in kept] == [("a", "2024-01-01")] * 2
