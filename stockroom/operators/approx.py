@@ -45,12 +45,13 @@ def top_selling_names(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Names holding at least ``share`` of all inferred units, with their unit totals.
 
     Units are summed per name with map-side partial aggregation, which is exact
-    and as cheap as a sketch here; the grand total is a one-row aggregate
+    and as cheap as a sketch here. These sums, one row per name, are checkpointed,
+    so that the sales are computed once; the grand total comes from them and is
     broadcast back.
     """
-    per_name = sales.filter(F.col("name").isNotNull()).groupBy("name").agg(F.sum("units_sold").alias("units"))
-    total = sales.agg(F.sum("units_sold").alias("_all"))
-    j = per_name.crossJoin(F.broadcast(total))
+    per_name = sales.groupBy("name").agg(F.sum("units_sold").alias("units")).checkpoint()
+    total = per_name.agg(F.sum("units").alias("_all"))
+    j = per_name.filter(F.col("name").isNotNull()).crossJoin(F.broadcast(total))
     return j.filter(F.col("units") >= F.lit(share) * F.col("_all")).select(
         "name", F.col("units").cast("double").alias("units")
     )
