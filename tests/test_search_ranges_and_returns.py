@@ -35,6 +35,14 @@ def test_misspelled_names_equal_a_comparison_with_all_names(spark, data_dir):
     oracle.assert_same_rows(got.collect(), expected)
 
 
+def test_candidates_of_a_search_are_spread_over_tasks(spark):
+    # Made-up names; few bytes, which would all go to one task.
+    listed = spark.createDataFrame([(f"{a}{b} Bear",) for a in "bdfgklm" for b in ("anu", "ilo", "oru")], "name string")
+    indexed = names.name_pieces(listed, "name").withColumn("pieces", F.transform("pieces", lambda piece: F.xxhash64(piece)))
+    found = names._matches(indexed.withColumnRenamed("name", "term"), indexed, 0.3)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_date_ranges_stay_within_their_error(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     rows = oracle.duck(root, f"SELECT category, name, size, price, snapshot_date FROM ({INVENTORY_HISTORY_SQL})")
