@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.functions.ids import packed
 from stockroom.functions.status import in_stock
 from stockroom.operators.availability import day_states
 from stockroom.operators.availability import resolve_as_of
@@ -103,7 +104,7 @@ def category_stock_summary(history: DataFrame, as_of=None) -> DataFrame:
 def daily_catalog_kpis(history: DataFrame, sales: DataFrame) -> DataFrame:
     """Headline numbers per snapshot date: products, variants, in-stock share, units, revenue."""
     per_day = history.groupBy("snapshot_date").agg(
-        F.countDistinct("product_id").alias("products"),
+        F.countDistinct(packed(F.col("product_id"))).alias("products"),
         F.count("variant_id").alias("variants"),
         F.count(F.when(F.col("variant_id").isNotNull() & in_stock("status"), 1)).alias("_in"),
     )

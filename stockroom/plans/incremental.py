@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom import schemas
+from stockroom.functions.ids import ALL, pack_ids, unpack_ids
 from stockroom.functions.parsing import wall_clock
 from stockroom.operators import availability as av
 from stockroom.operators import bronze
@@ -106,7 +107,7 @@ class SnapshotStore:
         return self.warehouse.read(table)
 
     def history(self) -> DataFrame:
-        return hist.inventory_history(self.bronze("product"), self.bronze("variant"), self.bronze("stock"))
+        return hist.joined_by_short_ids(self.bronze("product"), self.bronze("variant"), self.bronze("stock"))
 
     # -- applying loads -------------------------------------------------------------
 
@@ -137,7 +138,7 @@ class SnapshotStore:
             (F.col("snapshot_date") == F.col("_d")) & (F.col("loaded_at") == F.col("_l")),
             "left_semi",
         )
-        new_rows = transform(chosen)
+        new_rows = unpack_ids(transform(pack_ids(chosen, ALL)))
         merge_dates = [d for d, (_, merge) in plan.items() if merge]
         if merge_dates:
             stored = self.bronze(entity).filter(F.col("snapshot_date").isin(merge_dates))

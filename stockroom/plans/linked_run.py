@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockroom import schemas
 from stockroom.operators import extract
 from stockroom.operators import sales as sl
-from stockroom.operators.history import inventory_history
+from stockroom.operators.history import joined_by_short_ids
 from stockroom.operators.series import history_series_previous
 from stockroom.sources.store import Warehouse
 
@@ -64,7 +64,7 @@ def collect_linked_run(
     dates = [r.snapshot_date for r in linked.select("snapshot_date").distinct().collect()]  # one per run
     collected = F.col("snapshot_date").isin(dates)
     # counts of a replaced date may outlive its variants, but they join nothing
-    history = warehouse.replace("history", inventory_history(*tables))
+    history = warehouse.replace("history", joined_by_short_ids(*tables, counts_first=True))
     warehouse.replace("sales", sl.inferred_sales(history))
 
     count = lambda c: F.coalesce(c, F.lit(0))
