@@ -79,3 +79,11 @@ def test_rows_that_differ_in_unread_columns_stay_apart(spark):
     df = spark.createDataFrame(rows, "id string, snapshot_date string, link string, image string")
     kept = distinct_rows(df, "id", ["id", "snapshot_date"]).collect()
     assert [tuple(r) for r in kept] == [("a", "2024-01-01")] * 2
+
+
+def test_bronze_rows_are_moved_once_on_their_way_to_storage(spark, sf001):
+    for entity, key in (("product", "product_id"), ("variant", "variant_id"), ("stock", "variant_id")):
+        plan = _plan(jobs.bronze_to_store(spark, sf001, entity).sortWithinPartitions("snapshot_date", key))
+        exchanges = re.findall(r"Exchange (\w+)partitioning\(([^)]*)\)", plan)
+        # the latest load of each date is looked up apart, in one row per date
+        assert [kind for kind, by in exchanges if key in by] == ["range"], plan
