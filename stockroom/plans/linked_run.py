@@ -53,13 +53,13 @@ def collect_linked_run(
 ) -> DataFrame:
     """Collect the runs in ``pages``, add them to ``bronze``, rebuild history and sales, and return the runs with their sales.
 
-    ``links`` holds ``product_tiles`` and ``probe_options``. A collected date replaces the snapshot that bronze has of it.
+    ``links`` holds ``product_tiles`` and ``probe_options``, ``bronze`` rows divided by date (see ``rows_to_store``). A collected date replaces the snapshot that bronze has of it.
     Option pages without a tile and counts without an option page belong to no product and are left out.
     """
     linked = warehouse.replace("linked_run", linked_options(pages, links["product_tiles"], links["probe_options"]), LINKED)
     tables = []
     for (name, earlier), run, order in zip(bronze.items(), bronze_run(linked), (["name", "product_id"], ["name", "variant_id"], ["variant_id", "stock_id"]), strict=True):
-        warehouse.replace_snapshots(name, earlier, order)
+        warehouse.replace_snapshots(name, earlier, order, divided=True)
         tables.append(warehouse.append_snapshots(name, run, order))
     dates = [r.snapshot_date for r in linked.select("snapshot_date").distinct().collect()]  # one per run
     collected = F.col("snapshot_date").isin(dates)
