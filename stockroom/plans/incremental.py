@@ -22,13 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom import schemas
-from stockroom.functions.ids import ALL, pack_ids, unpack_ids
 from stockroom.functions.parsing import wall_clock
 from stockroom.operators import availability as av
 from stockroom.operators import bronze
 from stockroom.operators import history as hist
 from stockroom.operators import sales as sl
-from stockroom.sources.store import Warehouse
+from stockroom.sources.store import Warehouse, scratch_dir
 
 # Bronze transform and table of each staged entity.
 ENTITIES = {
@@ -138,12 +137,12 @@ class SnapshotStore:
             (F.col("snapshot_date") == F.col("_d")) & (F.col("loaded_at") == F.col("_l")),
             "left_semi",
         )
-        new_rows = unpack_ids(transform(pack_ids(chosen, ALL)))
+        new_rows = bronze.rows_to_store(transform, chosen)
         merge_dates = [d for d, (_, merge) in plan.items() if merge]
         if merge_dates:
             stored = self.bronze(entity).filter(F.col("snapshot_date").isin(merge_dates))
             new_rows = new_rows.unionByName(stored).distinct().checkpoint()
-        self.warehouse.append_snapshots(table, new_rows, sort_by=sort_by, read_back=False)
+        self.warehouse.append_snapshots(table, new_rows, sort_by=sort_by, read_back=False, divided=not merge_dates)
         self._written.add(table)
         self._update_register(entity, plan)
         return sorted(plan)
@@ -214,6 +213,9 @@ class SeriesMaintainer:
         later = [d for d, reworked in near.items() if reworked and d not in dates]
         reworked = days.filter("reworked")
         rows = restrict_to_days(self.store.history().filter(F.col("snapshot_date").isin(list(near))), days)
+        # Comparing observations reads them in several branches, so they are joined once and set aside with the columns that takes.
+        aside = Warehouse(self.store.spark, scratch_dir(self.store.spark, "observations"))
+        rows = aside.replace("rows", rows.select(*sl.SERIES_COLUMNS))
         updated = restrict_to_days(self.derive(rows), reworked)
         if later:
             kept = restrict_to_days(self.current().filter(F.col("snapshot_date").isin(later)), reworked, keep=False)

@@ -62,3 +62,17 @@ def test_a_late_load_replaces_only_the_dates_it_changes(spark, scratch):
             assert sorted(map(str, maintainer.current().select(*want.columns).collect())) == sorted(map(str, want.collect()))
         assert replaced[0] == [1, 3, 5, 7, 9] and replaced[2] == [11]
         assert replaced[1] == ([3, 5, 9] if full is inferred_sales else [3, 5])
+
+
+def test_observations_are_joined_once_before_they_are_compared(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    plans = []
+
+    def derive(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return inferred_sales(rows)
+
+    maintainer = incremental.sales_maintainer(incremental.SnapshotStore(spark, Warehouse(spark, scratch)))
+    maintainer.derive = derive
+    maintainer.apply({e: read_staged(spark, root, f"{e}_snap") for e in incremental.ENTITIES})
+    assert len(plans) == 1 and "Join" not in plans[0]
