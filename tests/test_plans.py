@@ -87,3 +87,20 @@ def test_bronze_rows_are_moved_once_on_their_way_to_storage(spark, sf001):
         exchanges = re.findall(r"Exchange (\w+)partitioning\(([^)]*)\)", plan)
         # the latest load of each date is looked up apart, in one row per date
         assert [kind for kind, by in exchanges if key in by] == ["range"], plan
+
+
+def test_versions_of_snapshots_move_each_table_once(spark, sf001):
+    from stockroom.operators import versions
+    from stockroom.sources.staged import read_staged
+
+    staged = {name: read_staged(spark, sf001, name) for name in versions.TABLES}
+    listed = versions.publications(versions.load_times(staged))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = _plan(versions.version_rows(staged, listed))
+    finally:
+        spark.conf.set(key, before)
+    # the three tables by the ids they are joined by, and variants with their counts on to their products
+    assert plan.count("Exchange hashpartitioning") == 4, plan
