@@ -113,14 +113,18 @@ class SnapshotStore:
     def plan(self, entity: str, rows: DataFrame) -> dict[dt.date, tuple[dt.datetime, bool]]:
         """For each date in ``rows`` that changes bronze: its winning load and whether to merge."""
         incoming = rows.groupBy("snapshot_date").agg(F.max("loaded_at").alias("l")).collect()
+        return self.plan_loads(entity, {r["snapshot_date"]: r["l"] for r in incoming})
+
+    def plan_loads(self, entity: str, newest: dict[dt.date, dt.datetime]) -> dict[dt.date, tuple[dt.datetime, bool]]:
+        """The same for rows of which the newest load of each date is known, without reading them."""
         known = self._register_rows()
         out = {}
-        for r in incoming:
-            old = known.get((entity, r["snapshot_date"]))
-            if old is None or r["l"] > old:
-                out[r["snapshot_date"]] = (r["l"], False)
-            elif r["l"] == old:
-                out[r["snapshot_date"]] = (r["l"], True)
+        for day, load in newest.items():
+            old = known.get((entity, day))
+            if old is None or load > old:
+                out[day] = (load, False)
+            elif load == old:
+                out[day] = (load, True)
         return out
 
     def apply(self, entity: str, rows: DataFrame, plan: dict | None = None) -> list[dt.date]:
@@ -130,14 +134,9 @@ class SnapshotStore:
             return []
         transform, table, sort_by = ENTITIES[entity]
         winners = self.spark.createDataFrame(
-            [(d, load) for d, (load, _) in plan.items()], "_d date, _l timestamp_ntz"
-        )
-        chosen = rows.join(
-            F.broadcast(winners),
-            (F.col("snapshot_date") == F.col("_d")) & (F.col("loaded_at") == F.col("_l")),
-            "left_semi",
+            [(d, load) for d, (load, _) in plan.items()], "_load_date date, _last_load timestamp_ntz"
         )
-        new_rows = bronze.rows_to_store(transform, chosen)
+        new_rows = bronze.rows_to_store(transform, rows, winners)
         merge_dates = [d for d, (_, merge) in plan.items() if merge]
         if merge_dates:
             stored = self.bronze(entity).filter(F.col("snapshot_date").isin(merge_dates))
@@ -174,7 +173,8 @@ class SeriesMaintainer:
     """Keeps a table derived from each series' consecutive observations current as loads arrive.
 
     ``derive`` turns history rows into the table's rows; each of these may depend
-    on its own day and on the series' last earlier day with an ``observed`` row.
+    on its own day and on the series' last earlier day with an ``observed`` row,
+    and must leave out days without one.
     """
 
     def __init__(self, store: SnapshotStore, table: str, ddl: str, derive, observed: Column | None = None):
@@ -192,30 +192,34 @@ class SeriesMaintainer:
     def current(self) -> DataFrame:
         return self._read(self.table, self.ddl)
 
-    def apply(self, arrivals: dict[str, DataFrame]) -> list[dt.date]:
+    def apply(self, arrivals: dict[str, DataFrame], plans: dict[str, dict] | None = None) -> list[dt.date]:
         """Apply staged rows of any entities and replace the dates whose derived rows change with them.
 
         ``arrivals`` maps an entity ('product', 'variant', 'stock') to its newly
-        arrived staged rows.  Returns the replaced dates.
+        arrived staged rows, ``plans`` to what the store plans for them, if that is
+        known already.  Returns the replaced dates.
         """
-        plans = {e: self.store.plan(e, rows) for e, rows in arrivals.items()}
+        if plans is None:
+            plans = {e: self.store.plan(e, rows) for e, rows in arrivals.items()}
         dates = sorted({d for p in plans.values() for d in p})
         if not dates:
             return []
         for entity, rows in arrivals.items():
             self.store.apply(entity, rows, plans[entity])
         seen = self.table + "_days"
-        changed = F.col("snapshot_date").isin(dates)
-        now = self.store.history().filter(changed & self.observed).select(*DAY_KEYS).distinct().checkpoint()
+        # The changed dates are joined once: for the days seen on them, and for comparing their observations, which reads them in several branches.
+        aside = Warehouse(self.store.spark, scratch_dir(self.store.spark, "observations"))
+        rows = aside.replace("changed", self.store.history().filter(F.col("snapshot_date").isin(dates)).select(*sl.SERIES_COLUMNS))
+        now = rows.filter(self.observed).select(*DAY_KEYS).distinct().checkpoint()
         days = days_to_rework(self._read(seen, DAY_DDL), now, dates).checkpoint()
         # one row per date of the history at most
         near = {r["snapshot_date"]: r["r"] for r in days.groupBy("snapshot_date").agg(F.max("reworked").alias("r")).collect()}
         later = [d for d, reworked in near.items() if reworked and d not in dates]
         reworked = days.filter("reworked")
-        rows = restrict_to_days(self.store.history().filter(F.col("snapshot_date").isin(list(near))), days)
-        # Comparing observations reads them in several branches, so they are joined once and set aside with the columns that takes.
-        aside = Warehouse(self.store.spark, scratch_dir(self.store.spark, "observations"))
-        rows = aside.replace("rows", rows.select(*sl.SERIES_COLUMNS))
+        others = [d for d in near if d not in dates]
+        if others:
+            beside = restrict_to_days(self.store.history().filter(F.col("snapshot_date").isin(others)), days)
+            rows = rows.unionByName(aside.replace("others", beside.select(*sl.SERIES_COLUMNS)))
         updated = restrict_to_days(self.derive(rows), reworked)
         if later:
             kept = restrict_to_days(self.current().filter(F.col("snapshot_date").isin(later)), reworked, keep=False)
@@ -238,19 +242,20 @@ def alerts_maintainer(store: SnapshotStore) -> SeriesMaintainer:
     return SeriesMaintainer(store, "availability_alerts", ddl, av.availability_alerts, F.col("status").isNotNull())
 
 
-def arrival_groups(staged: dict[str, DataFrame], days: int = 7) -> list[list[tuple[str, dt.datetime]]]:
+def arrival_groups(staged: dict[str, DataFrame], days: int = 7) -> list[list[tuple[str, dt.datetime, list[dt.date]]]]:
     """Loads of the staged tables in ``loaded_at`` order, grouped by ``days``-long arrival windows.
 
-    Returns, per window, the (entity, loaded_at) loads that arrived in it.  The
-    distinct load times are one per table and run, so collecting them is cheap.
+    Returns, per window, the (entity, loaded_at, snapshot dates) of the loads that arrived in it.
+    There is one load per table and run, so collecting them is cheap.
     """
     loads = []
     for entity, df in staged.items():
-        loads += [(entity, r["loaded_at"]) for r in df.select("loaded_at").distinct().collect()]
+        found = df.groupBy("loaded_at").agg(F.collect_set("snapshot_date").alias("dates")).collect()
+        loads += [(entity, r["loaded_at"], r["dates"]) for r in found]
     loads.sort(key=lambda x: (x[1], x[0]))
     groups: dict[int, list] = {}
-    for entity, at in loads:
-        groups.setdefault(at.toordinal() // days, []).append((entity, at))
+    for load in loads:
+        groups.setdefault(load[1].toordinal() // days, []).append(load)
     return [groups[k] for k in sorted(groups)]
 
 
@@ -265,12 +270,14 @@ def replay_sales(spark: SparkSession, staged: dict[str, DataFrame], warehouse: W
     log_ddl = "entity string, loaded_at timestamp_ntz"
     applied = []
     for group in arrival_groups(staged, days):
-        arrivals = {}
+        arrivals, plans = {}, {}
         for entity in ENTITIES:
-            times = [at for e, at in group if e == entity]
-            if times:
-                arrivals[entity] = staged[entity].filter(F.col("loaded_at").isin([wall_clock(t) for t in times]))
-        maintainer.apply(arrivals)
-        applied += group
+            loads = [(at, dates) for e, at, dates in group if e == entity]
+            if loads:
+                arrivals[entity] = staged[entity].filter(F.col("loaded_at").isin([wall_clock(at) for at, _ in loads]))
+                # loads are in order, so that the last one of a date stays
+                plans[entity] = store.plan_loads(entity, {d: at for at, dates in loads for d in dates})
+        maintainer.apply(arrivals, plans)
+        applied += [(entity, at) for entity, at, _ in group]
         warehouse.replace("applied_loads", spark.createDataFrame(applied, log_ddl), log_ddl)
     return maintainer.current()

@@ -76,3 +76,29 @@ def test_observations_are_joined_once_before_they_are_compared(spark, data_dir,
     maintainer.derive = derive
     maintainer.apply({e: read_staged(spark, root, f"{e}_snap") for e in incremental.ENTITIES})
     assert len(plans) == 1 and "Join" not in plans[0]
+
+
+def test_an_arrival_joins_its_dates_once(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    joined = []
+
+    class Store(incremental.SnapshotStore):
+        def history(self):
+            joined.append(1)
+            return super().history()
+
+    maintainer = incremental.sales_maintainer(Store(spark, Warehouse(spark, scratch)))
+    maintainer.apply({e: read_staged(spark, root, f"{e}_snap") for e in incremental.ENTITIES})
+    assert len(joined) == 1
+
+
+def test_replay_plans_loads_without_reading_their_rows_again(spark, data_dir, scratch, monkeypatch):
+    staged = {e: read_staged(spark, os.path.join(data_dir, "sf0.001"), f"{e}_snap") for e in incremental.ENTITIES}
+    asked = []
+    monkeypatch.setattr(incremental.SeriesMaintainer, "apply", lambda self, arrivals, plans=None: asked.append((arrivals, plans)))
+    monkeypatch.setattr(incremental.SeriesMaintainer, "current", lambda self: None)
+    incremental.replay_sales(spark, staged, Warehouse(spark, scratch), days=30)
+    store = incremental.SnapshotStore(spark, Warehouse(spark, scratch))
+    assert len(asked) > 1
+    for arrivals, plans in asked:
+        assert plans == {e: store.plan(e, rows) for e, rows in arrivals.items()}

@@ -42,3 +42,18 @@ def test_store_replaces_only_reloaded_dates(spark, scratch):
     # A load split over two arrivals is merged, not replaced.
     store.apply("stock", _stock(spark, [("s6", "v6", 1, D1, L1)]))
     assert store.bronze("stock").filter("snapshot_date = date'2024-01-27'").count() == 2
+
+
+def test_known_loads_give_the_same_rows_in_one_scan(spark, scratch):
+    """Made-up rows: a date loaded twice, an exact repeat, and null ids, names, dates and load times."""
+    day, at = dt.date(2024, 3, 1), lambda hour: dt.datetime(2024, 3, 1, hour)
+    rows = [(i, name, None, None, None, None, 1, d, load) for i, name, d, load in [
+        ("a", "old", day, at(8)), ("a", "new", day, at(9)), ("a", "new", day, at(9)), (None, "new", day, at(9)), ("b", None, day, at(9)),
+        ("c", "x", None, at(9)), ("d", "x", day, None), ("e", "x", dt.date(2024, 3, 2), at(7))]]
+    spark.createDataFrame(rows, schemas.STAGED["product_snap"]).write.parquet(f"{scratch}/staged")
+    staged = spark.read.parquet(f"{scratch}/staged")
+    last = spark.createDataFrame([(day, at(9)), (dt.date(2024, 3, 2), at(7))], "_load_date date, _last_load timestamp_ntz")
+    known = bronze.rows_to_store(bronze.bronze_product, staged, last)
+    assert known._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    looked_up = bronze.rows_to_store(bronze.bronze_product, staged).collect()
+    assert len(looked_up) == 4 and sorted(map(str, known.collect())) == sorted(map(str, looked_up))
