stream_running_revenue: rework changed dates once for all three tables

Symptom: Sales and revenue were computed again after the products, after the sizes and after the counts, although sales need all three.
Evidence: Over 229,092 staged rows a run read 2,346,361 rows in 61 scans and shuffled 107 MB with 11 sort-merge joins.
Fix: Each batch is stored in bronze and its dates are noted in a small table. Once all streams are drained, the noted dates are reworked once. A run stopped in between leaves the note to the next one. Availability alerts work the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2343 -> 1360 s, shuffle 12.49 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 4.75 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 11118 -> 5352 s, shuffle 76.28 -> 30.92 GB, spill 0.00 -> 0.00 GB, read 53.58 -> 28.92 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2407 -> 1446 s, shuffle 12.05 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 4.74 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -39,6 +39,7 @@ REGISTER = "load_register"
 REGISTER_DDL = "table_name string, snapshot_date date, loaded_at timestamp_ntz"
 DAY_KEYS = ("name", "size", "snapshot_date")
 DAY_DDL = "name string, size string, snapshot_date date"
+DATES_DDL = "snapshot_date date"
 
 
 def restrict_to_days(df: DataFrame, days: DataFrame, keep: bool = True) -> DataFrame:
@@ -201,11 +202,34 @@ class SeriesMaintainer:
         """
         if plans is None:
             plans = {e: self.store.plan(e, rows) for e, rows in arrivals.items()}
-        dates = sorted({d for p in plans.values() for d in p})
-        if not dates:
-            return []
         for entity, rows in arrivals.items():
             self.store.apply(entity, rows, plans[entity])
+        return self.rework({d for p in plans.values() for d in p})
+
+    def load(self, entity: str, rows: DataFrame) -> None:
+        """Apply staged rows of one entity and note the dates they change, for ``rework`` once the other entities are there.
+
+        The note is stored before the rows, so that a run stopped in between leaves it to the next one.
+        """
+        plan = self.store.plan(entity, rows)
+        if plan:
+            self.note(self.noted() | set(plan))
+            self.store.apply(entity, rows, plan)
+
+    def noted(self) -> set[dt.date]:
+        """Dates changed by ``load`` and not reworked since."""
+        name = self.table + "_to_rework"
+        return {r["snapshot_date"] for r in self.store.warehouse.read(name, DATES_DDL).collect()} if self.store._exists(name) else set()
+
+    def note(self, dates: set[dt.date]) -> None:
+        """Replace the noted dates."""
+        self.store.warehouse.replace(self.table + "_to_rework", self.store.spark.createDataFrame([(d,) for d in dates], DATES_DDL), DATES_DDL)
+
+    def rework(self, changed: set[dt.date]) -> list[dt.date]:
+        """Replace the dates whose derived rows change with the bronze rows of the ``changed`` dates; return them."""
+        dates = sorted(changed)
+        if not dates:
+            return []
         seen = self.table + "_days"
         # The changed dates are joined once: for the days seen on them, and for comparing their observations, which reads them in several branches.
         aside = Warehouse(self.store.spark, scratch_dir(self.store.spark, "observations"))

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import sales as sl
-from stockroom.plans.incremental import ENTITIES, SnapshotStore, alerts_maintainer, sales_maintainer
+from stockroom.plans.incremental import ENTITIES, SeriesMaintainer, SnapshotStore, alerts_maintainer, sales_maintainer
 from stockroom.sources.store import Warehouse
 from stockroom.streaming.sources import run_available
 
@@ -30,6 +30,21 @@ def _run_entities(streams: dict[str, DataFrame], checkpoint_root: str, apply) ->
             )
 
 
+def _keep_current(streams: dict[str, DataFrame], checkpoint_root: str, maintainer: SeriesMaintainer, publish=None) -> None:
+    """Load what has arrived of all entities, then rework the changed dates once and ``publish`` the result.
+
+    A date's products say nothing of sales before its sizes and counts are there, so
+    reworking it after each of the three would do the same work three times.
+    """
+    _run_entities(streams, checkpoint_root, maintainer.load)
+    dates = maintainer.noted()
+    if dates:
+        maintainer.rework(dates)
+        if publish:
+            publish()
+        maintainer.note(set())
+
+
 def ingest_new_snapshots(
     spark: SparkSession, streams: dict[str, DataFrame], warehouse: Warehouse, checkpoint_root: str
 ) -> DataFrame:
@@ -47,16 +62,14 @@ def stream_running_revenue(
     A late or corrected load changes the sales of its own date and of the days that
     hold the next observations of its series; only these are computed and stored again.
     """
-    store = SnapshotStore(spark, warehouse)
-    maintainer = sales_maintainer(store)
+    maintainer = sales_maintainer(SnapshotStore(spark, warehouse))
 
-    def apply(entity, df):
-        if maintainer.apply({entity: df}):
-            warehouse.replace("revenue_by_category_day", sl.revenue_by_category_day(maintainer.current()))
+    def publish():
+        warehouse.replace("revenue_by_category_day", sl.revenue_by_category_day(maintainer.current()))
 
-    _run_entities(streams, checkpoint_root, apply)
+    _keep_current(streams, checkpoint_root, maintainer, publish)
     if not warehouse.exists("revenue_by_category_day"):
-        warehouse.replace("revenue_by_category_day", sl.revenue_by_category_day(maintainer.current()))
+        publish()
     return warehouse.read("revenue_by_category_day")
 
 
@@ -64,9 +77,8 @@ def stream_availability_alerts(
     spark: SparkSession, streams: dict[str, DataFrame], warehouse: Warehouse, checkpoint_root: str
 ) -> DataFrame:
     """Alerts for product sizes turning unavailable or coming back, revised by late loads."""
-    store = SnapshotStore(spark, warehouse)
-    maintainer = alerts_maintainer(store)
-    _run_entities(streams, checkpoint_root, lambda e, df: maintainer.apply({e: df}))
+    maintainer = alerts_maintainer(SnapshotStore(spark, warehouse))
+    _keep_current(streams, checkpoint_root, maintainer)
     return maintainer.current()
 
 
