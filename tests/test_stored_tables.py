@@ -1,11 +1,12 @@
 """Stored tables survive failed writes, and jobs accept tables without rows."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom import jobs
+from stockroom import jobs, schemas
 from stockroom.plans.incremental import SnapshotStore
 from stockroom.plans.warehouse import IntegrityError, refresh_warehouse
 from stockroom.sources.staged import read_staged
@@ -84,3 +85,20 @@ def test_loads_are_complete_after_a_stop_while_registering_them(spark, data_dir,
     restarted.apply("product", second)
     registered = restarted.summary().filter("table_name = 'product' and rows > 0").collect()
     assert sorted(r["snapshot_date"] for r in registered) == dates
+
+
+def test_history_is_computed_once_to_store_it(spark, scratch):
+    """Made-up rows: an exact repeat, and null names, sizes and ids."""
+    columns = schemas.column_names(schemas.HISTORY)
+    made = [("a", "Bear", "S", 1), ("a", "Bear", "S", 1), ("b", "Bear", None, 2), (None, None, None, 2)]
+    rows = [tuple({"product_id": i, "name": n, "size": s, "snapshot_date": dt.date(2024, 3, d)}.get(c) for c in columns) for i, n, s, d in made]
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        computed.add(1)
+        return row
+
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(count), schemas.struct_of(schemas.HISTORY))
+    stored = Warehouse(spark, scratch).replace("history", df)
+    assert computed.value == len(rows)
+    assert sorted(map(str, map(tuple, stored.collect()))) == sorted(map(str, rows))
